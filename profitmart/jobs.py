@@ -11,7 +11,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from profitmart.operators import analytics, costing
+from profitmart.operators import (
+    analytics,
+    approx,
+    costing,
+    inventory,
+    pricing,
+    purchasing,
+    quality,
+    scorecards,
+    trends,
+)
+from profitmart.functions.dates import Calendar
 from profitmart.operators.star import Scope, Star
 from profitmart.sources.tables import SourceTables
 
@@ -111,3 +122,181 @@ def fact_totals(
 def enrich_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """The silver table as a plan (``plans.refresh`` writes it as Parquet)."""
     return star_of(spark, source_dir).enriched
+
+
+# --- time ----------------------------------------------------------------------
+
+def monthly_profit_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    return trends.monthly_profit_trend(star_of(spark, source_dir))
+
+
+def store_month_profit(spark: SparkSession, source_dir: str) -> DataFrame:
+    return trends.store_month_profit(star_of(spark, source_dir))
+
+
+def top_products_per_store(spark: SparkSession, source_dir: str) -> DataFrame:
+    return trends.top_products_per_store(star_of(spark, source_dir))
+
+
+def product_month_over_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    return trends.product_month_over_month(star_of(spark, source_dir))
+
+
+def rolling_7day_store_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    return trends.rolling_7day_store_revenue(star_of(spark, source_dir))
+
+
+def vendor_cumulative_profit(spark: SparkSession, source_dir: str) -> DataFrame:
+    return trends.vendor_cumulative_profit(star_of(spark, source_dir))
+
+
+def abc_product_classes(spark: SparkSession, source_dir: str) -> DataFrame:
+    return trends.abc_product_classes(star_of(spark, source_dir))
+
+
+def weekday_revenue_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    return trends.weekday_revenue_profile(star_of(spark, source_dir))
+
+
+# --- scorecards ----------------------------------------------------------------
+
+def store_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
+    return scorecards.store_scorecard(star_of(spark, source_dir))
+
+
+def vendor_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
+    return scorecards.vendor_scorecard(star_of(spark, source_dir))
+
+
+def classification_mix_by_store(spark: SparkSession, source_dir: str) -> DataFrame:
+    return scorecards.classification_mix_by_store(star_of(spark, source_dir))
+
+
+def return_rates_by_product(spark: SparkSession, source_dir: str) -> DataFrame:
+    return scorecards.return_rates_by_product(star_of(spark, source_dir))
+
+
+def anomaly_rate_by_store_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    return scorecards.anomaly_rate_by_store_month(star_of(spark, source_dir))
+
+
+def missing_cost_exposure_by_vendor(spark: SparkSession, source_dir: str) -> DataFrame:
+    return scorecards.missing_cost_exposure_by_vendor(star_of(spark, source_dir))
+
+
+# --- audits and data quality ---------------------------------------------------
+
+def audit_orphans(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.audit_orphans(star_of(spark, source_dir))
+
+
+def audit_star(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.audit_star(star_of(spark, source_dir))
+
+
+def audit_profit(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.audit_profit(star_of(spark, source_dir).fact_sales)
+
+
+def item_brand_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.item_brand_conflicts(SourceTables(spark, source_dir).store_sales)
+
+
+def vendor_name_variants(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.vendor_name_variants(SourceTables(spark, source_dir))
+
+
+def duplicate_sale_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.duplicate_sale_lines(SourceTables(spark, source_dir).store_sales)
+
+
+def out_of_calendar_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.out_of_calendar_sales(SourceTables(spark, source_dir).store_sales, Calendar())
+
+
+def catalog_duplicate_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.catalog_duplicate_products(SourceTables(spark, source_dir).price_catalog)
+
+
+def purchase_line_exceptions(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = SourceTables(spark, source_dir)
+    return quality.purchase_line_exceptions(src.purchase_lines, src.price_catalog)
+
+
+# --- stock -----------------------------------------------------------------------
+
+def stock_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    return inventory.stock_reconciliation(SourceTables(spark, source_dir), Calendar())
+
+
+def inventory_turnover_by_store(spark: SparkSession, source_dir: str) -> DataFrame:
+    return inventory.inventory_turnover_by_store(SourceTables(spark, source_dir), Calendar())
+
+
+def days_of_supply(spark: SparkSession, source_dir: str) -> DataFrame:
+    return inventory.days_of_supply(SourceTables(spark, source_dir), Calendar())
+
+
+def unsold_stock_items(spark: SparkSession, source_dir: str) -> DataFrame:
+    return inventory.unsold_stock_items(SourceTables(spark, source_dir), Calendar())
+
+
+def sold_but_unstocked_items(spark: SparkSession, source_dir: str) -> DataFrame:
+    return inventory.sold_but_unstocked_items(SourceTables(spark, source_dir))
+
+
+def store_openings_closings(spark: SparkSession, source_dir: str) -> DataFrame:
+    return inventory.store_openings_closings(SourceTables(spark, source_dir))
+
+
+# --- purchasing ------------------------------------------------------------------
+
+def purchase_cost_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    return purchasing.purchase_cost_by_month(SourceTables(spark, source_dir).purchase_lines)
+
+
+def vendor_lead_times(spark: SparkSession, source_dir: str) -> DataFrame:
+    return purchasing.vendor_lead_times(SourceTables(spark, source_dir).purchase_lines)
+
+
+def po_invoice_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = SourceTables(spark, source_dir)
+    return purchasing.po_invoice_reconciliation(src.purchase_lines, src.vendor_invoices)
+
+
+def landed_cost_basis(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = SourceTables(spark, source_dir)
+    return purchasing.landed_cost_basis(src.purchase_lines, src.vendor_invoices)
+
+
+# --- pricing ---------------------------------------------------------------------
+
+def sales_price_vs_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = SourceTables(spark, source_dir)
+    return pricing.sales_price_vs_catalog(src.store_sales, src.price_catalog)
+
+
+def excise_tax_rate_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    return pricing.excise_tax_rate_check(SourceTables(spark, source_dir).store_sales)
+
+
+def price_outlier_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    return pricing.price_outlier_lines(SourceTables(spark, source_dir).store_sales)
+
+
+# --- approximate and sampled -------------------------------------------------------
+
+def approx_distinct_items_per_store(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approx.approx_distinct_items_per_store(SourceTables(spark, source_dir).store_sales)
+
+
+def approx_line_value_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approx.approx_line_value_quantiles(SourceTables(spark, source_dir).store_sales)
+
+
+def approx_top_products_by_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approx.approx_top_products_by_lines(SourceTables(spark, source_dir).store_sales)
+
+
+def stratified_sale_line_sample(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approx.stratified_sale_line_sample(SourceTables(spark, source_dir).store_sales)

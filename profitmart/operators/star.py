@@ -40,6 +40,12 @@ FACT_COLUMNS = [
 ]
 
 
+def is_active() -> Column:
+    """A row counts in profit totals: neither a zero-price anomaly nor missing its
+    cost (a NULL flag is not active)."""
+    return (F.col("is_anomalous_zero_price") == F.lit(False)) & (F.col("is_cost_missing") == F.lit(False))
+
+
 def _first_nulls_last(*cols: Column) -> Column:
     """Sort key for ``min``: each value preceded by its NULL flag, so NULLs sort last."""
     parts = []
@@ -139,9 +145,7 @@ class Scope:
             lo, hi = self.dates
             cond = cond & F.col("date_fk").between(calendar.id_of(lo), calendar.id_of(hi))
         if self.active_only:
-            cond = cond & (F.col("is_anomalous_zero_price") == F.lit(False)) & (
-                F.col("is_cost_missing") == F.lit(False)
-            )
+            cond = cond & is_active()
         return cond
 
     def line_filter(self, calendar: Calendar) -> Column:
