@@ -24,6 +24,9 @@ from profitmart.operators import (
 )
 from profitmart.functions.dates import Calendar
 from profitmart.operators.star import Scope, Star
+from profitmart.plans import ingest
+from profitmart.session import output_root
+from profitmart.sources import csv_drops
 from profitmart.sources.tables import SourceTables
 
 
@@ -300,3 +303,52 @@ def approx_top_products_by_lines(spark: SparkSession, source_dir: str) -> DataFr
 
 def stratified_sale_line_sample(spark: SparkSession, source_dir: str) -> DataFrame:
     return approx.stratified_sale_line_sample(SourceTables(spark, source_dir).store_sales)
+
+
+# --- raw CSV drops -------------------------------------------------------------------
+
+def _ingest(spark: SparkSession, source_dir: str, source: str) -> DataFrame:
+    drops = SourceTables(spark, source_dir).csv_drops
+    return ingest.ingest_source(spark, drops, source, output_root(spark, source_dir)).rows
+
+
+def ingest_sales_csv(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _ingest(spark, source_dir, "sales")
+
+
+def ingest_purchases_csv(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _ingest(spark, source_dir, "purchases")
+
+
+def ingest_price_catalog_csv(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _ingest(spark, source_dir, "price_catalog")
+
+
+def ingest_opening_stock_csv(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _ingest(spark, source_dir, "beg_inv")
+
+
+def ingest_closing_stock_csv(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _ingest(spark, source_dir, "end_inv")
+
+
+def ingest_invoices_csv(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _ingest(spark, source_dir, "invoices")
+
+
+def ingest_all_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    drops = SourceTables(spark, source_dir).csv_drops
+    results = ingest.ingest_all(spark, drops, output_root(spark, source_dir))
+    return ingest.ingest_counts(spark, results)
+
+
+def csv_file_validation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per-file verdict; the lines of rejected files are quarantined by the ingest jobs."""
+    report = csv_drops.file_report(SourceTables(spark, source_dir).csv_drops)
+    return report.select(
+        "file_name", "source", "data_lines", "bad_lines", "missing_columns", "extra_columns", "accepted"
+    )
+
+
+def csv_bad_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    return csv_drops.bad_lines(SourceTables(spark, source_dir).csv_drops)

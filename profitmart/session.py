@@ -57,3 +57,13 @@ def shared_dir(spark: SparkSession) -> str:
 def job_dir(spark: SparkSession, *parts: str) -> str:
     """Folder for one job's outputs under :func:`shared_dir`."""
     return "/".join([shared_dir(spark), "profitmart", *parts])
+
+
+def output_root(spark: SparkSession, source_dir: str) -> str:
+    """Folder for the tables a job builds from ``source_dir``.
+
+    One folder per input folder, under :func:`job_dir`, so runs over
+    different inputs never overwrite each other.
+    """
+    safe = "".join(ch if ch.isalnum() else "_" for ch in source_dir.strip("/")) or "root"
+    return job_dir(spark, "out", safe)
