@@ -24,7 +24,8 @@ from profitmart.operators import (
 )
 from profitmart.functions.dates import Calendar
 from profitmart.operators.star import Scope, Star
-from profitmart.plans import ingest
+from profitmart.plans import incremental, ingest, refresh
+from profitmart.plans.publish import publish_star as publish_star_tables
 from profitmart.session import output_root
 from profitmart.sources import csv_drops
 from profitmart.sources.tables import SourceTables
@@ -352,3 +353,25 @@ def csv_file_validation(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def csv_bad_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     return csv_drops.bad_lines(SourceTables(spark, source_dir).csv_drops)
+
+
+# --- publishing and refresh --------------------------------------------------------
+
+def publish_star(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build the star from the sources and publish its five tables; counts read back."""
+    root = output_root(spark, source_dir) + "/published_star"
+    return publish_star_tables(star_of(spark, source_dir).tables(), root, spark).row_counts()
+
+
+def full_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rebuild bronze, silver and star from the six sources; row counts per stage table."""
+    root = output_root(spark, source_dir) + "/refresh"
+    return refresh.full_refresh(spark, SourceTables(spark, source_dir), root).counts
+
+
+def incremental_fact_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merge quarterly arrival batches (and a final catch-all batch) into the fact."""
+    root = output_root(spark, source_dir) + "/incremental"
+    job = incremental.IncrementalFact(spark, SourceTables(spark, source_dir), root)
+    job.run(incremental.DEFAULT_CUTS)
+    return job.fact()
