@@ -28,6 +28,7 @@ from profitmart.plans import incremental, ingest, refresh
 from profitmart.plans.publish import publish_star as publish_star_tables
 from profitmart.session import output_root
 from profitmart.sources import csv_drops
+from profitmart.streaming import runs
 from profitmart.sources.tables import SourceTables
 
 
@@ -375,3 +376,45 @@ def incremental_fact_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     job = incremental.IncrementalFact(spark, SourceTables(spark, source_dir), root)
     job.run(incremental.DEFAULT_CUTS)
     return job.fact()
+
+
+# --- streams -------------------------------------------------------------------------
+
+def _stream_out(spark: SparkSession, source_dir: str, name: str) -> str:
+    return output_root(spark, source_dir) + f"/streams/{name}"
+
+
+def stream_sales_to_bronze(spark: SparkSession, source_dir: str) -> DataFrame:
+    return runs.run_sales_to_bronze(
+        spark, f"{source_dir}/store_sales.parquet", _stream_out(spark, source_dir, "sales_to_bronze")
+    )
+
+
+def stream_distinct_sale_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    return runs.run_distinct_sale_lines(
+        spark, f"{source_dir}/store_sales.parquet", _stream_out(spark, source_dir, "distinct_sale_lines")
+    )
+
+
+def stream_flag_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return runs.run_flag_alerts(
+        spark, f"{source_dir}/store_sales.parquet", _stream_out(spark, source_dir, "flag_alerts")
+    )
+
+
+def stream_late_line_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return runs.run_late_line_counts(
+        spark, f"{source_dir}/store_sales.parquet", _stream_out(spark, source_dir, "late_line_counts")
+    )
+
+
+def stream_daily_store_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    return runs.run_daily_store_revenue(
+        spark, f"{source_dir}/store_sales.parquet", _stream_out(spark, source_dir, "daily_store_revenue")
+    )
+
+
+def stream_purchase_cost_updates(spark: SparkSession, source_dir: str) -> DataFrame:
+    return runs.run_purchase_cost_updates(
+        spark, f"{source_dir}/purchase_lines.parquet", _stream_out(spark, source_dir, "purchase_cost_updates")
+    )
