@@ -16,6 +16,7 @@ from profitmart.operators import (
     approx,
     costing,
     inventory,
+    planning,
     pricing,
     purchasing,
     quality,
@@ -418,3 +419,13 @@ def stream_purchase_cost_updates(spark: SparkSession, source_dir: str) -> DataFr
     return runs.run_purchase_cost_updates(
         spark, f"{source_dir}/purchase_lines.parquet", _stream_out(spark, source_dir, "purchase_cost_updates")
     )
+
+
+# --- planning ------------------------------------------------------------------------
+
+def weekly_demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    return planning.weekly_demand_forecast(SourceTables(spark, source_dir), Calendar())
+
+
+def store_assortment_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    return planning.store_assortment_clusters(SourceTables(spark, source_dir))
