@@ -108,3 +108,19 @@ SALES_TEXT_COLUMNS = ("InventoryId", "Description", "Size", "Volume", "VendorNam
 def ddl(source: str) -> str:
     """Spark DDL string of a source's declared columns."""
     return ", ".join(f"{name} {typ}" for name, typ in SOURCE_COLUMNS[source])
+
+
+def _table_ddl(source: str, extra: str = "") -> str:
+    return ddl(source) + extra
+
+
+# Spark DDL of each typed source table (the two line tables carry ``ArrivedAt``).
+TABLE_DDL = {
+    "store_sales": _table_ddl("sales", ", ArrivedAt timestamp"),
+    "purchase_lines": _table_ddl("purchases", ", ArrivedAt timestamp"),
+    "price_catalog": _table_ddl("price_catalog"),
+    "opening_stock": _table_ddl("beg_inv"),
+    "closing_stock": _table_ddl("end_inv"),
+    "vendor_invoices": _table_ddl("invoices"),
+    "csv_drops": "file_name string, line_no int, source string, line string",
+}

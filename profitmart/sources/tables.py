@@ -13,6 +13,8 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
+from profitmart.sources.schemas import TABLE_DDL
+
 TABLE_NAMES = (
     "store_sales",
     "purchase_lines",
@@ -33,8 +35,12 @@ class SourceTables:
     overrides: dict[str, DataFrame] = field(default_factory=dict)
 
     def table(self, name: str) -> DataFrame:
+        """The table, read with its declared schema (no footer read at planning time)."""
         if name not in self.overrides:
-            self.overrides[name] = self.spark.read.parquet(f"{self.folder.rstrip('/')}/{name}.parquet")
+            reader = self.spark.read
+            if name in TABLE_DDL:
+                reader = reader.schema(TABLE_DDL[name])
+            self.overrides[name] = reader.parquet(f"{self.folder.rstrip('/')}/{name}.parquet")
         return self.overrides[name]
 
     @classmethod
