@@ -14,14 +14,24 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from profitmart.functions.dates import Calendar
+from profitmart.operators.star import Scope
+
 STAR_TABLES = ("fact_sales", "dim_product", "dim_vendor", "dim_store", "dim_date")
 
 
 def publish_tables(tables: dict[str, DataFrame], root: str) -> dict[str, str]:
-    """Write each frame to ``<root>/<name>``, replacing earlier contents."""
+    """Write each frame to ``<root>/<name>``, replacing earlier contents.
+
+    The fact is sorted by date and store within each written file, so the
+    Parquet row-group statistics let date- and store-scoped dashboard
+    queries skip most of it (no shuffle: the sort is per task).
+    """
     paths = {}
     for name, frame in tables.items():
         path = f"{root.rstrip('/')}/{name}"
+        if name == "fact_sales":
+            frame = frame.sortWithinPartitions("date_fk", "store_fk")
         frame.write.mode("overwrite").parquet(path)
         paths[name] = path
     return paths
@@ -29,10 +39,17 @@ def publish_tables(tables: dict[str, DataFrame], root: str) -> dict[str, str]:
 
 @dataclass
 class PublishedStar:
-    """The five published tables read back from a root folder."""
+    """The five published tables read back from a root folder.
+
+    It offers the same reading interface as :class:`profitmart.operators.star.Star`
+    (``fact(scope)``, the four dimensions and the calendar), so every report
+    runs unchanged on a published star, reading only the fact's columns it
+    needs and pushing scope predicates into the Parquet scan.
+    """
 
     spark: SparkSession
     root: str
+    calendar: Calendar = Calendar()
 
     def table(self, name: str) -> DataFrame:
         if name not in STAR_TABLES:
@@ -43,6 +60,34 @@ class PublishedStar:
         except Exception as err:
             raise FileNotFoundError(f"star table {name} is not published under {self.root}") from err
 
+    @property
+    def fact_sales(self) -> DataFrame:
+        return self.table("fact_sales")
+
+    @property
+    def dim_product(self) -> DataFrame:
+        return self.table("dim_product")
+
+    @property
+    def dim_vendor(self) -> DataFrame:
+        return self.table("dim_vendor")
+
+    @property
+    def dim_store(self) -> DataFrame:
+        return self.table("dim_store")
+
+    @property
+    def dim_date(self) -> DataFrame:
+        return self.table("dim_date")
+
+    def fact(self, scope: Scope | None = None) -> DataFrame:
+        if scope is None:
+            return self.fact_sales
+        return self.fact_sales.where(scope.fact_filter(self.calendar))
+
+    def tables(self) -> dict[str, DataFrame]:
+        return {name: self.table(name) for name in STAR_TABLES}
+
     def row_counts(self) -> DataFrame:
         """One row per table: table_name, row_count (counted from the published files)."""
         parts = [

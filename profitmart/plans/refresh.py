@@ -11,9 +11,8 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass, field
-from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -21,7 +20,8 @@ from profitmart.functions.dates import Calendar
 from profitmart.functions.text import trim_ws
 from profitmart.operators import costing
 from profitmart.operators.star import Star, fact_sales
-from profitmart.plans.publish import STAR_TABLES, PublishedStar, publish_star
+from profitmart.plans.publish import STAR_TABLES, PublishedStar
+from profitmart.session import spread
 from profitmart.sources.tables import SourceTables
 
 log = logging.getLogger(__name__)
@@ -55,43 +55,59 @@ class RefreshResult:
     cost_source_counts: dict[str, int] = field(default_factory=dict)
 
 
+def _write_counted(frame: DataFrame, path: str, name: str) -> Observation:
+    """Write ``frame`` (replacing ``path``) and count its rows during the write."""
+    seen = Observation(name)
+    frame.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
+    return seen
+
+
 def full_refresh(
     spark: SparkSession, sources: SourceTables, root: str, calendar: Calendar | None = None
 ) -> RefreshResult:
-    """Rebuild bronze, silver and the star under ``root`` and report row counts."""
+    """Rebuild bronze, silver and the star under ``root`` and report row counts.
+
+    Row counts are observed while each table is written (no second pass);
+    the items per cost source are observed on the cost basis inside the
+    silver write and logged.
+    """
     calendar = calendar or Calendar()
     root = root.rstrip("/")
+    counts: dict[str, Observation] = {}
     bronze_paths = {}
     for bronze_name, source_name in BRONZE_TABLES.items():
         path = f"{root}/bronze/{bronze_name}"
-        bronze_copy(sources.table(source_name)).write.mode("overwrite").parquet(path)
+        counts[bronze_name] = _write_counted(spread(bronze_copy(sources.table(source_name)), spark), path, bronze_name)
         bronze_paths[source_name] = path
     bronze = SourceTables(
         spark, "", {name: spark.read.parquet(path) for name, path in bronze_paths.items()}
     )
 
     star = Star(bronze, calendar)
+    by_source_seen = Observation("cost_sources")
+    per_source = [
+        F.sum(F.when(F.col("cost_source") == F.lit(src), 1).otherwise(0)).alias(src)
+        for src in (costing.COST_PURCHASES, costing.COST_CATALOG, costing.COST_MISSING)
+    ]
+    cost = star.cost_basis.observe(by_source_seen, *per_source)
     silver_path = f"{root}/silver/silver_sales"
-    star.enriched.write.mode("overwrite").parquet(silver_path)
+    counts["silver_sales"] = _write_counted(costing.enrich_sales(star.flagged, cost), silver_path, "silver_sales")
     silver = spark.read.parquet(silver_path)
 
-    by_source = {
-        r["cost_source"]: r["items"] for r in costing.cost_source_counts(star.cost_basis).collect()
-    }
+    by_source = {k: int(v or 0) for k, v in by_source_seen.get.items() if v}
     for source, items in sorted(by_source.items()):
         log.info("items costed from %s: %d", source, items)
 
     tables = star.tables()
-    tables["fact_sales"] = fact_sales(silver, calendar)
-    published = publish_star(tables, f"{root}/star", spark)
-
-    counts = [
-        spark.read.parquet(path).agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("row_count"))
-        for name, path in [(b, bronze_paths[s]) for b, s in BRONZE_TABLES.items()]
-    ]
-    counts.append(silver.agg(F.lit("silver_sales").alias("table_name"), F.count(F.lit(1)).alias("row_count")))
-    counts.append(published.row_counts())
-    return RefreshResult(root, published, reduce(DataFrame.unionByName, counts), by_source)
+    tables["fact_sales"] = fact_sales(silver, calendar).sortWithinPartitions("date_fk", "store_fk")
+    star_root = f"{root}/star"
+    for name in STAR_TABLES:
+        counts[name] = _write_counted(tables[name], f"{star_root}/{name}", name)
+    published = PublishedStar(spark, star_root, calendar)
+
+    rows = [(name, int(seen.get["rows"])) for name, seen in counts.items()]
+    table = spark.createDataFrame(rows, "table_name string, row_count bigint")
+    return RefreshResult(root, published, table, by_source)
 
 
 __all__ = ["BRONZE_TABLES", "RefreshResult", "STAR_TABLES", "bronze_copy", "full_refresh"]

@@ -67,3 +67,17 @@ def output_root(spark: SparkSession, source_dir: str) -> str:
     """
     safe = "".join(ch if ch.isalnum() else "_" for ch in source_dir.strip("/")) or "root"
     return job_dir(spark, "out", safe)
+
+
+def spread(frame, spark: SparkSession):
+    """Round-robin a frame over the cluster when its input arrives in fewer
+    splits than the cluster has cores (a few large files or row groups).
+
+    Inputs that already have enough splits pass through untouched, so at
+    scale this costs nothing; for a coarse input it costs one shuffle and
+    makes every later stage, and the files written from it, parallel.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    if frame.rdd.getNumPartitions() < cores:
+        return frame.repartition(cores)
+    return frame
