@@ -429,3 +429,9 @@ def weekly_demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def store_assortment_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
     return planning.store_assortment_clusters(SourceTables(spark, source_dir))
+
+
+def landed_margin_by_product(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per product: net profit and margin with ordinary and with freight-inclusive unit cost."""
+    star = star_of(spark, source_dir)
+    return purchasing.landed_margin_by_product(star, star.sources.purchase_lines, star.sources.vendor_invoices)
