@@ -126,8 +126,11 @@ def fact_totals(
 
 
 def enrich_sales(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The silver table as a plan (``plans.refresh`` writes it as Parquet)."""
-    return star_of(spark, source_dir).enriched
+    """Write the silver table (flagged, costed sale lines) as Parquet, replacing
+    earlier contents, and return it read back."""
+    path = output_root(spark, source_dir) + "/silver/silver_sales"
+    star_of(spark, source_dir).enriched.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 # --- time ----------------------------------------------------------------------
@@ -346,8 +349,11 @@ def ingest_all_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def csv_file_validation(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Per-file verdict; the lines of rejected files are quarantined by the ingest jobs."""
-    report = csv_drops.file_report(SourceTables(spark, source_dir).csv_drops)
+    """Per-file verdict. The lines of rejected files are written to a quarantine
+    table (with the reason) apart from the lines of accepted files."""
+    drops = SourceTables(spark, source_dir).csv_drops
+    root = output_root(spark, source_dir) + "/validation"
+    report = ingest.separate_drops(spark, drops, root)
     return report.select(
         "file_name", "source", "data_lines", "bad_lines", "missing_columns", "extra_columns", "accepted"
     )

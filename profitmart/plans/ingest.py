@@ -82,3 +82,18 @@ def ingest_counts(spark: SparkSession, results: dict[str, IngestResult]) -> Data
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def separate_drops(spark: SparkSession, drops: DataFrame, out_root: str) -> DataFrame:
+    """Validate every file; write the report, the raw lines of accepted files and,
+    apart from them, the lines of rejected files with the reason. Returns the
+    report read back."""
+    report = csv_drops.file_report(drops)
+    report_path = f"{out_root}/report"
+    report.write.mode("overwrite").parquet(report_path)
+    written = spark.read.parquet(report_path)
+    verdict = written.select("file_name", "accepted", "reason")
+    lines = drops.join(verdict, "file_name", "inner")
+    lines.where(F.col("accepted")).drop("accepted", "reason").write.mode("overwrite").parquet(f"{out_root}/accepted")
+    lines.where(~F.col("accepted")).drop("accepted").write.mode("overwrite").parquet(f"{out_root}/quarantine")
+    return written
