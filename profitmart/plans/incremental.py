@@ -34,6 +34,7 @@ from profitmart.functions.money import MICROS, to_micros
 from profitmart.functions.text import trim_ws
 from profitmart.operators import costing
 from profitmart.operators.star import fact_sales
+from profitmart.session import path_exists
 from profitmart.sources.tables import SourceTables
 
 
@@ -63,10 +64,9 @@ class IncrementalFact:
     # -- progress log ---------------------------------------------------------
     def committed(self) -> list[Progress]:
         path = f"{self.root}/progress"
-        try:
-            rows = self.spark.read.parquet(path).collect()
-        except Exception:
+        if not path_exists(self.spark, path):
             return []
+        rows = self.spark.read.parquet(path).collect()
         out = [Progress(r.batch, r.cut_micros, r.fact_path, r.cost_path) for r in rows]
         return sorted(out, key=lambda p: p.batch)
 
