@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from profitmart.sources import csv_drops
@@ -27,6 +27,7 @@ class IngestResult:
     rows_path: str
     report_path: str
     quarantine_path: str
+    row_count: int | None = None
 
 
 def ingest_source(spark: SparkSession, drops: DataFrame, source: str, out_root: str) -> IngestResult:
@@ -57,11 +58,55 @@ def ingest_source(spark: SparkSession, drops: DataFrame, source: str, out_root:
 
 
 def ingest_all(spark: SparkSession, drops: DataFrame, out_root: str) -> dict[str, IngestResult]:
-    return {source: ingest_source(spark, drops, source, out_root) for source in SOURCES}
+    """Load all six sources in one run.
+
+    Every file is validated once: the shared report (and the quarantine of
+    rejected files' lines) is written first, then each source's typed rows
+    are taken from the lines of its accepted files.
+    """
+    report_path = f"{out_root}/reports/all"
+    quarantine_path = f"{out_root}/quarantine/all"
+    csv_drops.file_report(drops).write.mode("overwrite").parquet(report_path)
+    report = spark.read.parquet(report_path)
+    accepted = report.where(F.col("accepted")).select("file_name")
+    rejected = report.where(~F.col("accepted")).select("file_name", "reason")
+    drops.join(rejected, "file_name", "inner").write.mode("overwrite").parquet(quarantine_path)
+    results = {}
+    for source in SOURCES:
+        mine = drops.where(F.col("source") == F.lit(source)).join(accepted, "file_name", "left_semi")
+        rows = csv_drops.typed_rows(csv_drops.checked_lines(mine), source)
+        rows_path = f"{out_root}/bronze/{source}"
+        written = Observation(f"rows_{source}")
+        rows.observe(written, F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(rows_path)
+        results[source] = IngestResult(
+            source,
+            spark.read.parquet(rows_path),
+            report.where(F.col("source") == F.lit(source)),
+            rows_path,
+            report_path,
+            quarantine_path,
+            int(written.get["n"]),
+        )
+    return results
 
 
 def ingest_counts(spark: SparkSession, results: dict[str, IngestResult]) -> DataFrame:
     """Files, accepted files and typed rows per source; six rows always."""
+    if all(r.row_count is not None and r.report_path == results[SOURCES[0]].report_path for r in results.values()):
+        report = spark.read.parquet(results[SOURCES[0]].report_path)
+        per_source = {
+            r["source"]: (r["files"], r["accepted_files"])
+            for r in report.groupBy("source")
+            .agg(
+                F.count(F.lit(1)).alias("files"),
+                F.sum(F.when(F.col("accepted"), 1).otherwise(0)).alias("accepted_files"),
+            )
+            .collect()
+        }
+        rows = [
+            (s, *(int(v or 0) for v in per_source.get(s, (0, 0))), int(results[s].row_count)) for s in SOURCES
+        ]
+        return spark.createDataFrame(rows, "source string, files bigint, accepted_files bigint, row_count bigint")
     parts = []
     for source in SOURCES:
         res = results[source]
