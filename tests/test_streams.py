@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
@@ -67,3 +68,20 @@ def test_restart_gives_full_result(spark, small_dir, arrivals, kind, run, sql):
     result_again = run(spark, inbox, out, max_files=1)  # nothing new: same table
     n = assert_same_rows(result, sql, small_dir, rel=1e-12)
     assert result_again.count() == n
+
+
+def test_daily_revenue_emits_closed_days_once(spark, arrivals):
+    sales, _ = arrivals
+    work = tempfile.mkdtemp(prefix="stream-days-")
+    inbox, out = os.path.join(work, "inbox"), os.path.join(work, "out")
+    _feed(sales, len(sales), inbox)
+    runs.run_daily_store_revenue(spark, inbox, out, max_files=1)
+    closed = spark.read.parquet(os.path.join(out, "closed")).toPandas()
+    assert len(closed) > 0
+    assert not closed.duplicated(["Store", "SalesDate"]).any()
+    # every emitted day had closed (sale day + 8 days) before the last arrival
+    last_arrival = spark.read.parquet(inbox).agg({"ArrivedAt": "max"}).collect()[0][0]
+    latest_close = max(closed.SalesDate) + dt.timedelta(days=8)
+    assert latest_close <= last_arrival.date()
+    late = spark.read.parquet(os.path.join(out, "late"))
+    assert set(late.columns) == {"Store", "SalesDate", "SalesQuantity", "ArrivedAt"}
