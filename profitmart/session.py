@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Settings that suit every job here: adaptive execution re-plans joins and
 # shuffle sizes at run time and splits skewed join partitions; UTC keeps date
@@ -69,7 +70,7 @@ def output_root(spark: SparkSession, source_dir: str) -> str:
     return job_dir(spark, "out", safe)
 
 
-def spread(frame, spark: SparkSession):
+def spread(frame: DataFrame, spark: SparkSession) -> DataFrame:
     """Round-robin a frame over the cluster when its input arrives in fewer
     splits than the cluster has cores (a few large files or row groups).
 
@@ -79,7 +80,10 @@ def spread(frame, spark: SparkSession):
     """
     cores = spark.sparkContext.defaultParallelism
     if frame.rdd.getNumPartitions() < cores:
-        return frame.repartition(cores)
+        # Hashing the row's position spreads rows evenly (copies of one row and
+        # hot keys included) and, unlike round-robin, needs no sort to stay
+        # deterministic when a task is retried: positions come from the scan.
+        return frame.repartition(cores, F.monotonically_increasing_id())
     return frame
 
 
