@@ -1,0 +1,30 @@
+"""Exact removal of repeated rows without shuffling whole rows.
+
+``distinct_rows`` first counts a 64-bit hash of every row (a narrow
+shuffle); rows whose hash occurs once are certainly unique and pass through;
+only rows whose hash repeats are de-duplicated on their full values, which
+also keeps apart distinct rows that happen to share a hash. The set of
+repeated hashes is what the unique rows are joined against, so a group of
+copies holding a large share of the table costs one hash value there.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def distinct_rows(frame: DataFrame) -> DataFrame:
+    """Same rows as ``frame.distinct()`` (NULL equals NULL)."""
+    cols = frame.columns
+    row_hash = F.xxhash64(*[F.col(c) for c in cols])
+    hashed = frame.withColumn("_row_hash", row_hash)
+    repeated = (
+        hashed.groupBy("_row_hash")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .where(F.col("_n") >= 2)
+        .select("_row_hash")
+    )
+    once = hashed.join(repeated, "_row_hash", "left_anti").select(*cols)
+    several = hashed.join(repeated, "_row_hash", "left_semi").select(*cols).distinct()
+    return once.unionByName(several)

@@ -123,9 +123,22 @@ def vendor_name_variants(sources: SourceTables) -> DataFrame:
 
 
 def duplicate_sale_lines(sales: DataFrame) -> DataFrame:
-    """Groups of sale lines equal in all 15 columns (NULL equals NULL), with copies."""
+    """Groups of sale lines equal in all 15 columns (NULL equals NULL), with copies.
+
+    The first pass shuffles only a 64-bit hash of each line and a count;
+    only lines whose hash occurs twice or more are then grouped on their
+    full values, which also keeps apart any distinct lines that share a hash.
+    """
+    line_hash = F.xxhash64(*[F.col(c) for c in SALES_COLUMNS])
+    repeated = (
+        sales.groupBy(line_hash.alias("_h"))
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .where(F.col("_n") >= 2)
+        .select("_h")
+    )
+    candidates = sales.withColumn("_h", line_hash).join(repeated, "_h", "left_semi")
     return (
-        sales.groupBy(*SALES_COLUMNS)
+        candidates.groupBy(*SALES_COLUMNS)
         .agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") >= 2)
     )

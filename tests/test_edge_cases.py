@@ -134,3 +134,21 @@ def test_date_scope_is_inclusive(spark):
     )
     scope = Scope(dates=(dt.date(2016, 3, 15), dt.date(2016, 3, 31)))
     assert analytics.scoped_summary(star, scope).collect()[0].total_revenue_net == pytest.approx(20.0)
+
+
+@pytest.mark.parametrize("table", ["store_sales", "purchase_lines", "vendor_invoices", "closing_stock"])
+def test_distinct_rows_equals_distinct(spark, odd_dir, table):
+    from profitmart.operators.dedup import distinct_rows
+
+    frame = SourceTables(spark, odd_dir).table(table)
+    got = distinct_rows(frame)
+    assert got.count() == frame.distinct().count()
+    assert got.exceptAll(frame.distinct()).count() == 0
+
+
+def test_distinct_rows_keeps_null_rows_apart(spark):
+    rows = [(1, None), (1, None), (None, 1), (None, None), (None, None), (2, "x")]
+    frame = spark.createDataFrame(rows, "a int, b string")
+    from profitmart.operators.dedup import distinct_rows
+
+    assert sorted(distinct_rows(frame).collect(), key=str) == sorted(frame.distinct().collect(), key=str)
