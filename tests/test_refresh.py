@@ -56,3 +56,21 @@ def test_publish_replaces_and_keeps_types(spark, small_dir):
     smaller = {name: frame.limit(1) for name, frame in star.tables().items()}
     again = publish_star(smaller, root, spark)
     assert {r.table_name: r.row_count for r in again.row_counts().collect()} == {name: 1 for name in STAR_TABLES}
+
+
+def test_reports_on_published_star_equal_reports_from_sources(spark, odd_dir):
+    from profitmart.operators import analytics, scorecards, trends
+
+    root = tempfile.mkdtemp(prefix="refresh-")
+    published = refresh.full_refresh(spark, SourceTables(spark, odd_dir), root).star
+    direct = Star(SourceTables(spark, odd_dir))
+    scope = analytics.Scope(stores=(1, 2), dates=(dt.date(2016, 2, 1), dt.date(2016, 8, 31)))
+    pairs = [
+        (analytics.ranking(published, "product", "profit"), analytics.ranking(direct, "product", "profit")),
+        (analytics.ranking(published, "vendor", "margin", scope), analytics.ranking(direct, "vendor", "margin", scope)),
+        (analytics.scoped_summary(published, scope), analytics.scoped_summary(direct, scope)),
+        (trends.monthly_profit_trend(published), trends.monthly_profit_trend(direct)),
+        (scorecards.store_scorecard(published), scorecards.store_scorecard(direct)),
+    ]
+    for on_star, from_sources in pairs:
+        assert sorted(on_star.collect(), key=str) == sorted(from_sources.collect(), key=str)
