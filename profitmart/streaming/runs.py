@@ -11,12 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from profitmart.sources.schemas import TABLE_DDL
 from profitmart.streaming import sales_stream as ss
 
 
-def _stream(spark: SparkSession, path: str, max_files: int | None) -> DataFrame:
-    schema = spark.read.parquet(path).schema
-    return ss.read_stream(spark, path, schema, max_files)
+def _stream(spark: SparkSession, path: str, max_files: int | None, table: str = "store_sales") -> DataFrame:
+    """Stream a table with its declared schema (an empty inbox is fine)."""
+    return ss.read_stream(spark, path, TABLE_DDL[table], max_files)
 
 
 def run_sales_to_bronze(spark: SparkSession, sales_path: str, out: str, max_files: int | None = None) -> DataFrame:
@@ -45,7 +46,8 @@ def run_late_line_counts(spark: SparkSession, sales_path: str, out: str, max_fil
 def run_purchase_cost_updates(
     spark: SparkSession, purchases_path: str, out: str, max_files: int | None = None
 ) -> DataFrame:
-    ss.upsert_changes(ss.purchase_cost_updates(_stream(spark, purchases_path, max_files)), out, f"{out}/checkpoint")
+    lines = _stream(spark, purchases_path, max_files, table="purchase_lines")
+    ss.upsert_changes(ss.purchase_cost_updates(lines), out, f"{out}/checkpoint")
     return ss.current_rows(spark, out, ["InventoryId"], ["units", "cost_unit", "last_arrival"])
 
 
