@@ -8,6 +8,8 @@ between; the checkpoint guarantees no line is lost or applied twice.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,14 +63,31 @@ def run_daily_store_revenue(
     run they are totalled from the arrived lines of those days alone.
     """
     stream = _stream(spark, sales_path, max_files)
-    ss.append_to_table(ss.daily_store_revenue(stream), f"{out}/closed", f"{out}/checkpoint_closed")
+    query = ss.append_to_table(ss.daily_store_revenue(stream), f"{out}/closed", f"{out}/checkpoint_closed")
     late = stream.where(F.col("SalesDate").isNotNull() & ss.is_late()).select(
         "Store", "SalesDate", "SalesQuantity", "ArrivedAt"
     )
     ss.append_to_table(late, f"{out}/late", f"{out}/checkpoint_late")
     closed = spark.read.parquet(f"{out}/closed")
-    arrived = spark.read.parquet(sales_path)
+    arrived = spark.read.schema(TABLE_DDL["store_sales"]).parquet(sales_path)
+    watermark = _final_watermark(query)
+    if watermark is not None:
+        # Days that closed before the watermark (less the disorder allowance)
+        # were emitted by the stream; only later sale days can still be open,
+        # so only their lines are read (the predicate reaches the scan).
+        first_open = watermark.date() - dt.timedelta(days=ss.LATE_AFTER_DAYS + 1)
+        arrived = arrived.where(F.col("SalesDate") >= F.lit(first_open))
     open_days = ss.daily_store_revenue_batch(arrived).join(
         closed.select("Store", "SalesDate"), ["Store", "SalesDate"], "left_anti"
     )
     return closed.unionByName(open_days)
+
+
+def _final_watermark(query) -> dt.datetime | None:
+    """The event-time watermark the query ended with (None before any data)."""
+    progress = query.lastProgress if query is not None else None
+    mark = ((progress or {}).get("eventTime") or {}).get("watermark")
+    if not mark:
+        return None
+    value = dt.datetime.fromisoformat(mark.replace("Z", "+00:00"))
+    return None if value.year < 1971 else value
