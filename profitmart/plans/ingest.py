@@ -142,3 +142,10 @@ def separate_drops(spark: SparkSession, drops: DataFrame, out_root: str) -> Data
     lines.where(F.col("accepted")).drop("accepted", "reason").write.mode("overwrite").parquet(f"{out_root}/accepted")
     lines.where(~F.col("accepted")).drop("accepted").write.mode("overwrite").parquet(f"{out_root}/quarantine")
     return written
+
+
+def ingest_folder(spark: SparkSession, folder: str, out_root: str) -> dict[str, IngestResult]:
+    """Load raw export files laid out as ``<folder>/<source>/<file>.csv``."""
+    from profitmart.sources.csv_files import read_csv_drops
+
+    return ingest_all(spark, read_csv_drops(spark, folder), out_root)
