@@ -8,7 +8,7 @@ time, with no cross-table transaction. Column types survive the round trip
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -50,15 +50,19 @@ class PublishedStar:
     spark: SparkSession
     root: str
     calendar: Calendar = Calendar()
+    _frames: dict[str, DataFrame] = field(default_factory=dict, repr=False, compare=False)
 
     def table(self, name: str) -> DataFrame:
+        """The published table, read once per object (its files are listed once)."""
         if name not in STAR_TABLES:
             raise KeyError(f"{name!r} is not a star table")
-        path = f"{self.root.rstrip('/')}/{name}"
-        try:
-            return self.spark.read.parquet(path)
-        except Exception as err:
-            raise FileNotFoundError(f"star table {name} is not published under {self.root}") from err
+        if name not in self._frames:
+            path = f"{self.root.rstrip('/')}/{name}"
+            try:
+                self._frames[name] = self.spark.read.parquet(path)
+            except Exception as err:
+                raise FileNotFoundError(f"star table {name} is not published under {self.root}") from err
+        return self._frames[name]
 
     @property
     def fact_sales(self) -> DataFrame:
