@@ -74,3 +74,19 @@ def test_reports_on_published_star_equal_reports_from_sources(spark, odd_dir):
     ]
     for on_star, from_sources in pairs:
         assert sorted(on_star.collect(), key=str) == sorted(from_sources.collect(), key=str)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_ranking_report_kpis_equal_summary(spark, data_root, folder):
+    from profitmart.operators import analytics
+
+    star = Star(SourceTables(spark, f"{data_root}/{folder}"))
+    for scope in (analytics.Scope(), analytics.Scope(stores=(1,), dates=(dt.date(2016, 3, 1), dt.date(2016, 9, 30))),
+                  analytics.Scope(stores=(999,))):
+        report = analytics.ranking_report(star, scope)
+        assert report.kpis.collect() == analytics.scoped_summary(star, scope).collect()
+        for by in ("product", "vendor"):
+            for ordering in ("profit", "margin"):
+                want = analytics.ranking(star, by, ordering, scope).collect()
+                got = report.rankings.where(f"dimension = '{by}' AND ordering = '{ordering}'").drop("dimension", "ordering").collect()
+                assert got == want
