@@ -192,3 +192,18 @@ def test_ties_keep_ten_by_key(spark):
     dim = spark.createDataFrame([(k, f"P{k}") for k in range(1, 13)], "brand int, description string")
     rows = analytics.top_n(analytics.group_totals(fact, dim, "product_fk", "brand", "description"), "profit").collect()
     assert [r.group_key for r in rows] == list(range(1, 11)) and [r.rank for r in rows] == list(range(1, 11))
+
+
+def test_calendar_bounds_and_validation(spark):
+    from profitmart.operators.star import dim_date
+
+    row = analytics.date_bounds(dim_date(spark, Calendar())).collect()[0]
+    assert (row.first_date, row.last_date) == (dt.date(2016, 1, 1), dt.date(2016, 12, 31))
+    with pytest.raises(ValueError):
+        Calendar(dt.date(2016, 2, 1), dt.date(2016, 1, 1))
+
+
+def test_store_labels_and_positions(spark):
+    stores = spark.createDataFrame([(2, "B"), (None, "X"), (1, None)], "store_id int, city string")
+    rows = analytics.store_options(stores).collect()
+    assert [(r.position, r.store_id, r.label) for r in rows] == [(1, 1, None), (2, 2, "2 - B"), (3, None, None)]
