@@ -28,6 +28,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from profitmart.functions.dates import Calendar
 from profitmart.functions.money import MICROS, to_micros
@@ -88,23 +89,29 @@ class IncrementalFact:
     def _apply(self, k: int, lo: int | None, hi: int, previous: Progress | None) -> Progress:
         spark, root, src = self.spark, self.root, self.sources
         window = self._window(lo, hi)
-        costing.flag_sales(src.store_sales.where(window)).write.mode("overwrite").parquet(
-            f"{root}/lines/batch={k}"
-        )
-        (
+        batch_lines = costing.flag_sales(src.store_sales.where(window))
+        batch_lines.write.mode("overwrite").parquet(f"{root}/lines/batch={k}")
+        batch_sums = (
             src.purchase_lines.where(window & (F.col("Quantity") > 0))
             .groupBy(trim_ws("InventoryId").alias("InventoryId"))
             .agg(
                 F.sum(to_micros(F.col("PurchasePrice") * F.col("Quantity"))).alias("spend_micros"),
                 F.sum(F.col("Quantity").cast("bigint")).alias("units"),
             )
-            .write.mode("overwrite")
-            .parquet(f"{root}/purchase_sums/batch={k}")
         )
-        lines = spark.read.parquet(f"{root}/lines").where(F.col("batch") <= k).drop("batch")
-        new_lines = spark.read.parquet(f"{root}/lines/batch={k}")
-        sums = spark.read.parquet(f"{root}/purchase_sums").where(F.col("batch") <= k).drop("batch")
-        new_sums = spark.read.parquet(f"{root}/purchase_sums/batch={k}")
+        batch_sums.write.mode("overwrite").parquet(f"{root}/purchase_sums/batch={k}")
+
+        # Read with the written schemas: a batch without arrivals leaves an empty folder.
+        def stored(name: str, schema, only_this_batch: bool) -> DataFrame:
+            if only_this_batch:
+                return spark.read.schema(schema).parquet(f"{root}/{name}/batch={k}")
+            with_batch = StructType([*schema.fields, StructField("batch", IntegerType())])
+            return spark.read.schema(with_batch).parquet(f"{root}/{name}").where(F.col("batch") <= k).drop("batch")
+
+        lines = stored("lines", batch_lines.schema, False)
+        new_lines = stored("lines", batch_lines.schema, True)
+        sums = stored("purchase_sums", batch_sums.schema, False)
+        new_sums = stored("purchase_sums", batch_sums.schema, True)
 
         affected = (
             new_lines.select("InventoryId").unionByName(new_sums.select("InventoryId"))

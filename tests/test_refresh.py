@@ -90,3 +90,16 @@ def test_ranking_report_kpis_equal_summary(spark, data_root, folder):
                 want = analytics.ranking(star, by, ordering, scope).collect()
                 got = report.rankings.where(f"dimension = '{by}' AND ordering = '{ordering}'").drop("dimension", "ordering").collect()
                 assert got == want
+
+
+def test_incremental_with_an_empty_batch(spark, small_dir):
+    root = tempfile.mkdtemp(prefix="incremental-")
+    utc = dt.timezone.utc
+    cuts = [
+        dt.datetime(2016, 6, 1, tzinfo=utc),
+        dt.datetime(2016, 6, 1, 0, 0, 0, 1, tzinfo=utc),  # one microsecond: nothing arrives in it
+        dt.datetime(2100, 1, 1, tzinfo=utc),
+    ]
+    job = incremental.IncrementalFact(spark, SourceTables(spark, small_dir), root)
+    job.run(cuts)
+    assert_same_rows(job.fact(), FACT_SALES_SQL, small_dir, rel=1e-12)
