@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from profitmart.session import path_exists
 from profitmart.sources.schemas import TABLE_DDL
 from profitmart.streaming import sales_stream as ss
 
@@ -22,35 +23,43 @@ def _stream(spark: SparkSession, path: str, max_files: int | None, table: str =
     return ss.read_stream(spark, path, TABLE_DDL[table], max_files)
 
 
+def _append_and_read(spark: SparkSession, stream: DataFrame, out: str) -> DataFrame:
+    """Run an appending stream and read its table back (with the stream's schema,
+    so a table that has received nothing yet reads as empty)."""
+    ss.append_to_table(stream, f"{out}/table", f"{out}/checkpoint")
+    return spark.read.schema(stream.schema).parquet(f"{out}/table")
+
+
+def _upsert_and_read(spark: SparkSession, stream: DataFrame, out: str, keys: list[str]) -> DataFrame:
+    """Run an updating stream and read the current row of every key."""
+    ss.upsert_changes(stream, out, f"{out}/checkpoint")
+    values = [c for c in stream.columns if c not in keys]
+    if not path_exists(spark, f"{out}/changes"):
+        return spark.createDataFrame([], stream.schema)
+    return ss.current_rows(spark, out, keys, values)
+
+
 def run_sales_to_bronze(spark: SparkSession, sales_path: str, out: str, max_files: int | None = None) -> DataFrame:
-    ss.append_to_table(ss.bronze_sales(_stream(spark, sales_path, max_files)), f"{out}/table", f"{out}/checkpoint")
-    return spark.read.parquet(f"{out}/table")
+    return _append_and_read(spark, ss.bronze_sales(_stream(spark, sales_path, max_files)), out)
 
 
 def run_distinct_sale_lines(spark: SparkSession, sales_path: str, out: str, max_files: int | None = None) -> DataFrame:
-    stream = ss.distinct_sale_lines(_stream(spark, sales_path, max_files))
-    ss.append_to_table(stream, f"{out}/table", f"{out}/checkpoint")
-    return spark.read.parquet(f"{out}/table")
+    return _append_and_read(spark, ss.distinct_sale_lines(_stream(spark, sales_path, max_files)), out)
 
 
 def run_flag_alerts(spark: SparkSession, sales_path: str, out: str, max_files: int | None = None) -> DataFrame:
-    ss.append_to_table(ss.flag_alerts(_stream(spark, sales_path, max_files)), f"{out}/table", f"{out}/checkpoint")
-    return spark.read.parquet(f"{out}/table")
+    return _append_and_read(spark, ss.flag_alerts(_stream(spark, sales_path, max_files)), out)
 
 
 def run_late_line_counts(spark: SparkSession, sales_path: str, out: str, max_files: int | None = None) -> DataFrame:
-    ss.upsert_changes(ss.late_line_counts(_stream(spark, sales_path, max_files)), out, f"{out}/checkpoint")
-    return ss.current_rows(
-        spark, out, ["arrival_date"], ["lines", "late_lines", "no_date_lines", "max_lag_days"]
-    )
+    return _upsert_and_read(spark, ss.late_line_counts(_stream(spark, sales_path, max_files)), out, ["arrival_date"])
 
 
 def run_purchase_cost_updates(
     spark: SparkSession, purchases_path: str, out: str, max_files: int | None = None
 ) -> DataFrame:
     lines = _stream(spark, purchases_path, max_files, table="purchase_lines")
-    ss.upsert_changes(ss.purchase_cost_updates(lines), out, f"{out}/checkpoint")
-    return ss.current_rows(spark, out, ["InventoryId"], ["units", "cost_unit", "last_arrival"])
+    return _upsert_and_read(spark, ss.purchase_cost_updates(lines), out, ["InventoryId"])
 
 
 def run_daily_store_revenue(
@@ -68,7 +77,7 @@ def run_daily_store_revenue(
         "Store", "SalesDate", "SalesQuantity", "ArrivedAt"
     )
     ss.append_to_table(late, f"{out}/late", f"{out}/checkpoint_late")
-    closed = spark.read.parquet(f"{out}/closed")
+    closed = spark.read.schema(ss.DAILY_OUTPUT).parquet(f"{out}/closed")
     arrived = spark.read.schema(TABLE_DDL["store_sales"]).parquet(sales_path)
     watermark = _final_watermark(query)
     if watermark is not None:

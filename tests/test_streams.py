@@ -85,3 +85,11 @@ def test_daily_revenue_emits_closed_days_once(spark, arrivals):
     assert latest_close <= last_arrival.date()
     late = spark.read.parquet(os.path.join(out, "late"))
     assert set(late.columns) == {"Store", "SalesDate", "SalesQuantity", "ArrivedAt"}
+
+
+@pytest.mark.parametrize("run", [runs.run_flag_alerts, runs.run_late_line_counts, runs.run_daily_store_revenue])
+def test_empty_inbox_gives_empty_tables(spark, run):
+    work = tempfile.mkdtemp(prefix="stream-empty-")
+    inbox = os.path.join(work, "inbox")
+    os.makedirs(inbox)
+    assert run(spark, inbox, os.path.join(work, "out")).count() == 0
