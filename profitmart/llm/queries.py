@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from profitmart.llm import sentencepiece_codec
+from profitmart.llm import repetition, sentencepiece_codec, simhash
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -33,3 +33,17 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2("decoded_text", 256).alias("decoded_sha256"),
     )
+
+
+def repetition_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Length, symbol and repetition figures of every document, and whether the quality rules keep it."""
+    return repetition.apply_rules(read(spark, folder, "documents")).select(
+        "doc_id", *repetition.FIELDS[:5], "base_failed", "kept", *repetition.FIELDS[5:]
+    )
+
+
+def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
+    """SimHash fingerprint of every document and the smallest document id that close fingerprints lead to."""
+    return simhash.near_duplicates(read(spark, folder, "documents"), shingle=4, bits=4).select(
+        "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id"
+    )
