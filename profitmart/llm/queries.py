@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from profitmart.llm import repetition, sentencepiece_codec, simhash
+from profitmart.llm import line_dedup, repetition, sentencepiece_codec, simhash
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -47,3 +47,11 @@ def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
     return simhash.near_duplicates(read(spark, folder, "documents"), shingle=4, bits=4).select(
         "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id"
     )
+
+
+def common_line_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """Drop the lines that ten documents or more share: line counts and a digest of each document's remaining text."""
+    documents = read(spark, folder, "documents").select("doc_id", "text")
+    return line_dedup.drop_common_lines(documents, min_documents=10, keep_first=False).select(
+        "doc_id", "n_lines", "n_dropped", F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256")
+    )
