@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from profitmart.llm import line_dedup, repetition, sentencepiece_codec, simhash
+from profitmart.llm import decontamination, line_dedup, repetition, sentencepiece_codec, simhash
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -55,3 +55,18 @@ def common_line_removal(spark: SparkSession, folder: str) -> DataFrame:
     return line_dedup.drop_common_lines(documents, min_documents=10, keep_first=False).select(
         "doc_id", "n_lines", "n_dropped", F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256")
     )
+
+
+def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document, its words that stand in benchmark passages and the items they come from."""
+    found = decontamination.contamination(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
+    items = F.array_sort(F.col("item_ids").cast("array<string>"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join(items, ","), 256).alias("items_sha256"),
+        "contaminated",
+        F.size("near_item_ids").cast("long").alias("n_near_items"),
+    )
