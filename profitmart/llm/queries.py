@@ -9,10 +9,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from profitmart.llm import decontamination, line_dedup, repetition, sentencepiece_codec, simhash
+from profitmart.llm import decontamination, line_dedup, personal_data, repetition, sentencepiece_codec, sharding, simhash
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -70,3 +70,36 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
         "contaminated",
         F.size("near_item_ids").cast("long").alias("n_near_items"),
     )
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: counts and a digest of the spans of fixed form, and the list of all spans."""
+    found = personal_data.find_personal_data(read(spark, folder, "documents").select("doc_id", "text"))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    fixed = F.filter("spans", lambda s: s["fixed"])
+    counts = {f"n_{kind}": F.size(F.filter(fixed, lambda s: s["kind"] == kind)).cast("long") for kind in personal_data.BASE_KINDS}
+    return found.select(
+        "doc_id",
+        *(count.alias(name) for name, count in counts.items()),
+        F.sha2(listed(fixed), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Spread all documents over 16 shards of nearly equal bytes."""
+    documents = read(spark, folder, "documents").select("doc_id", "text")
+    text = F.coalesce("text", F.lit(""))
+    sized = documents.select("doc_id", F.crc32(text).alias("text_crc32"), (F.octet_length(text) + 1).alias("bytes"))
+    return sharding.assign_shards(sized, ["doc_id", "text_crc32"], F.col("bytes")).select(
+        "doc_id",
+        "size",
+        "text_crc32",
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
