@@ -75,7 +75,8 @@ def branches(messages: DataFrame, best: int | None = None) -> DataFrame:
         higher = paths.join(step, ["tree_id", "message_id"]).select(
             "tree_id", "leaf_id", "branch", F.col("up").alias("message_id"), (F.col("depth") - (1 << k)).alias("depth")
         )
-        paths = paths.union(higher)
+        # Both sides read the paths so far; the checkpoint keeps the plan from doubling.
+        paths = paths.union(higher).checkpoint()
     return paths
 
 
