@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from profitmart.llm import decontamination, line_dedup, main_text, personal_data, repetition, sentencepiece_codec, sharding, simhash
+from profitmart.llm import decontamination, licences, line_dedup, main_text, personal_data, repetition, sentencepiece_codec, sharding, simhash
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -109,3 +109,9 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every web page."""
     pages = read(spark, folder, "pages").select("page_id", "url", main_text.main_text(F.col("html")).alias("text"))
     return pages.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def licence_statements(spark: SparkSession, folder: str) -> DataFrame:
+    """Every paragraph of the documents that states a licence, with the licence's family."""
+    documents = read(spark, folder, "documents").select("doc_id", "text")
+    return licences.find_licences(documents, licences.train(spark, documents))
