@@ -1,9 +1,9 @@
 """Money aggregation.
 
 Money is stored as double per line. Totals are summed in whole millionths of
-a currency unit: each value is rounded to the nearest millionth, the integers
-are summed exactly as a wide decimal, and the total is turned back into a
-double. The result does not depend on row order or partitioning, so a rerun
+a currency unit: each value is rounded to the nearest millionth, the high and
+low halves of the integers are summed as longs, and the two sums are put
+together once per group. The result does not depend on row order or partitioning, so a rerun
 on another cluster size gives the same bits, and it cannot overflow at any
 realistic volume.
 """
@@ -12,20 +12,25 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
 
 MICROS = 1_000_000
 
 
 def to_micros(col: Column) -> Column:
-    """The value in whole millionths (NULL stays NULL)."""
-    return F.floor(col * MICROS + 0.5).cast(DecimalType(20, 0))
+    """The value in whole millionths, as a long (NULL stays NULL)."""
+    return F.floor(col * MICROS + 0.5)
+
+
+def micros_sum(col: Column | str) -> Column:
+    """Exact sum in whole millionths, as a decimal; NULLs skipped, NULL if none."""
+    micros = to_micros(F.col(col) if isinstance(col, str) else col)
+    high, low = F.sum(F.shiftright(micros, 32)), F.sum(micros.bitwiseAND(F.lit((1 << 32) - 1)))
+    return high.cast("decimal(20,0)") * F.lit(1 << 32).cast("decimal(10,0)") + low.cast("decimal(20,0)")
 
 
 def money_sum(col: Column | str) -> Column:
     """Order-independent sum of a money column; NULLs skipped, NULL if none."""
-    c = F.col(col) if isinstance(col, str) else col
-    return F.sum(to_micros(c)).cast("double") / MICROS
+    return micros_sum(col).cast("double") / MICROS
 
 
 def margin_pct(profit: Column | str, revenue: Column | str) -> Column:

@@ -22,6 +22,7 @@ from profitmart.operators import (
     purchasing,
     quality,
     scorecards,
+    stock_flow,
     trends,
 )
 from profitmart.operators.star import Scope, Star
@@ -116,7 +117,10 @@ def store_options(spark: SparkSession, source_dir: str) -> DataFrame:
 def ranking_report(
     spark: SparkSession, source_dir: str, stores: tuple[int, ...] = (), dates=None, n: int = 10
 ) -> DataFrame:
-    return analytics.ranking_report(star_of(spark, source_dir), Scope(stores, dates), n).rankings
+    """The four rankings. The KPI row of the same scope is written beside them, to ``ranking_report/kpis``."""
+    report = analytics.ranking_report(star_of(spark, source_dir), Scope(stores, dates), n)
+    report.kpis.write.mode("overwrite").parquet(output_root(spark, source_dir) + "/ranking_report/kpis")
+    return report.rankings
 
 
 def fact_totals(
@@ -258,6 +262,14 @@ def store_openings_closings(spark: SparkSession, source_dir: str) -> DataFrame:
     return inventory.store_openings_closings(SourceTables(spark, source_dir))
 
 
+def stockout_days_by_item(spark: SparkSession, source_dir: str) -> DataFrame:
+    return stock_flow.stockout_days_by_item(SourceTables(spark, source_dir), Calendar())
+
+
+def fifo_profit_by_item(spark: SparkSession, source_dir: str) -> DataFrame:
+    return stock_flow.fifo_profit_by_item(SourceTables(spark, source_dir), Calendar())
+
+
 # --- purchasing ------------------------------------------------------------------
 
 def purchase_cost_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -278,6 +290,11 @@ def landed_cost_basis(spark: SparkSession, source_dir: str) -> DataFrame:
     return purchasing.landed_cost_basis(src.purchase_lines, src.vendor_invoices)
 
 
+def vendor_fill_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = SourceTables(spark, source_dir)
+    return purchasing.vendor_fill_rate(src.table("order_lines"), src.purchase_lines)
+
+
 # --- pricing ---------------------------------------------------------------------
 
 def sales_price_vs_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -293,6 +310,10 @@ def price_outlier_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     return pricing.price_outlier_lines(SourceTables(spark, source_dir).store_sales)
 
 
+def price_change_impact(spark: SparkSession, source_dir: str) -> DataFrame:
+    return pricing.price_change_impact(SourceTables(spark, source_dir).store_sales, Calendar())
+
+
 # --- approximate and sampled -------------------------------------------------------
 
 def approx_distinct_items_per_store(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -315,7 +336,8 @@ def stratified_sale_line_sample(spark: SparkSession, source_dir: str) -> DataFra
 
 def _ingest(spark: SparkSession, source_dir: str, source: str) -> DataFrame:
     drops = SourceTables(spark, source_dir).csv_drops
-    return ingest.ingest_source(spark, drops, source, output_root(spark, source_dir)).rows
+    loaded = ingest.ingest(spark, drops, f"{output_root(spark, source_dir)}/csv/{source}", (source,))
+    return loaded.rows[source]
 
 
 def ingest_sales_csv(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -344,23 +366,22 @@ def ingest_invoices_csv(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def ingest_all_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     drops = SourceTables(spark, source_dir).csv_drops
-    results = ingest.ingest_all(spark, drops, output_root(spark, source_dir))
-    return ingest.ingest_counts(spark, results)
+    return ingest.ingest(spark, drops, f"{output_root(spark, source_dir)}/csv/all").counts()
 
 
 def csv_file_validation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per-file verdict. The lines of rejected files are written to a quarantine
     table (with the reason) apart from the lines of accepted files."""
     drops = SourceTables(spark, source_dir).csv_drops
-    root = output_root(spark, source_dir) + "/validation"
-    report = ingest.separate_drops(spark, drops, root)
+    report = ingest.validate(spark, drops, output_root(spark, source_dir) + "/validation").report
     return report.select(
         "file_name", "source", "data_lines", "bad_lines", "missing_columns", "extra_columns", "accepted"
     )
 
 
 def csv_bad_lines(spark: SparkSession, source_dir: str) -> DataFrame:
-    return csv_drops.bad_lines(SourceTables(spark, source_dir).csv_drops)
+    drops = SourceTables(spark, source_dir).csv_drops
+    return csv_drops.bad_lines(csv_drops.checked_lines(drops, csv_drops.headers(drops)))
 
 
 # --- publishing and refresh --------------------------------------------------------
@@ -371,6 +392,12 @@ def publish_star(spark: SparkSession, source_dir: str) -> DataFrame:
     return publish_star_tables(star_of(spark, source_dir).tables(), root, spark).row_counts()
 
 
+def csv_to_star(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load all raw CSV files, build and publish the star from them, and return its fact."""
+    root = output_root(spark, source_dir) + "/from_csv"
+    return refresh.csv_to_star(spark, SourceTables(spark, source_dir).csv_drops, root).fact_sales
+
+
 def full_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rebuild bronze, silver and star from the six sources; row counts per stage table."""
     root = output_root(spark, source_dir) + "/refresh"
@@ -378,10 +405,11 @@ def full_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def incremental_fact_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Merge quarterly arrival batches (and a final catch-all batch) into the fact."""
+    """Merge the lines of each quarter, then all later ones, into the fact; a later run takes what has arrived since."""
     root = output_root(spark, source_dir) + "/incremental"
     job = incremental.IncrementalFact(spark, SourceTables(spark, source_dir), root)
-    job.run(incremental.DEFAULT_CUTS)
+    job.run(incremental.QUARTERS)
+    job.run()
     return job.fact()
 
 

@@ -7,7 +7,7 @@
   rank error is at most 1 / accuracy;
 * most-sold products: product keys are bounded by the catalog, so an exact
   partial aggregate is cheaper than a frequency sketch and has zero error;
-* stratified sample: an independent Bernoulli draw per line with a fixed seed.
+* stratified sample: an independent draw per line from a hash of its place and the seed.
 """
 
 from __future__ import annotations
@@ -52,9 +52,11 @@ def stratified_sale_line_sample(sales: DataFrame, fraction: float = 0.01, seed:
     """Each line kept independently with probability ``fraction``.
 
     Every store (NULL store included) is sampled at the same rate, so the
-    sample is uniform within each stratum. The draw depends only on the seed
-    and the input's file layout, so a rerun gives the same sample.
+    sample is uniform within each stratum. ``sales`` is read from files: the draw
+    hashes a line's place in its file with the seed, so the same input gives the
+    same sample however its files are split among tasks.
     """
     if not 0.0 <= fraction <= 1.0:
         raise ValueError("fraction must be between 0 and 1")
-    return sales.select(*SALES_COLUMNS).where(F.rand(seed) < F.lit(fraction))
+    draw = F.xxhash64("_metadata.file_name", "_metadata.row_index", F.lit(seed))
+    return sales.where(F.pmod(draw, F.lit(1 << 53)) < fraction * (1 << 53)).select(*SALES_COLUMNS)

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from profitmart.functions.money import money_sum, sql_money_sum
+from profitmart.functions.dates import Calendar
+from profitmart.functions.money import MICROS, micros_sum, money_sum, sql_money_sum
 from profitmart.functions.text import sql_trim, trim_ws
+from profitmart.operators.costing import zero_price_flag
 
 
 def _priced_lines(sales: DataFrame) -> DataFrame:
@@ -31,14 +33,16 @@ def sales_price_vs_catalog(sales: DataFrame, price_catalog: DataFrame) -> DataFr
         "lines",
         avg_price.alias("avg_sales_price"),
         "below_catalog_lines",
-        (F.lit(100.0) * (F.col("catalog_price") - avg_price) / F.col("catalog_price")).alias("discount_pct"),
+        F.when(
+            F.col("catalog_price") != 0, F.lit(100.0) * (F.col("catalog_price") - avg_price) / F.col("catalog_price")
+        ).alias("discount_pct"),
     )
 
 
 def excise_tax_rate_check(sales: DataFrame) -> DataFrame:
     """Excise tax per liter by classification and size."""
     volume = trim_ws("Volume")
-    ml = F.when(volume.rlike(r"^[0-9]{1,18}$"), volume.cast("bigint"))
+    ml = F.when(volume.rlike(r"^[0-9]+$"), volume.try_cast("double"))
     lines = (
         sales.where(
             (F.col("SalesQuantity") > 0)
@@ -51,7 +55,7 @@ def excise_tax_rate_check(sales: DataFrame) -> DataFrame:
     )
     per = lines.groupBy("Classification", trim_ws("Size").alias("Size")).agg(
         F.count(F.lit(1)).alias("lines"),
-        money_sum(F.col("_ml") * F.col("SalesQuantity") / 1000.0).alias("liters"),
+        (F.sum(F.col("_ml") * F.col("SalesQuantity")) / 1000.0).alias("liters"),
         money_sum("ExciseTax").alias("tax"),
         F.sum(F.when(F.col("ExciseTax") == 0, 1).otherwise(0)).cast("bigint").alias("zero_tax_lines"),
     )
@@ -59,6 +63,52 @@ def excise_tax_rate_check(sales: DataFrame) -> DataFrame:
                       (F.col("tax") / F.col("liters")).alias("tax_per_liter"), "zero_tax_lines")
 
 
+def price_change_impact(sales: DataFrame, calendar: Calendar) -> DataFrame:
+    """Units and revenue per month before and after each change of a product's shelf price.
+
+    The shelf price of a day is the price of most of its lines, the higher one on
+    a tie. Lines are summed per product and day first; a product's changes then
+    cut its days into spans, and each span is the time after one change and
+    before the next.
+    """
+    lines = sales.where(F.col("Brand").isNotNull() & calendar.contains(F.col("SalesDate")) & ~zero_price_flag())
+    shelf = F.when((F.col("SalesPrice") > 0) & (F.col("SalesQuantity") > 0), F.col("SalesPrice"))
+    per_price = lines.groupBy("Brand", F.col("SalesDate").alias("day"), shelf.alias("price")).agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.sum(F.col("SalesQuantity").cast("bigint")).alias("units"),
+        micros_sum(F.col("SalesDollars") - F.col("ExciseTax")).alias("revenue"),
+    )
+    most = F.max(F.when(F.col("price").isNotNull(), F.struct("lines", "price")))["price"]
+    daily = per_price.groupBy("Brand", "day").agg(
+        most.alias("price"), F.sum("units").alias("units"), F.sum("revenue").alias("revenue")
+    )
+    by_day = Window.partitionBy("Brand").orderBy("day")
+    old = F.last("price", ignorenulls=True).over(by_day.rowsBetween(Window.unboundedPreceding, -1))
+    days = daily.withColumn("old_price", old)
+    changed = F.coalesce(F.col("price") != F.col("old_price"), F.lit(False))
+    days = days.withColumns({"changed": changed, "span": F.count_if(changed).over(by_day)})
+    months = days.groupBy("Brand", "span", F.year("day").alias("year"), F.month("day").cast("tinyint").alias("month")).agg(
+        F.coalesce(F.sum("units"), F.lit(0)).alias("units"),
+        F.coalesce(F.sum("revenue").cast("double") / MICROS, F.lit(0.0)).alias("revenue"),
+    )
+    after = months.withColumn("before", F.lit(False))
+    before = months.withColumns({"before": F.lit(True), "span": F.col("span") + 1})
+
+    # Each side has one row for a span and month; units may be negative, so the other side must not hide them.
+    sides = after.union(before).groupBy("Brand", "span", "year", "month").agg(
+        *(
+            F.coalesce(F.max(F.when(F.col("before") == is_before, F.col(name))), F.lit(0)).alias(f"{name}_{side}")
+            for side, is_before in (("before", True), ("after", False))
+            for name in ("units", "revenue")
+        )
+    )
+    changes = days.where("changed").select("Brand", "span", F.col("day").alias("change_date"), "old_price", F.col("price").alias("new_price"))
+    return changes.join(sides, ["Brand", "span"]).select(
+        "Brand", "change_date", "year", "month", "old_price", "new_price",
+        "units_before", "revenue_before", "units_after", "revenue_after",
+    )
+
+
 def _lower_median(hist: DataFrame, key: str, value: str, count: str) -> DataFrame:
     """Lower median per key from a (key, value, count) histogram.
 

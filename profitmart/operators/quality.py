@@ -17,6 +17,7 @@ from profitmart.functions.dates import Calendar
 from profitmart.functions.money import money_sum, sql_money_sum
 from profitmart.functions.text import sql_trim, trim_ws
 from profitmart.operators.star import CALENDAR_END_SQL, CALENDAR_START_SQL, STAR_WITH_SQL, Star, is_active
+from profitmart.session import shared_dir
 from profitmart.sources.schemas import SALES_COLUMNS
 from profitmart.sources.tables import SourceTables
 
@@ -32,12 +33,14 @@ def audit_orphans(star: Star) -> DataFrame:
     """Fact rows per foreign key whose key is NULL or absent from its dimension.
 
     The fact is read once: a grouping-sets aggregate counts rows per value of
-    each key, and only those per-key counts meet the (small) dimensions.
+    each key, and its checkpointed result meets the dimensions key by key.
     """
+    shared_dir(star.spark)  # names the folder for checkpoints
     keys = [fk for fk, _, _ in FOREIGN_KEYS]
     counts = (
         star.fact_sales.groupingSets([[k] for k in keys], *keys)
         .agg(F.count(F.lit(1)).alias("rows"), F.grouping_id().alias("_gid"))
+        .checkpoint()
     )
     parts = []
     for i, (fk, dim_name, key) in enumerate(FOREIGN_KEYS):
@@ -123,25 +126,8 @@ def vendor_name_variants(sources: SourceTables) -> DataFrame:
 
 
 def duplicate_sale_lines(sales: DataFrame) -> DataFrame:
-    """Groups of sale lines equal in all 15 columns (NULL equals NULL), with copies.
-
-    The first pass shuffles only a 64-bit hash of each line and a count;
-    only lines whose hash occurs twice or more are then grouped on their
-    full values, which also keeps apart any distinct lines that share a hash.
-    """
-    line_hash = F.xxhash64(*[F.col(c) for c in SALES_COLUMNS])
-    repeated = (
-        sales.groupBy(line_hash.alias("_h"))
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .where(F.col("_n") >= 2)
-        .select("_h")
-    )
-    candidates = sales.withColumn("_h", line_hash).join(repeated, "_h", "left_semi")
-    return (
-        candidates.groupBy(*SALES_COLUMNS)
-        .agg(F.count(F.lit(1)).alias("copies"))
-        .where(F.col("copies") >= 2)
-    )
+    """Groups of sale lines equal in all 15 columns (NULL equals NULL), with copies."""
+    return sales.groupBy(*SALES_COLUMNS).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") >= 2)
 
 
 def out_of_calendar_sales(sales: DataFrame, calendar: Calendar) -> DataFrame:

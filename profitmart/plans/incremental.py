@@ -1,29 +1,26 @@
 """Incremental fact refresh: merge arrival batches instead of rebuilding.
 
-Batch k holds the sale and purchase lines with ``ArrivedAt`` in
-``[cut[k-1], cut[k])`` (the first batch has no lower bound). For each batch:
-
-1. its flagged sale lines and its per-item purchase sums (exact, in
-   millionths) are written under ``lines/batch=k`` and ``purchase_sums/batch=k``;
-2. the affected items are those with new sale lines or new purchases: their
-   cost is recomputed from the sums of all batches so far (sums of exact
-   integers, so the result equals a one-shot computation) and all their fact
-   rows are rebuilt from the stored lines; this also covers an item that
-   starts selling under a second product, whose earlier lines then double
-   as they do in a full build;
-3. the fact and the cost table are written as new versions (the published
-   version being read is never overwritten), and only then is the batch
-   recorded in the progress log with its cut-off.
-
-A restart reads the progress log and resumes at the first unrecorded batch;
-an interrupted batch is simply redone, because its inputs are fixed by its
-cut-offs and every output of an unrecorded batch is written afresh.
+A batch holds the sale and purchase lines that arrived since the last recorded
+cut-off and before its own. Everything is stored by item bucket, a hash of the
+item, so a batch reads and rewrites only the buckets of the items it touches:
+
+1. its flagged sale lines and its purchase sums per item (exact, in whole
+   millionths) are stored under the batch's number;
+2. the buckets with new lines or purchases get their costs and fact rows
+   rebuilt from the stored lines and sums of all batches, so an item that
+   starts selling under a second product, or whose average cost moves, comes
+   out as in a full build;
+3. these buckets are written as the batch's version, and only then is the
+   batch recorded, with its cut-off and buckets.
+
+The fact is the latest recorded version of every bucket. After a stop, the next
+run redoes the unrecorded batch: its outputs are written afresh, and versions
+that are being read are never overwritten.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,13 +28,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from profitmart.functions.dates import Calendar
-from profitmart.functions.money import MICROS, to_micros
+from profitmart.functions.money import micros_sum
 from profitmart.functions.text import trim_ws
 from profitmart.operators import costing
 from profitmart.operators.star import fact_sales
 from profitmart.session import path_exists
 from profitmart.sources.tables import SourceTables
 
+PROGRESS_DDL = "batch int, cut_micros bigint, buckets array<int>"
+
 
 def _micros(ts: dt.datetime) -> int:
     if ts.tzinfo is None:
@@ -47,150 +46,121 @@ def _micros(ts: dt.datetime) -> int:
 
 @dataclass
 class Progress:
+    """A recorded batch: the lines before ``cut_micros`` are in, and ``buckets`` were rewritten."""
+
     batch: int
     cut_micros: int
-    fact_path: str
-    cost_path: str
+    buckets: list[int]
 
 
 class IncrementalFact:
-    """Keeps a published fact current batch by batch under ``root``."""
+    """Keeps a published fact current batch by batch under ``root``.
 
-    def __init__(self, spark: SparkSession, sources: SourceTables, root: str, calendar: Calendar | None = None):
+    ``buckets`` is fixed when the first batch is stored; choose it so that one
+    bucket's lines make a few files.
+    """
+
+    def __init__(
+        self, spark: SparkSession, sources: SourceTables, root: str, calendar: Calendar | None = None, buckets: int = 16
+    ):
         self.spark = spark
         self.sources = sources
         self.root = root.rstrip("/")
         self.calendar = calendar or Calendar()
+        self.buckets = buckets
+
+    def _bucket(self, item: str) -> F.Column:
+        return F.pmod(F.xxhash64(item), F.lit(self.buckets)).cast("int")
 
-    # -- progress log ---------------------------------------------------------
     def committed(self) -> list[Progress]:
+        """The recorded batches in order. A folder left by a stopped first write counts as none."""
         path = f"{self.root}/progress"
         if not path_exists(self.spark, path):
             return []
-        rows = self.spark.read.parquet(path).collect()
-        out = [Progress(r.batch, r.cut_micros, r.fact_path, r.cost_path) for r in rows]
-        return sorted(out, key=lambda p: p.batch)
-
-    def _commit(self, p: Progress) -> None:
-        record = self.spark.createDataFrame(
-            [(p.batch, p.cut_micros, p.fact_path, p.cost_path)],
-            "batch int, cut_micros bigint, fact_path string, cost_path string",
-        )
-        record.coalesce(1).write.mode("overwrite").parquet(f"{self.root}/progress/batch_no={p.batch}")
-
-    # -- one batch --------------------------------------------------------------
-    def _window(self, lo: int | None, hi: int):
-        arrived = F.unix_micros(F.col("ArrivedAt"))
-        cond = arrived < F.lit(hi)
-        if lo is not None:
-            cond = cond & (arrived >= F.lit(lo))
-        return cond
-
-    def _apply(self, k: int, lo: int | None, hi: int, previous: Progress | None) -> Progress:
-        spark, root, src = self.spark, self.root, self.sources
-        window = self._window(lo, hi)
-        batch_lines = costing.flag_sales(src.store_sales.where(window))
-        batch_lines.write.mode("overwrite").parquet(f"{root}/lines/batch={k}")
-        batch_sums = (
-            src.purchase_lines.where(window & (F.col("Quantity") > 0))
+        rows = self.spark.read.schema(PROGRESS_DDL).option("recursiveFileLookup", True).parquet(path).collect()
+        return sorted((Progress(*row) for row in rows), key=lambda p: p.batch)
+
+    def _commit(self, done: Progress) -> None:
+        record = self.spark.createDataFrame([(done.batch, done.cut_micros, done.buckets)], PROGRESS_DDL)
+        record.coalesce(1).write.mode("overwrite").parquet(f"{self.root}/progress/record={done.batch}")
+
+    def _store(self, frame: DataFrame, name: str, batch: int) -> DataFrame:
+        """Store a batch's rows by bucket and return those of all batches so far, with ``batch`` and ``bucket``."""
+        bucketed = frame.withColumn("bucket", self._bucket("InventoryId"))
+        bucketed.write.mode("overwrite").partitionBy("bucket").parquet(f"{self.root}/{name}/batch={batch}")
+        # Read with the written schema: a batch without arrivals leaves an empty folder.
+        keys = [StructField("batch", IntegerType()), StructField("bucket", IntegerType())]
+        stored = self.spark.read.schema(StructType([*frame.schema.fields, *keys])).parquet(f"{self.root}/{name}")
+        return stored.where(F.col("batch") <= batch)
+
+    def _apply(self, batch: int, since: int | None, cut: int) -> None:
+        arrived = F.unix_micros("ArrivedAt")
+        new = arrived < cut if since is None else (arrived >= since) & (arrived < cut)
+        lines = self._store(costing.flag_sales(self.sources.store_sales.where(new)), "lines", batch)
+        bought = (
+            self.sources.purchase_lines.where(new & (F.col("Quantity") > 0))
             .groupBy(trim_ws("InventoryId").alias("InventoryId"))
-            .agg(
-                F.sum(to_micros(F.col("PurchasePrice") * F.col("Quantity"))).alias("spend_micros"),
-                F.sum(F.col("Quantity").cast("bigint")).alias("units"),
-            )
-        )
-        batch_sums.write.mode("overwrite").parquet(f"{root}/purchase_sums/batch={k}")
-
-        # Read with the written schemas: a batch without arrivals leaves an empty folder.
-        def stored(name: str, schema, only_this_batch: bool) -> DataFrame:
-            if only_this_batch:
-                return spark.read.schema(schema).parquet(f"{root}/{name}/batch={k}")
-            with_batch = StructType([*schema.fields, StructField("batch", IntegerType())])
-            return spark.read.schema(with_batch).parquet(f"{root}/{name}").where(F.col("batch") <= k).drop("batch")
-
-        lines = stored("lines", batch_lines.schema, False)
-        new_lines = stored("lines", batch_lines.schema, True)
-        sums = stored("purchase_sums", batch_sums.schema, False)
-        new_sums = stored("purchase_sums", batch_sums.schema, True)
-
-        affected = (
-            new_lines.select("InventoryId").unionByName(new_sums.select("InventoryId"))
-            .where(F.col("InventoryId").isNotNull())
-            .distinct()
-        )
-        purch_cost = sums.groupBy("InventoryId").agg(
-            (F.coalesce(F.sum("spend_micros").cast("double") / MICROS, F.lit(0.0)) / F.sum("units")).alias("cost_purch")
-        )
-        pairs = lines.select("InventoryId", "Brand").distinct().join(affected, "InventoryId", "left_semi")
-        cost = (
-            pairs.join(purch_cost, "InventoryId", "left")
-            .join(costing.catalog_cost(src.price_catalog), "Brand", "left")
-            .select(
-                "InventoryId",
-                "Brand",
-                F.coalesce("cost_purch", "cost_catalog").alias("cost_unit"),
-                F.when(F.col("cost_purch").isNotNull(), F.lit(costing.COST_PURCHASES))
-                .when(F.col("cost_catalog").isNotNull(), F.lit(costing.COST_CATALOG))
-                .otherwise(F.lit(costing.COST_MISSING))
-                .alias("cost_source"),
-            )
+            .agg(micros_sum(F.col("PurchasePrice") * F.col("Quantity")).alias("spent"), F.sum("Quantity").alias("units"))
         )
-        rebuilt = fact_sales(
-            costing.enrich_sales(lines.join(affected, "InventoryId", "left_semi"), cost), self.calendar
+        sums = self._store(bought, "purchase_sums", batch)
+        touched = lines.select("batch", "bucket").union(sums.select("batch", "bucket")).where(F.col("batch") == batch)
+        buckets = sorted(row["bucket"] for row in touched.select("bucket").distinct().collect())
+
+        own = F.col("bucket").isin(buckets)
+        lines, sums = lines.where(own).drop("batch", "bucket"), sums.where(own)
+        average = sums.groupBy("InventoryId").agg(
+            costing.purchase_cost(F.sum("spent"), F.sum("units")).alias("purchase_cost")
         )
-        unkeyed = fact_sales(
-            costing.enrich_sales(new_lines.where(F.col("InventoryId").isNull()), cost), self.calendar
-        )
-        tag = f"v{k}-{uuid.uuid4().hex[:12]}"
-        fact_path, cost_path = f"{root}/fact/{tag}", f"{root}/cost/{tag}"
-        fact = rebuilt.unionByName(unkeyed)
-        cost_table = cost
-        if previous is not None:
-            touched = affected.select(F.col("InventoryId").alias("inventory_fk"))
-            kept = spark.read.parquet(previous.fact_path).join(touched, "inventory_fk", "left_anti")
-            fact = kept.unionByName(fact)
-            old_cost = spark.read.parquet(previous.cost_path).join(affected, "InventoryId", "left_anti")
-            cost_table = old_cost.unionByName(cost)
-        fact.write.parquet(fact_path)
-        cost_table.write.parquet(cost_path)
-        done = Progress(k, hi, fact_path, cost_path)
-        self._commit(done)
-        return done
-
-    def run(self, cuts: list[dt.datetime]) -> Progress:
-        """Apply every batch not yet recorded; returns the last recorded state."""
-        if not cuts:
-            raise ValueError("at least one cut-off is needed")
-        micros = [_micros(c) for c in cuts]
+        items = lines.select("InventoryId", "Brand").distinct()
+        cost = costing.with_unit_cost(items, average, costing.catalog_cost(self.sources.price_catalog))
+        fact = fact_sales(costing.enrich_sales(lines, cost), self.calendar)
+        for name, table, item in (("fact", fact, "inventory_fk"), ("cost", cost, "InventoryId")):
+            bucketed = table.withColumn("bucket", self._bucket(item))
+            bucketed.write.mode("overwrite").partitionBy("bucket").parquet(f"{self.root}/{name}/version={batch}")
+        self._commit(Progress(batch, cut, buckets))
+
+    def run(self, cuts: list[dt.datetime] | None = None) -> None:
+        """Apply the batches up to each cut-off that lies after the last recorded one.
+
+        Without cut-offs, one batch takes everything that has arrived since.
+        """
+        done = self.committed()
+        since = done[-1].cut_micros if done else None
+        if cuts is None:
+            latest = [
+                frame.agg(F.max(F.unix_micros("ArrivedAt"))).first()[0]
+                for frame in (self.sources.store_sales, self.sources.purchase_lines)
+            ]
+            micros = [max((x for x in latest if x is not None), default=0) + 1]
+        else:
+            micros = [_micros(cut) for cut in cuts]
         if any(b <= a for a, b in zip(micros, micros[1:])):
             raise ValueError("cut-offs must increase")
-        done = self.committed()
-        for p in done:
-            if p.batch > len(micros) or micros[p.batch - 1] != p.cut_micros:
-                raise ValueError(f"recorded batch {p.batch} does not match the requested cut-offs")
-        previous = done[-1] if done else None
-        for k in range(len(done) + 1, len(micros) + 1):
-            lo = micros[k - 2] if k >= 2 else None
-            previous = self._apply(k, lo, micros[k - 1], previous)
-        return previous
+        batch = len(done)
+        for cut in micros:
+            if since is None or cut > since:
+                batch += 1
+                self._apply(batch, since, cut)
+                since = cut
+
+    def _current(self, name: str) -> DataFrame:
+        latest = {bucket: p.batch for p in self.committed() for bucket in p.buckets}
+        if not latest:
+            raise FileNotFoundError(f"no batch with lines has been applied under {self.root}")
+        current = F.lit(False)
+        for version in set(latest.values()):
+            own = [bucket for bucket, batch in latest.items() if batch == version]
+            current = current | ((F.col("version") == version) & F.col("bucket").isin(own))
+        return self.spark.read.parquet(f"{self.root}/{name}").where(current).drop("version", "bucket")
 
     def fact(self) -> DataFrame:
-        done = self.committed()
-        if not done:
-            raise FileNotFoundError(f"no batch has been applied under {self.root}")
-        return self.spark.read.parquet(done[-1].fact_path)
+        """The fact after the last recorded batch."""
+        return self._current("fact")
 
     def cost_table(self) -> DataFrame:
-        done = self.committed()
-        if not done:
-            raise FileNotFoundError(f"no batch has been applied under {self.root}")
-        return self.spark.read.parquet(done[-1].cost_path)
-
-
-DEFAULT_CUTS = [
-    dt.datetime(2016, 4, 1, tzinfo=dt.timezone.utc),
-    dt.datetime(2016, 7, 1, tzinfo=dt.timezone.utc),
-    dt.datetime(2016, 10, 1, tzinfo=dt.timezone.utc),
-    dt.datetime(2017, 1, 1, tzinfo=dt.timezone.utc),
-    dt.datetime(2100, 1, 1, tzinfo=dt.timezone.utc),
-]
+        """Unit costs after the last recorded batch."""
+        return self._current("cost")
+
+
+#: Quarterly cut-offs of the default calendar.
+QUARTERS = [dt.datetime(2016, month, 1, tzinfo=dt.timezone.utc) for month in (4, 7, 10)]

@@ -1,151 +1,77 @@
 """Bronze loading from raw CSV drops: one typed Parquet table per source.
 
-Each run replaces the source's bronze table, its quarantine (the lines of
-rejected files, with the reason) and its file report. Rerunning after a stop
-at any point writes the same tables, because every output is a pure function
-of the drops and is written in overwrite mode.
+Every line is parsed and checked once. The headers, one row per file, are
+written first, so their size is known when the lines are joined to them and no
+file's lines have to meet in one task. The checked lines are written next; the
+report, the quarantine (the lines of rejected files, with the reason) and the
+typed tables all read them.
+
+Each run replaces all its outputs. Rerunning after a stop at any point writes
+the same tables, because every output is a pure function of the drops.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from profitmart.sources import csv_drops
+from profitmart.sources.csv_files import read_csv_drops
 from profitmart.sources.schemas import SOURCE_COLUMNS
 
 SOURCES = tuple(SOURCE_COLUMNS)
 
 
 @dataclass
-class IngestResult:
-    source: str
-    rows: DataFrame
+class Loaded:
+    """Results of a load, read back from its folder: ``rows`` by source, the file ``report`` and checked ``lines``."""
+
     report: DataFrame
-    rows_path: str
-    report_path: str
-    quarantine_path: str
-    row_count: int | None = None
-
-
-def ingest_source(spark: SparkSession, drops: DataFrame, source: str, out_root: str) -> IngestResult:
-    """Validate one source's files, write accepted rows, quarantine the rest."""
-    if source not in SOURCE_COLUMNS:
-        raise ValueError(f"unknown source {source!r}")
-    mine = drops.where(F.col("source") == F.lit(source))
-    report = csv_drops.file_report(mine)
-    accepted = report.where(F.col("accepted")).select("file_name")
-    rejected = report.where(~F.col("accepted")).select("file_name", "reason")
-    rows = csv_drops.typed_rows(
-        csv_drops.checked_lines(mine).join(accepted, "file_name", "left_semi"), source
-    )
-    rows_path = f"{out_root}/bronze/{source}"
-    report_path = f"{out_root}/reports/{source}"
-    quarantine_path = f"{out_root}/quarantine/{source}"
-    rows.write.mode("overwrite").parquet(rows_path)
-    report.write.mode("overwrite").parquet(report_path)
-    mine.join(rejected, "file_name", "inner").write.mode("overwrite").parquet(quarantine_path)
-    return IngestResult(
-        source,
-        spark.read.parquet(rows_path),
-        spark.read.parquet(report_path),
-        rows_path,
-        report_path,
-        quarantine_path,
-    )
-
-
-def ingest_all(spark: SparkSession, drops: DataFrame, out_root: str) -> dict[str, IngestResult]:
-    """Load all six sources in one run.
-
-    Every file is validated once: the shared report (and the quarantine of
-    rejected files' lines) is written first, then each source's typed rows
-    are taken from the lines of its accepted files.
-    """
-    report_path = f"{out_root}/reports/all"
-    quarantine_path = f"{out_root}/quarantine/all"
-    csv_drops.file_report(drops).write.mode("overwrite").parquet(report_path)
-    report = spark.read.parquet(report_path)
-    accepted = report.where(F.col("accepted")).select("file_name")
-    rejected = report.where(~F.col("accepted")).select("file_name", "reason")
-    drops.join(rejected, "file_name", "inner").write.mode("overwrite").parquet(quarantine_path)
-    results = {}
-    for source in SOURCES:
-        mine = drops.where(F.col("source") == F.lit(source)).join(accepted, "file_name", "left_semi")
-        rows = csv_drops.typed_rows(csv_drops.checked_lines(mine), source)
-        rows_path = f"{out_root}/bronze/{source}"
-        written = Observation(f"rows_{source}")
-        rows.observe(written, F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(rows_path)
-        results[source] = IngestResult(
-            source,
-            spark.read.parquet(rows_path),
-            report.where(F.col("source") == F.lit(source)),
-            rows_path,
-            report_path,
-            quarantine_path,
-            int(written.get["n"]),
-        )
-    return results
-
-
-def ingest_counts(spark: SparkSession, results: dict[str, IngestResult]) -> DataFrame:
-    """Files, accepted files and typed rows per source; six rows always."""
-    if all(r.row_count is not None and r.report_path == results[SOURCES[0]].report_path for r in results.values()):
-        report = spark.read.parquet(results[SOURCES[0]].report_path)
-        per_source = {
-            r["source"]: (r["files"], r["accepted_files"])
-            for r in report.groupBy("source")
-            .agg(
-                F.count(F.lit(1)).alias("files"),
-                F.sum(F.when(F.col("accepted"), 1).otherwise(0)).alias("accepted_files"),
-            )
-            .collect()
-        }
-        rows = [
-            (s, *(int(v or 0) for v in per_source.get(s, (0, 0))), int(results[s].row_count)) for s in SOURCES
-        ]
-        return spark.createDataFrame(rows, "source string, files bigint, accepted_files bigint, row_count bigint")
-    parts = []
-    for source in SOURCES:
-        res = results[source]
-        files = res.report.select(
-            F.lit(1).alias("f"), F.when(F.col("accepted"), 1).otherwise(0).alias("a"), F.lit(0).alias("r")
+    lines: DataFrame
+    rows: dict[str, DataFrame] = field(default_factory=dict)
+
+    def counts(self) -> DataFrame:
+        """Files, accepted files and typed rows of each loaded source, also of those without files."""
+        names = self.report.sparkSession.createDataFrame([(source,) for source in self.rows], "source string")
+        per_source = self.report.groupBy("source").agg(
+            F.count(F.lit(1)).alias("files"),
+            F.count_if("accepted").alias("accepted_files"),
+            F.sum(F.when(F.col("accepted"), F.col("data_lines"))).alias("row_count"),
         )
-        rows = res.rows.select(F.lit(0).alias("f"), F.lit(0).alias("a"), F.lit(1).alias("r"))
-        zero = F.lit(0).cast("bigint")
-        parts.append(
-            files.unionByName(rows).agg(
-                F.lit(source).alias("source"),
-                F.coalesce(F.sum("f").cast("bigint"), zero).alias("files"),
-                F.coalesce(F.sum("a").cast("bigint"), zero).alias("accepted_files"),
-                F.coalesce(F.sum("r").cast("bigint"), zero).alias("row_count"),
-            )
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def separate_drops(spark: SparkSession, drops: DataFrame, out_root: str) -> DataFrame:
-    """Validate every file; write the report, the raw lines of accepted files and,
-    apart from them, the lines of rejected files with the reason. Returns the
-    report read back."""
-    report = csv_drops.file_report(drops)
-    report_path = f"{out_root}/report"
-    report.write.mode("overwrite").parquet(report_path)
-    written = spark.read.parquet(report_path)
-    verdict = written.select("file_name", "accepted", "reason")
-    lines = drops.join(verdict, "file_name", "inner")
-    lines.where(F.col("accepted")).drop("accepted", "reason").write.mode("overwrite").parquet(f"{out_root}/accepted")
-    lines.where(~F.col("accepted")).drop("accepted").write.mode("overwrite").parquet(f"{out_root}/quarantine")
-    return written
-
-
-def ingest_folder(spark: SparkSession, folder: str, out_root: str) -> dict[str, IngestResult]:
-    """Load raw export files laid out as ``<folder>/<source>/<file>.csv``."""
-    from profitmart.sources.csv_files import read_csv_drops
+        return names.join(per_source, "source", "left").na.fill(0)
+
+
+def _written(frame: DataFrame, path: str) -> DataFrame:
+    frame.write.mode("overwrite").parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
-    return ingest_all(spark, read_csv_drops(spark, folder), out_root)
+
+def validate(spark: SparkSession, drops: DataFrame, out_root: str) -> Loaded:
+    """Check every line, report on every file, and put the lines of rejected files apart."""
+    headers = _written(csv_drops.headers(drops), f"{out_root}/headers")
+    lines = _written(csv_drops.checked_lines(drops, headers), f"{out_root}/checked")
+    report = _written(csv_drops.file_report(lines, headers), f"{out_root}/report")
+    rejected = report.where(~F.col("accepted")).select("file_name", "reason")
+    quarantine = lines.select("file_name", "line_no", "source", "line").join(rejected, "file_name")
+    quarantine.write.mode("overwrite").parquet(f"{out_root}/quarantine")
+    return Loaded(report, lines)
+
+
+def ingest(spark: SparkSession, drops: DataFrame, out_root: str, sources: tuple[str, ...] = SOURCES) -> Loaded:
+    """Validate the files of the given sources and write the typed rows of accepted files, one table per source."""
+    unknown = set(sources) - set(SOURCES)
+    if unknown:
+        raise ValueError(f"unknown sources {sorted(unknown)}")
+    loaded = validate(spark, drops.where(F.col("source").isin(list(sources))), out_root)
+    accepted = loaded.report.where(F.col("accepted")).select("file_name")
+    for source in sources:
+        own = loaded.lines.where(F.col("source") == source).join(accepted, "file_name", "left_semi")
+        loaded.rows[source] = _written(csv_drops.typed_rows(own, source), f"{out_root}/bronze/{source}")
+    return loaded
+
+
+def ingest_folder(spark: SparkSession, folder: str, out_root: str) -> Loaded:
+    """Load raw export files laid out as ``<folder>/<source>/<file>.csv``."""
+    return ingest(spark, read_csv_drops(spark, folder), out_root)

@@ -49,9 +49,14 @@ class PublishedStar:
 
     spark: SparkSession
     root: str
-    calendar: Calendar = Calendar()
+    calendar: Calendar | None = None
     _frames: dict[str, DataFrame] = field(default_factory=dict, repr=False, compare=False)
 
+    def __post_init__(self) -> None:
+        """Without a calendar given, take the one that was published."""
+        if self.calendar is None:
+            self.calendar = Calendar(*self.dim_date.agg(F.min("date"), F.max("date")).first())
+
     def table(self, name: str) -> DataFrame:
         """The published table, read once per object (its files are listed once)."""
         if name not in STAR_TABLES:

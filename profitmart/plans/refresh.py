@@ -20,8 +20,9 @@ from profitmart.functions.dates import Calendar
 from profitmart.functions.text import trim_ws
 from profitmart.operators import costing
 from profitmart.operators.star import Star, fact_sales
+from profitmart.plans.ingest import ingest
 from profitmart.plans.publish import STAR_TABLES, PublishedStar
-from profitmart.session import spread
+from profitmart.sources.schemas import SOURCE_TABLE
 from profitmart.sources.tables import SourceTables
 
 log = logging.getLogger(__name__)
@@ -77,12 +78,23 @@ def full_refresh(
     bronze_paths = {}
     for bronze_name, source_name in BRONZE_TABLES.items():
         path = f"{root}/bronze/{bronze_name}"
-        counts[bronze_name] = _write_counted(spread(bronze_copy(sources.table(source_name)), spark), path, bronze_name)
+        counts[bronze_name] = _write_counted(bronze_copy(sources.table(source_name)), path, bronze_name)
         bronze_paths[source_name] = path
     bronze = SourceTables(
         spark, "", {name: spark.read.parquet(path) for name, path in bronze_paths.items()}
     )
+    published, star_counts, by_source = build_star(bronze, root, calendar)
+    counts |= star_counts
+    rows = [(name, int(seen.get["rows"])) for name, seen in counts.items()]
+    table = spark.createDataFrame(rows, "table_name string, row_count bigint")
+    return RefreshResult(root, published, table, by_source)
 
+
+def build_star(
+    bronze: SourceTables, root: str, calendar: Calendar
+) -> tuple[PublishedStar, dict[str, Observation], dict[str, int]]:
+    """Write the silver sales table and the five star tables; also gives row counts and items per cost source."""
+    counts: dict[str, Observation] = {}
     star = Star(bronze, calendar)
     by_source_seen = Observation("cost_sources")
     per_source = [
@@ -92,7 +104,7 @@ def full_refresh(
     cost = star.cost_basis.observe(by_source_seen, *per_source)
     silver_path = f"{root}/silver/silver_sales"
     counts["silver_sales"] = _write_counted(costing.enrich_sales(star.flagged, cost), silver_path, "silver_sales")
-    silver = spark.read.parquet(silver_path)
+    silver = bronze.spark.read.parquet(silver_path)
 
     by_source = {k: int(v or 0) for k, v in by_source_seen.get.items() if v}
     for source, items in sorted(by_source.items()):
@@ -103,11 +115,22 @@ def full_refresh(
     star_root = f"{root}/star"
     for name in STAR_TABLES:
         counts[name] = _write_counted(tables[name], f"{star_root}/{name}", name)
-    published = PublishedStar(spark, star_root, calendar)
+    return PublishedStar(bronze.spark, star_root, calendar), counts, by_source
 
-    rows = [(name, int(seen.get["rows"])) for name, seen in counts.items()]
-    table = spark.createDataFrame(rows, "table_name string, row_count bigint")
-    return RefreshResult(root, published, table, by_source)
+
+def csv_to_star(spark: SparkSession, drops: DataFrame, root: str, calendar: Calendar | None = None) -> PublishedStar:
+    """Load raw CSV lines and publish the star built from them.
+
+    Under ``root`` it writes the six typed tables, the report and quarantine of
+    rejected files, the silver table and the star, each replacing earlier
+    contents. Loaded lines have no arrival time.
+    """
+    root = root.rstrip("/")
+    loaded = ingest(spark, drops, root)
+    frames = {SOURCE_TABLE[source]: rows.drop("file_name", "line_no") for source, rows in loaded.rows.items()}
+    for name in ("store_sales", "purchase_lines"):
+        frames[name] = frames[name].withColumn("ArrivedAt", F.lit(None).cast("timestamp"))
+    return build_star(SourceTables(spark, "", frames), root, calendar or Calendar())[0]
 
 
 __all__ = ["BRONZE_TABLES", "RefreshResult", "STAR_TABLES", "bronze_copy", "full_refresh"]

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+import hashlib
+
+from pyspark.sql import SparkSession
 
 # Settings that suit every job here: adaptive execution re-plans joins and
 # shuffle sizes at run time and splits skewed join partitions; UTC keeps date
@@ -40,14 +41,15 @@ def build_session(
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for job outputs and checkpoints.
 
-    It is the folder the cluster names in ``spark.checkpoint.dir``; when that
-    is unset (a local session), the SQL warehouse folder is used instead.
+    It is the folder the cluster names in ``spark.checkpoint.dir``. When that is
+    unset, a local session uses the SQL warehouse folder; on a cluster that may
+    be a different disk on each machine, so the job stops with an error.
     """
     sc = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
-    if configured:
-        base = configured
-    else:
+    base = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if not base:
+        if not sc.master.startswith("local[") and sc.master != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
         base = spark.conf.get("spark.sql.warehouse.dir")
     base = base.rstrip("/")
     if sc.getCheckpointDir() is None:
@@ -63,28 +65,12 @@ def job_dir(spark: SparkSession, *parts: str) -> str:
 def output_root(spark: SparkSession, source_dir: str) -> str:
     """Folder for the tables a job builds from ``source_dir``.
 
-    One folder per input folder, under :func:`job_dir`, so runs over
-    different inputs never overwrite each other.
-    """
-    safe = "".join(ch if ch.isalnum() else "_" for ch in source_dir.strip("/")) or "root"
-    return job_dir(spark, "out", safe)
-
-
-def spread(frame: DataFrame, spark: SparkSession) -> DataFrame:
-    """Round-robin a frame over the cluster when its input arrives in fewer
-    splits than the cluster has cores (a few large files or row groups).
-
-    Inputs that already have enough splits pass through untouched, so at
-    scale this costs nothing; for a coarse input it costs one shuffle and
-    makes every later stage, and the files written from it, parallel.
+    One folder per input folder, under :func:`job_dir`: a readable name and a
+    hash of the full path, so runs over different inputs never meet.
     """
-    cores = spark.sparkContext.defaultParallelism
-    if frame.rdd.getNumPartitions() < cores:
-        # Hashing the row's position spreads rows evenly (copies of one row and
-        # hot keys included) and, unlike round-robin, needs no sort to stay
-        # deterministic when a task is retried: positions come from the scan.
-        return frame.repartition(cores, F.monotonically_increasing_id())
-    return frame
+    source_dir = source_dir.rstrip("/")
+    name = "".join(ch if ch.isalnum() else "_" for ch in source_dir.rsplit("/", 1)[-1])
+    return job_dir(spark, "out", f"{name}-{hashlib.sha256(source_dir.encode()).hexdigest()[:16]}")
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

@@ -27,8 +27,9 @@ from profitmart.functions.text import NULL_TOKENS, trim_ws
 from profitmart.sources.schemas import SOURCE_COLUMNS
 
 # One field after a comma: either a quoted field or anything up to the next comma.
-FIELD_PATTERN = r',("(?:[^"]|"")*"|[^,]*)'
-QUOTED_PATTERN = r'^"(?:[^"]|"")*"$'
+# The quoted form never backtracks, so its length is no matter, and it must reach to the next comma.
+FIELD_PATTERN = r',("(?:[^"]++|"")*+"(?=,|$)|[^,]*)'
+QUOTED_PATTERN = r'^"(?:[^"]++|"")*+"$'
 
 INTEGER_RANGES = {"tinyint", "int", "bigint"}
 DECIMAL_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
@@ -91,16 +92,17 @@ def file_columns(source: str) -> list[tuple[str, str]]:
     return list(SOURCE_COLUMNS[source])
 
 
-def checked_lines(drops: DataFrame) -> DataFrame:
+def checked_lines(drops: DataFrame, headers: DataFrame) -> DataFrame:
     """Every data line with its header, fields and verdict.
 
-    Columns: file_name, source, line_no, header, fields (unquoted, untrimmed),
-    ragged, bad_column, bad_raw, bad (true when ragged or a value fails).
+    ``headers`` has one row per file. Columns: file_name, source, line_no, line,
+    header, fields (unquoted, untrimmed), ragged, bad_column, bad_raw, bad (true
+    when ragged or a value fails).
     """
     data = drops.where(F.col("line_no") >= 2).select(
-        "file_name", "source", "line_no", F.transform(split_fields(F.col("line")), unquote).alias("fields")
+        "file_name", "source", "line_no", "line", F.transform(split_fields(F.col("line")), unquote).alias("fields")
     )
-    lines = data.join(headers(drops).select("file_name", "header"), "file_name", "left")
+    lines = data.join(headers.select("file_name", "header"), "file_name", "left")
     types = _declared_types(F.col("source"))
     positions = F.sequence(F.lit(1), F.greatest(F.size("header"), F.lit(1)))
     checks = F.transform(
@@ -124,6 +126,7 @@ def checked_lines(drops: DataFrame) -> DataFrame:
         "file_name",
         "source",
         "line_no",
+        "line",
         "header",
         "fields",
         ragged.alias("ragged"),
@@ -133,28 +136,27 @@ def checked_lines(drops: DataFrame) -> DataFrame:
     )
 
 
-def file_report(drops: DataFrame) -> DataFrame:
+def file_report(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """One row per file: data and bad line counts, missing and extra header
-    columns, whether it is accepted, and the reason when it is not."""
-    per_file = drops.groupBy("file_name").agg(
-        F.first("source", ignorenulls=True).alias("source"),
-        F.sum(F.when(F.col("line_no") >= 2, 1).otherwise(0)).cast("bigint").alias("data_lines"),
-    )
-    bad = (
-        checked_lines(drops)
-        .groupBy("file_name")
-        .agg(F.sum(F.when(F.col("bad"), 1).otherwise(0)).cast("bigint").alias("bad_lines"))
+    columns, whether it is accepted, and the reason when it is not.
+
+    Takes the checked lines and the headers; a file may have only one of them.
+    """
+    per_file = lines.groupBy("file_name").agg(
+        F.first("source", ignorenulls=True).alias("_source"),
+        F.count(F.lit(1)).alias("data_lines"),
+        F.count_if("bad").alias("bad_lines"),
     )
-    hdr = headers(drops).select("file_name", "header")
     declared = _declared_names(F.col("source"))
     header = F.coalesce(F.col("header"), F.array().cast("array<string>"))
     missing = F.size(F.array_except(declared, header))
     extra = F.size(F.filter(header, lambda h: ~F.array_contains(declared, h)))
-    report = per_file.join(bad, "file_name", "left").join(hdr, "file_name", "left").select(
+    both = per_file.join(headers, "file_name", "full").withColumn("source", F.coalesce("source", "_source"))
+    report = both.select(
         "file_name",
         "source",
-        "data_lines",
-        F.coalesce("bad_lines", F.lit(0).cast("bigint")).alias("bad_lines"),
+        F.coalesce("data_lines", F.lit(0)).alias("data_lines"),
+        F.coalesce("bad_lines", F.lit(0)).alias("bad_lines"),
         missing.cast("int").alias("missing_columns"),
         extra.cast("int").alias("extra_columns"),
     )
@@ -173,9 +175,9 @@ def _declared_names(source: Column) -> Column:
     return result
 
 
-def bad_lines(drops: DataFrame) -> DataFrame:
-    """Each bad data line with the reason and the first offending column."""
-    lines = checked_lines(drops).where(F.col("bad"))
+def bad_lines(checked: DataFrame) -> DataFrame:
+    """Each bad one of the checked lines with the reason and the first offending column."""
+    lines = checked.where(F.col("bad"))
     reason = F.when(F.col("ragged"), F.lit("field_count")).otherwise(F.lit("bad_value"))
     return lines.select(
         "file_name",

@@ -122,5 +122,9 @@ TABLE_DDL = {
     "opening_stock": _table_ddl("beg_inv"),
     "closing_stock": _table_ddl("end_inv"),
     "vendor_invoices": _table_ddl("invoices"),
+    "order_lines": (
+        "OrderLineId bigint, PONumber bigint, PODate date, VendorNumber int, InventoryId string, Store int, "
+        "Brand int, OrderedQuantity int"
+    ),
     "csv_drops": "file_name string, line_no int, source string, line string",
 }

@@ -8,8 +8,6 @@ between; the checkpoint guarantees no line is lost or applied twice.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,11 +30,8 @@ def _append_and_read(spark: SparkSession, stream: DataFrame, out: str) -> DataFr
 
 def _upsert_and_read(spark: SparkSession, stream: DataFrame, out: str, keys: list[str]) -> DataFrame:
     """Run an updating stream and read the current row of every key."""
-    ss.upsert_changes(stream, out, f"{out}/checkpoint")
-    values = [c for c in stream.columns if c not in keys]
-    if not path_exists(spark, f"{out}/changes"):
-        return spark.createDataFrame([], stream.schema)
-    return ss.current_rows(spark, out, keys, values)
+    ss.upsert_changes(stream, out, f"{out}/checkpoint", keys)
+    return ss.current_rows(spark, out, keys, stream.schema)
 
 
 def run_sales_to_bronze(spark: SparkSession, sales_path: str, out: str, max_files: int | None = None) -> DataFrame:
@@ -44,7 +39,12 @@ def run_sales_to_bronze(spark: SparkSession, sales_path: str, out: str, max_file
 
 
 def run_distinct_sale_lines(spark: SparkSession, sales_path: str, out: str, max_files: int | None = None) -> DataFrame:
-    return _append_and_read(spark, ss.distinct_sale_lines(_stream(spark, sales_path, max_files)), out)
+    """One copy of each group of identical lines, in whatever order the files arrive."""
+    stream = _stream(spark, sales_path, max_files)
+    ss.append_new_lines(stream, out, f"{out}/checkpoint")
+    if not path_exists(spark, f"{out}/table"):
+        return spark.createDataFrame([], stream.schema)
+    return ss.stored_lines(spark, f"{out}/table", stream.schema).select(*stream.columns)
 
 
 def run_flag_alerts(spark: SparkSession, sales_path: str, out: str, max_files: int | None = None) -> DataFrame:
@@ -65,38 +65,7 @@ def run_purchase_cost_updates(
 def run_daily_store_revenue(
     spark: SparkSession, sales_path: str, out: str, max_files: int | None = None
 ) -> DataFrame:
-    """Closed days as the stream emitted them, plus the days still open at the end.
-
-    Late lines are appended apart to ``<out>/late``. Days whose closing time
-    the arrival watermark has not passed yet are still open; for a bounded
-    run they are totalled from the arrived lines of those days alone.
-    """
-    stream = _stream(spark, sales_path, max_files)
-    query = ss.append_to_table(ss.daily_store_revenue(stream), f"{out}/closed", f"{out}/checkpoint_closed")
-    late = stream.where(F.col("SalesDate").isNotNull() & ss.is_late()).select(
-        "Store", "SalesDate", "SalesQuantity", "ArrivedAt"
-    )
-    ss.append_to_table(late, f"{out}/late", f"{out}/checkpoint_late")
-    closed = spark.read.schema(ss.DAILY_OUTPUT).parquet(f"{out}/closed")
-    arrived = spark.read.schema(TABLE_DDL["store_sales"]).parquet(sales_path)
-    watermark = _final_watermark(query)
-    if watermark is not None:
-        # Days that closed before the watermark (less the disorder allowance)
-        # were emitted by the stream; only later sale days can still be open,
-        # so only their lines are read (the predicate reaches the scan).
-        first_open = watermark.date() - dt.timedelta(days=ss.LATE_AFTER_DAYS + 1)
-        arrived = arrived.where(F.col("SalesDate") >= F.lit(first_open))
-    open_days = ss.daily_store_revenue_batch(arrived).join(
-        closed.select("Store", "SalesDate"), ["Store", "SalesDate"], "left_anti"
-    )
-    return closed.unionByName(open_days)
-
-
-def _final_watermark(query) -> dt.datetime | None:
-    """The event-time watermark the query ended with (None before any data)."""
-    progress = query.lastProgress if query is not None else None
-    mark = ((progress or {}).get("eventTime") or {}).get("watermark")
-    if not mark:
-        return None
-    value = dt.datetime.fromisoformat(mark.replace("Z", "+00:00"))
-    return None if value.year < 1971 else value
+    """Every store and day with a line in time. ``sales_stream.closed_days`` tells which are final."""
+    days = ss.daily_store_revenue(_stream(spark, sales_path, max_files))
+    current = _upsert_and_read(spark, days, out, ["Store", "SalesDate"])
+    return current.where(F.col("lines") > 0).select("Store", "SalesDate", "lines", "units", "revenue_net")

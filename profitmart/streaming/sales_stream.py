@@ -6,36 +6,36 @@ restarts where it left off and neither loses nor repeats a line:
 
 * stateless jobs (bronze load, alerts) append to a Parquet file sink, whose
   commit log makes the output exactly-once;
-* keyed running totals (late-line counts, purchase costs) run in update mode
-  and write each micro-batch's changed keys to ``changes/batch_id=N`` from
-  ``foreachBatch``; rewriting a batch's folder on retry keeps it idempotent,
-  and the current table is the latest change per key;
-* de-duplication keeps one copy per exact line, with a watermark on
-  ``ArrivedAt`` bounding the state;
-* the daily store revenue is a custom event-time operator
-  (``applyInPandasWithState``): it sums each (store, sale day) as lines
-  arrive and emits the day once the arrival watermark passes the day's
-  closing time (sale day + 8 days), then forgets it.
+* keyed running totals (late-line counts, purchase costs, daily revenue) run in
+  update mode and write each micro-batch's changed keys to
+  ``changes/batch_id=N``; rewriting a batch's folder on retry keeps it
+  idempotent. Now and then the changes are merged into a table version, so
+  the current table is that version and the few changes after it;
+* de-duplication compares each micro-batch with the stored lines that arrived
+  on the same dates, as copies carry the same arrival time.
+
+No job has a watermark: files may come in any order, and every line counts.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 import os
-from collections.abc import Iterator
+from functools import reduce
+from operator import and_
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import DateType, LongType, StructField, StructType
 
-from profitmart.functions.dates import MICROS_PER_DAY, day_start_micros, utc_date
-from profitmart.functions.money import MICROS, sql_money_sum, to_micros
+from profitmart.functions.dates import day_start_micros, utc_date
+from profitmart.functions.money import MICROS, micros_sum, sql_money_sum
 from profitmart.functions.text import sql_trim, trim_ws
 from profitmart.operators import costing
 from profitmart.operators.costing import FLAGGED_SALES_CTE_SQL
-from profitmart.sources.schemas import SALES_COLUMNS
+from profitmart.session import path_exists
 
+#: Micro-batches after which changes are merged into a new table version.
+MERGE_EVERY = 20
 LATE_AFTER_DAYS = 8
 
 
@@ -68,11 +68,14 @@ def append_to_table(stream: DataFrame, out_path: str, checkpoint: str, available
     return writer.start()
 
 
-def upsert_changes(stream: DataFrame, out_path: str, checkpoint: str, available_now: bool = True):
-    """Write each micro-batch's changed keys (update mode) to ``changes/batch_id=N``."""
+def upsert_changes(stream: DataFrame, out_path: str, checkpoint: str, keys: list[str], available_now: bool = True):
+    """Write each micro-batch's changed keys (update mode), and merge them into the table at intervals."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{out_path}/changes/batch_id={batch_id}")
+        if batch_id % MERGE_EVERY == MERGE_EVERY - 1:
+            merged = current_rows(batch.sparkSession, out_path, keys, batch.schema)
+            merged.write.mode("overwrite").parquet(f"{out_path}/table/upto={batch_id}")
 
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write_batch)
     if available_now:
@@ -82,11 +85,48 @@ def upsert_changes(stream: DataFrame, out_path: str, checkpoint: str, available_
     return writer.start()
 
 
-def current_rows(spark: SparkSession, out_path: str, keys: list[str], values: list[str]) -> DataFrame:
-    """The latest change of every key: the table that the change log describes."""
-    changes = spark.read.parquet(f"{out_path}/changes")
-    latest = changes.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"))
-    return latest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
+def current_rows(spark: SparkSession, out_path: str, keys: list[str], schema) -> DataFrame:
+    """The latest row of every key: the newest table version and the changes after it."""
+    if not path_exists(spark, f"{out_path}/changes"):
+        return spark.createDataFrame([], schema)
+    values = [name for name in schema.names if name not in keys]
+    rows = spark.read.parquet(f"{out_path}/changes")
+    if path_exists(spark, f"{out_path}/table"):
+        versions = spark.read.parquet(f"{out_path}/table")
+        newest = versions.agg(F.max("upto")).first()[0]
+        if newest is not None:
+            version = versions.where(F.col("upto") == newest).withColumnRenamed("upto", "batch_id")
+            rows = rows.where(F.col("batch_id") > newest).unionByName(version)
+    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"))
+    return latest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values]).select(*schema.names)
+
+
+def append_new_lines(stream: DataFrame, out_path: str, checkpoint: str, available_now: bool = True):
+    """Append the lines that equal no stored one, each once, to ``table/batch_id=N/arrival_date=D``."""
+    table = f"{out_path}/table"
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        new = batch.distinct().withColumn("arrival_date", utc_date(F.col("ArrivedAt")))
+        if path_exists(batch.sparkSession, table):
+            dates = [row[0] for row in new.select("arrival_date").distinct().collect()]
+            known = stored_lines(batch.sparkSession, table, batch.schema)
+            known = known.where((F.col("batch_id") < batch_id) & F.col("arrival_date").isin(dates))
+            same = reduce(and_, (new[name].eqNullSafe(known[name]) for name in batch.columns))
+            new = new.join(known, same, "left_anti")
+        new.write.mode("overwrite").partitionBy("arrival_date").parquet(f"{table}/batch_id={batch_id}")
+
+    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write_batch)
+    if available_now:
+        query = writer.trigger(availableNow=True).start()
+        _await(query)
+        return query
+    return writer.start()
+
+
+def stored_lines(spark: SparkSession, table: str, schema) -> DataFrame:
+    """The lines of :func:`append_new_lines` with their ``batch_id`` and ``arrival_date``."""
+    keys = StructType([StructField("batch_id", LongType()), StructField("arrival_date", DateType())])
+    return spark.read.schema(StructType([*schema.fields, *keys.fields])).parquet(table)
 
 
 # --- operators on a stream (also valid on a batch DataFrame) ------------------------
@@ -96,15 +136,6 @@ def bronze_sales(stream: DataFrame) -> DataFrame:
     return costing.trimmed_sales(stream)
 
 
-def distinct_sale_lines(stream: DataFrame, delay: str = "7 days") -> DataFrame:
-    """One copy of each group of identical lines; later copies are dropped.
-
-    Copies carry the same ``ArrivedAt``, so the watermark can forget a line
-    once arrivals have moved ``delay`` past it.
-    """
-    return stream.withWatermark("ArrivedAt", delay).dropDuplicates(SALES_COLUMNS)
-
-
 def flag_alerts(stream: DataFrame) -> DataFrame:
     """An alert per zero-price anomaly or return (anomaly wins)."""
     flagged = costing.flag_sales(stream)
@@ -136,91 +167,40 @@ def purchase_cost_updates(stream: DataFrame) -> DataFrame:
     lines = stream.where(F.col("Quantity") > 0).select(
         trim_ws("InventoryId").alias("InventoryId"),
         F.col("Quantity").cast("bigint").alias("q"),
-        to_micros(F.col("PurchasePrice") * F.col("Quantity")).alias("spend"),
+        (F.col("PurchasePrice") * F.col("Quantity")).alias("spend"),
         "ArrivedAt",
     )
     per = lines.where(F.col("InventoryId").isNotNull()).groupBy("InventoryId").agg(
-        F.sum("q").alias("units"), F.sum("spend").alias("_spend"), F.max("ArrivedAt").alias("last_arrival")
+        F.sum("q").alias("units"), micros_sum("spend").alias("_spend"), F.max("ArrivedAt").alias("last_arrival")
     )
-    cost = F.coalesce(F.col("_spend").cast("double") / MICROS, F.lit(0.0)) / F.col("units")
+    cost = costing.purchase_cost(F.col("_spend"), F.col("units"))
     return per.select("InventoryId", "units", cost.alias("cost_unit"), "last_arrival")
 
 
-# --- daily store revenue: event-time state per (store, sale day) ---------------------
-
-DAILY_OUTPUT = "Store int, SalesDate date, lines bigint, units bigint, revenue_net double"
-DAILY_STATE = "lines long, units long, has_units boolean, rev_micros long, has_rev boolean"
-
-
-def counted_lines(stream: DataFrame) -> DataFrame:
-    """Lines that count toward their (store, sale day): dated, with a store, not late."""
-    ok = F.col("Store").isNotNull() & F.col("SalesDate").isNotNull() & ~is_late()
-    return stream.where(ok).select(
-        "Store",
-        "SalesDate",
-        F.col("SalesQuantity").cast("bigint").alias("q"),
-        to_micros(F.col("SalesDollars") - F.col("ExciseTax")).cast("bigint").alias("rev"),
-        "ArrivedAt",
-    )
-
+def daily_store_revenue(stream: DataFrame) -> DataFrame:
+    """Totals per store and sale day over lines that are not late, the late ones counted apart.
 
-def _day_row(key, values) -> pd.DataFrame:
-    lines, units, has_units, rev, has_rev = values
-    return pd.DataFrame(
-        {
-            "Store": [key[0]],
-            "SalesDate": [key[1]],
-            "lines": [lines],
-            "units": [units if has_units else None],
-            "revenue_net": [rev / MICROS if has_rev else None],
-        }
+    ``last_arrival`` is the latest arrival among all lines of the store and day.
+    """
+    on_time = ~is_late()
+    dated = stream.where(F.col("Store").isNotNull() & F.col("SalesDate").isNotNull())
+    return dated.groupBy("Store", "SalesDate").agg(
+        F.count_if(on_time).alias("lines"),
+        F.sum(F.when(on_time, F.col("SalesQuantity").cast("bigint"))).alias("units"),
+        (micros_sum(F.when(on_time, F.col("SalesDollars") - F.col("ExciseTax"))).cast("double") / MICROS).alias("revenue_net"),
+        F.count_if(~on_time).alias("late_lines"),
+        F.max("ArrivedAt").alias("last_arrival"),
     )
 
 
-def _accumulate_day(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    if state.hasTimedOut:
-        values = state.get
-        state.remove()
-        yield _day_row(key, values)
-        return
-    lines, units, has_units, rev, has_rev = state.get if state.exists else (0, 0, False, 0, False)
-    for pdf in batches:
-        lines += len(pdf)
-        q = pdf["q"].dropna()
-        r = pdf["rev"].dropna()
-        if len(q):
-            units += int(q.astype("int64").sum())
-            has_units = True
-        if len(r):
-            rev += int(r.astype("int64").sum())
-            has_rev = True
-    state.update((lines, units, has_units, rev, has_rev))
-    sale_day = key[1] if isinstance(key[1], dt.date) else pd.Timestamp(key[1]).date()
-    closes_ms = (sale_day.toordinal() - dt.date(1970, 1, 1).toordinal() + LATE_AFTER_DAYS) * (MICROS_PER_DAY // 1000)
-    if closes_ms <= state.getCurrentWatermarkMs():
-        # The arrival watermark is already past this day's close: the day is final now.
-        state.remove()
-        yield _day_row(key, (lines, units, has_units, rev, has_rev))
-        return
-    state.setTimeoutTimestamp(closes_ms)
-
-
-def daily_store_revenue(stream: DataFrame, disorder: str = "1 day") -> DataFrame:
-    """Final (Store, SalesDate) revenue rows, each emitted once its day has closed."""
-    lines = counted_lines(stream).withWatermark("ArrivedAt", disorder)
-    return lines.groupBy("Store", "SalesDate").applyInPandasWithState(
-        _accumulate_day, DAILY_OUTPUT, DAILY_STATE, "append", GroupStateTimeout.EventTimeTimeout
-    )
-
+def closed_days(days: DataFrame) -> DataFrame:
+    """The days that lines arriving from now on are too late for, as the latest arrival of all tells.
 
-def daily_store_revenue_batch(lines: DataFrame) -> DataFrame:
-    """The same totals computed over a bounded set of lines."""
-    counted = counted_lines(lines)
-    return counted.groupBy("Store", "SalesDate").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.sum("q").alias("units"),
-        (F.sum(F.col("rev").cast("decimal(20,0)")).cast("double") / MICROS).alias("revenue_net"),
-    )
+    A file that is delivered out of order can still correct such a day.
+    """
+    latest = days.agg(F.max("last_arrival").alias("_latest"))
+    over = F.unix_micros("_latest") >= day_start_micros(F.col("SalesDate"), LATE_AFTER_DAYS)
+    return days.join(F.broadcast(latest), over).drop("_latest")
 
 
 # --- SQL references (DuckDB) for the final result of each stream --------------------

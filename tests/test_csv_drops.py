@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from csv_reference import reference
 from profitmart import jobs
@@ -63,11 +64,24 @@ def test_tricky_lines(spark):
         ("f1.csv", 3, "invoices", 'None,\t8 ,2016-02-30,5,3,1.5,V,2016-01-01,2.0,2016-01-09,y'),
     ]
     drops = spark.createDataFrame(lines, "file_name string, line_no int, source string, line string")
-    bad = csv_drops.bad_lines(drops).collect()
+    headers = csv_drops.headers(drops)
+    lines = csv_drops.checked_lines(drops, headers)
+    bad = csv_drops.bad_lines(lines).collect()
     assert [(b.line_no, b.reason, b.column, b.raw_value) for b in bad] == [(3, "bad_value", "InvoiceDate", "2016-02-30")]
-    report = csv_drops.file_report(drops).collect()[0]
+    report = csv_drops.file_report(lines, headers).collect()[0]
     assert (report.data_lines, report.bad_lines, report.missing_columns, report.extra_columns, report.accepted) == (2, 1, 0, 1, False)
-    checked = csv_drops.checked_lines(drops).where("line_no = 2")
+    checked = lines.where("line_no = 2")
     row = csv_drops.typed_rows(checked, "invoices").collect()[0]
     assert row.Approval == "None" and row.VendorName == 'ACME, "Best"' and row.Dollars is None
     assert str(row.PayDate) == "2016-01-09" and row.PONumber == 7
+
+
+def test_long_quoted_fields_and_text_after_a_quote(spark):
+    from profitmart.sources.csv_drops import split_fields, unquote
+
+    # made-up lines: a quoted field of 300,000 characters, and text that goes on after the closing quote
+    long = 'x,"" ' * 60_000
+    lines = [(1, f'1,"{long}",2'), (2, '"abc"def,"g",h"i'), (3, '"a,b"",c",')]
+    frame = spark.createDataFrame(lines, "n int, line string").orderBy("n")
+    fields = [row[0] for row in frame.select(F.transform(split_fields(F.col("line")), unquote)).collect()]
+    assert fields == [["1", long.replace('""', '"'), "2"], ['"abc"def', "g", 'h"i'], ['a,b",c', ""]]

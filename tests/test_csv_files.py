@@ -52,9 +52,9 @@ def test_ingest_from_files_matches_ingest_from_table(spark, small_dir):
     folder = tempfile.mkdtemp(prefix="csv-files-")
     _write_files(folder, zip(want.file_name, want.line_no, want.line))
     out_a, out_b = tempfile.mkdtemp(prefix="ingest-a-"), tempfile.mkdtemp(prefix="ingest-b-")
-    from_files = ingest.ingest_all(spark, read_csv_drops(spark, folder), out_a)
-    from_table = ingest.ingest_all(spark, spark.read.parquet(os.path.join(small_dir, "csv_drops.parquet")), out_b)
+    from_files = ingest.ingest(spark, read_csv_drops(spark, folder), out_a)
+    from_table = ingest.ingest(spark, spark.read.parquet(os.path.join(small_dir, "csv_drops.parquet")), out_b)
     for source in ingest.SOURCES:
-        a = sorted(from_files[source].rows.collect(), key=str)
-        b = sorted(from_table[source].rows.collect(), key=str)
+        a = sorted(from_files.rows[source].collect(), key=str)
+        b = sorted(from_table.rows[source].collect(), key=str)
         assert a == b

@@ -12,7 +12,7 @@ from profitmart import jobs
 WRITING = {
     "enrich_sales", "publish_star", "full_refresh", "incremental_fact_refresh", "ingest_all_counts",
     "csv_file_validation", "ingest_sales_csv", "ingest_purchases_csv", "ingest_price_catalog_csv",
-    "ingest_opening_stock_csv", "ingest_closing_stock_csv", "ingest_invoices_csv", "store_assortment_clusters",
+    "csv_to_star", "ranking_report", "audit_orphans", "ingest_opening_stock_csv", "ingest_closing_stock_csv", "ingest_invoices_csv", "store_assortment_clusters",
 }
 # Single-partition steps allowed only over small bounded inputs: top-n rows,
 # the store list, the product catalog, the twelve months of a calendar.

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from oracle import assert_same_rows
 from profitmart.operators.star import FACT_SALES_SQL, Star
@@ -18,23 +20,38 @@ from profitmart.sources.tables import SourceTables
 def test_incremental_with_restart_equals_full_fact(spark, data_root, folder):
     path = f"{data_root}/{folder}"
     root = tempfile.mkdtemp(prefix="incremental-")
-    cuts = incremental.DEFAULT_CUTS
-    incremental.IncrementalFact(spark, SourceTables(spark, path), root).run(cuts[:2])
+    incremental.IncrementalFact(spark, SourceTables(spark, path), root).run(incremental.QUARTERS[:2])
     resumed = incremental.IncrementalFact(spark, SourceTables(spark, path), root)
-    resumed.run(cuts)
-    assert [p.batch for p in resumed.committed()] == [1, 2, 3, 4, 5]
+    resumed.run(incremental.QUARTERS)
+    resumed.run()
+    assert [p.batch for p in resumed.committed()] == [1, 2, 3, 4]
     assert_same_rows(resumed.fact(), FACT_SALES_SQL, path, rel=1e-12)
-    again = incremental.IncrementalFact(spark, SourceTables(spark, path), root)
-    again.run(cuts)  # nothing left to apply
-    assert again.committed()[-1].fact_path == resumed.committed()[-1].fact_path
+    resumed.run()  # nothing left to apply
+    assert len(resumed.committed()) == 4
 
 
-def test_incremental_rejects_other_cuts(spark, small_dir):
+def test_incremental_takes_lines_added_after_a_finished_run(spark, small_dir):
     root = tempfile.mkdtemp(prefix="incremental-")
+    whole = SourceTables(spark, small_dir)
+    early = F.col("ArrivedAt") < F.lit(dt.datetime(2016, 9, 1))
+    part = SourceTables(
+        spark,
+        small_dir,
+        {"store_sales": whole.store_sales.where(early), "purchase_lines": whole.purchase_lines.where(early)},
+    )
+    incremental.IncrementalFact(spark, part, root).run()
+    later = incremental.IncrementalFact(spark, whole, root)
+    later.run()
+    assert_same_rows(later.fact(), FACT_SALES_SQL, small_dir, rel=1e-12)
+
+
+def test_incremental_resumes_after_a_stop_in_the_first_progress_write(spark, small_dir):
+    root = tempfile.mkdtemp(prefix="incremental-")
+    os.makedirs(f"{root}/progress/record=1/_temporary/0")
     job = incremental.IncrementalFact(spark, SourceTables(spark, small_dir), root)
-    job.run(incremental.DEFAULT_CUTS[:1])
-    with pytest.raises(ValueError):
-        job.run([dt.datetime(2016, 5, 1, tzinfo=dt.timezone.utc)])
+    assert job.committed() == []
+    job.run()
+    assert_same_rows(job.fact(), FACT_SALES_SQL, small_dir, rel=1e-12)
 
 
 def test_full_refresh_is_repeatable(spark, small_dir):
@@ -103,3 +120,35 @@ def test_incremental_with_an_empty_batch(spark, small_dir):
     job = incremental.IncrementalFact(spark, SourceTables(spark, small_dir), root)
     job.run(cuts)
     assert_same_rows(job.fact(), FACT_SALES_SQL, small_dir, rel=1e-12)
+
+
+def test_csv_files_become_a_star(spark, data_root):
+    """The published fact equals the one built from the typed rows of accepted files."""
+    from csv_reference import reference
+
+    for folder in ("sf0.001", "odd"):
+        path = f"{data_root}/{folder}"
+        root = tempfile.mkdtemp(prefix="from-csv-")
+        drops = SourceTables(spark, path).csv_drops
+        published = refresh.csv_to_star(spark, drops, root)
+        again = refresh.csv_to_star(spark, drops, root)
+        _, typed, _ = reference(path)
+        assert published.fact_sales.count() == again.fact_sales.count() >= len(typed["sales"]) > 0
+        assert published.dim_product.count() == len({row[2] for row in typed["price_catalog"]})
+
+
+def test_published_star_keeps_its_calendar(spark, small_dir):
+    from profitmart.functions.dates import Calendar
+    from profitmart.plans.publish import PublishedStar
+
+    root = tempfile.mkdtemp(prefix="publish-")
+    calendar = Calendar(dt.date(2016, 3, 1), dt.date(2016, 5, 31))
+    publish_star(Star(SourceTables(spark, small_dir), calendar).tables(), root, spark)
+    assert PublishedStar(spark, root).calendar == calendar
+
+
+def test_inputs_with_similar_paths_get_different_folders(spark):
+    from profitmart.session import output_root
+
+    assert output_root(spark, "/data/sf0.1") != output_root(spark, "/data/sf0_1")
+    assert output_root(spark, "/data/sf0.1/") == output_root(spark, "/data/sf0.1")

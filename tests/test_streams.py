@@ -70,24 +70,37 @@ def test_restart_gives_full_result(spark, small_dir, arrivals, kind, run, sql):
     assert result_again.count() == n
 
 
-def test_daily_revenue_emits_closed_days_once(spark, arrivals):
-    sales, _ = arrivals
-    work = tempfile.mkdtemp(prefix="stream-days-")
+@pytest.mark.parametrize("kind,run,sql", CASES, ids=[c[1].__name__ for c in CASES])
+def test_files_in_reverse_order_give_full_result(spark, small_dir, arrivals, kind, run, sql):
+    files = arrivals[0] if kind == "sales" else arrivals[1]
+    work = tempfile.mkdtemp(prefix="stream-reverse-")
+    inbox, out = os.path.join(work, "inbox"), os.path.join(work, "out")
+    for k, path in enumerate(reversed(files)):
+        _feed([path], 1, inbox)
+        os.utime(os.path.join(inbox, os.path.basename(path)), (1_000_000 + k, 1_000_000 + k))
+        result = run(spark, inbox, out, max_files=1)
+    assert_same_rows(result, sql, small_dir, rel=1e-12)
+
+
+def test_days_close_when_the_latest_arrival_passes_their_limit(spark, arrivals, small_dir):
+    days = ss.daily_store_revenue(spark.read.parquet(os.path.join(small_dir, "store_sales.parquet")))
+    last = days.agg({"last_arrival": "max"}).first()[0]
+    closed = {(r.Store, r.SalesDate) for r in ss.closed_days(days).collect()}
+    due = {(r.Store, r.SalesDate) for r in days.collect() if r.SalesDate + dt.timedelta(days=8) <= last.date()}
+    assert closed == due and closed
+
+
+def test_changes_are_merged_at_intervals(spark, small_dir, arrivals, monkeypatch):
+    monkeypatch.setattr(ss, "MERGE_EVERY", 2)
+    work = tempfile.mkdtemp(prefix="stream-merge-")
     inbox, out = os.path.join(work, "inbox"), os.path.join(work, "out")
-    _feed(sales, len(sales), inbox)
-    runs.run_daily_store_revenue(spark, inbox, out, max_files=1)
-    closed = spark.read.parquet(os.path.join(out, "closed")).toPandas()
-    assert len(closed) > 0
-    assert not closed.duplicated(["Store", "SalesDate"]).any()
-    # every emitted day had closed (sale day + 8 days) before the last arrival
-    last_arrival = spark.read.parquet(inbox).agg({"ArrivedAt": "max"}).collect()[0][0]
-    latest_close = max(closed.SalesDate) + dt.timedelta(days=8)
-    assert latest_close <= last_arrival.date()
-    late = spark.read.parquet(os.path.join(out, "late"))
-    assert set(late.columns) == {"Store", "SalesDate", "SalesQuantity", "ArrivedAt"}
-
-
-@pytest.mark.parametrize("run", [runs.run_flag_alerts, runs.run_late_line_counts, runs.run_daily_store_revenue])
+    _feed(arrivals[1], len(arrivals[1]), inbox)
+    result = runs.run_purchase_cost_updates(spark, inbox, out, max_files=1)
+    assert os.path.exists(os.path.join(out, "table", "upto=1"))
+    assert_same_rows(result, ss.STREAM_PURCHASE_COST_UPDATES_SQL, small_dir, rel=1e-12)
+
+
+@pytest.mark.parametrize("run", [runs.run_flag_alerts, runs.run_distinct_sale_lines, runs.run_daily_store_revenue])
 def test_empty_inbox_gives_empty_tables(spark, run):
     work = tempfile.mkdtemp(prefix="stream-empty-")
     inbox = os.path.join(work, "inbox")
