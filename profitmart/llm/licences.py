@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 #: Words and word pairs that can have a weight.
 FEATURES = 1 << 14
-#: A word that more than this share of ordinary paragraphs holds says nothing about licences.
+#: A word that more than this share of ordinary paragraphs (and more than five) hold says nothing about licences.
 COMMON_SHARE = 0.005
 #: Documents whose paragraphs stand for ordinary text in training.
 BACKGROUND_DOCUMENTS = 300
@@ -187,12 +187,12 @@ def needed_words(vocabulary: list[str], fitted: LogisticRegressionModel) -> list
 def train(spark: SparkSession, documents: DataFrame, text: str = "text") -> LicenceModel:
     """Fit the classifier on four fifths of the labelled paragraphs and set its least probability on the rest."""
     sample = documents.select(text).orderBy(F.xxhash64(text)).limit(BACKGROUND_DOCUMENTS)
-    lines = paragraphs(sample, text).select("line").filter("line != ''").coalesce(1).cache()
-    holding = lines.select(F.explode(F.array_distinct(words_of(F.col("line")))).alias("word")).groupBy("word").count()
-    common = [row["word"] for row in holding.filter(F.col("count") > COMMON_SHARE * lines.count()).collect()]
     matches = F.greatest(*(template_share(F.col("line"), family) for family in TEMPLATES))
-    ordinary = lines.filter(matches < 0.5).select("line", F.lit(0).alias("label"))
-    labelled = spark.createDataFrame(variants(), "line string, label int").union(ordinary)
+    ordinary = paragraphs(sample, text).select("line").filter((F.length("line") > 0) & (matches < 0.5)).coalesce(1).cache()
+    holding = ordinary.select(F.explode(F.array_distinct(words_of(F.col("line")))).alias("word")).groupBy("word").count()
+    least = max(5, COMMON_SHARE * ordinary.count())
+    common = [row["word"] for row in holding.filter(F.col("count") > least).collect()]
+    labelled = spark.createDataFrame(variants(), "line string, label int").union(ordinary.select("line", F.lit(0).alias("label")))
     # A few thousand rows, which one task fits fastest.
     rows = labelled.select("line", "label", terms_of(F.col("line"), common).alias("terms")).coalesce(1).cache()
     counted = CountVectorizer(vocabSize=FEATURES, minDF=5, binary=True, inputCol="terms", outputCol="features").fit(rows)
@@ -204,7 +204,7 @@ def train(spark: SparkSession, documents: DataFrame, text: str = "text") -> Lice
     reached = others.agg(F.percentile_approx(family, 0.999, 10000)).first()[0]
     features.unpersist()
     rows.unpersist()
-    lines.unpersist()
+    ordinary.unpersist()
     needed = needed_words(counted.vocabulary, fitted)
     return LicenceModel(PipelineModel([counted, fitted]), common, max(0.5, reached or 0.0), needed)
 

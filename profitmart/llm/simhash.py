@@ -117,7 +117,7 @@ def links(distinct: DataFrame, bits: int) -> DataFrame:
 def near_duplicates(
     documents: DataFrame, shingle: int = 4, bits: int = 4, id_column: str = "doc_id", text: str = "text"
 ) -> DataFrame:
-    """Id, ``fingerprint`` and ``component_id`` of every document.
+    """Id, ``fingerprint`` and ``component_id`` of every document, and a ``digest`` of its text.
 
     Documents whose fingerprints differ in at most ``bits`` bits are linked,
     and ``component_id`` is the smallest id that links lead to, the own one
@@ -125,10 +125,11 @@ def near_duplicates(
     others. Rows with a null id take part; a component of only such rows has a
     null ``component_id``. Every row is kept, repeated ones too.
     """
-    spark = documents.sparkSession
-    shared_dir(spark)  # names the folder for checkpoints
+    shared_dir(documents.sparkSession)  # names the folder for checkpoints
     own = documents.select(
-        F.col(id_column).alias("id"), fingerprints(F.col(text), shingle).alias("fingerprint")
+        F.col(id_column).alias("id"),
+        F.xxhash64(text).alias("digest"),
+        fingerprints(F.col(text), shingle).alias("fingerprint"),
     ).checkpoint()
     first = own.groupBy("fingerprint").agg(F.min("id").alias("first_id"))
     roots = connected_components(links(first, bits))
@@ -137,7 +138,9 @@ def near_duplicates(
     ).checkpoint()
     smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
     components = rooted.join(smallest, "root").select("fingerprint", "component_id")
-    return own.join(components, "fingerprint").select(F.col("id").alias(id_column), "fingerprint", "component_id")
+    return own.join(components, "fingerprint").select(
+        F.col("id").alias(id_column), "fingerprint", "component_id", "digest"
+    )
 
 
 def keep_one(
@@ -149,5 +152,7 @@ def keep_one(
     their component has no other.
     """
     found = near_duplicates(documents, shingle, bits, id_column, text)
-    others = found.filter(~F.col(id_column).eqNullSafe(F.col("component_id"))).select(F.col(id_column).alias("_id"))
-    return documents.join(others.distinct(), F.col(id_column).eqNullSafe(F.col("_id")), "left_anti")
+    others = found.filter(~F.col(id_column).eqNullSafe(F.col("component_id")))
+    others = others.select(F.col(id_column).alias("_id"), F.col("digest").alias("_digest")).distinct()
+    same = F.col(id_column).eqNullSafe(F.col("_id")) & (F.xxhash64(text) == F.col("_digest"))
+    return documents.join(others, same, "left_anti")
