@@ -50,17 +50,15 @@ def branches(messages: DataFrame, best: int | None = None) -> DataFrame:
     steps, most = [up], up.count()
     while up.filter("up is not null").limit(1).count() and 1 << len(steps) <= 2 * most:
         above = up.select("tree_id", F.col("message_id").alias("up"), F.col("up").alias("next"), F.col("depth").alias("more"), F.col("score").alias("add"))
-        up = (
-            up.join(above, ["tree_id", "up"], "left")
-            .select(
-                "tree_id",
-                "message_id",
-                F.col("next").alias("up"),
-                (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
-                (F.col("score") + F.coalesce("add", F.lit(0.0))).alias("score"),
-            )
-            .checkpoint()
+        # Messages that have reached their root are through; only the others are joined.
+        higher = up.filter("up is not null").join(above, ["tree_id", "up"]).select(
+            "tree_id",
+            "message_id",
+            F.col("next").alias("up"),
+            (F.col("depth") + F.col("more")).alias("depth"),
+            (F.col("score") + F.col("add")).alias("score"),
         )
+        up = up.filter("up is null").union(higher).checkpoint()
         steps.append(up)
     parents = steps[0].filter("up is not null").select("tree_id", F.col("up").alias("message_id"))
     leaves = up.filter("up is null").join(parents, ["tree_id", "message_id"], "left_anti")
