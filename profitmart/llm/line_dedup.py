@@ -157,7 +157,9 @@ def drop_common_lines(
     again = seen_again(texts.select("text"), size)
     found = suspects(texts, size, again).checkpoint()
     place = F.struct("id", "digest", F.element_at("lines", 1).alias("line"))
-    common = found.groupBy("key").agg(F.count("*").alias("held"), F.min(place).alias("first")).filter(F.col("held") >= min_documents)
+    held = found.groupBy("key").agg(F.count("*").alias("held"), F.min(place).alias("first"))
+    # Joined as a table of its own, so that Spark can split the rows of a line that very many documents hold.
+    common = held.filter(F.col("held") >= min_documents).checkpoint()
     dropped = F.col("lines")
     if keep_first:
         is_first = F.col("id").eqNullSafe(F.col("first.id")) & (F.col("digest") == F.col("first.digest"))
