@@ -55,3 +55,22 @@ def test_scoped_scan_pushes_filters(spark, small_dir):
     assert "GreaterThanOrEqual(SalesDate,2016-03-01)" in sales_scan[0]
     assert "LessThanOrEqual(SalesDate,2016-03-31)" in sales_scan[0]
     assert "In(Store, [1,2])" in sales_scan[0]
+
+
+@pytest.mark.parametrize("name", ["audit_orphans", "ranking_report"])
+def test_reports_over_one_pass_do_not_scan_the_lines_again(spark, small_dir, name):
+    """With broadcasts off, as at scale: what is read after the one aggregate is its checkpoint and the dimensions."""
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(getattr(jobs, name)(spark, small_dir))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "SalesQuantity" not in plan and "ExistingRDD" in plan
+
+
+def test_no_plan_over_sale_lines_sorts_to_aggregate_vendors(spark, small_dir):
+    plan = _plan(jobs.dim_vendor(spark, small_dir))
+    lines = plan.splitlines()
+    lowest = max(i for i, line in enumerate(lines) if "Aggregate" in line)
+    assert "HashAggregate" in lines[lowest]
