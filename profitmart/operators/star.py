@@ -73,11 +73,13 @@ def dim_product(price_catalog: DataFrame) -> DataFrame:
 def dim_vendor(sales: DataFrame) -> DataFrame:
     """Vendors that appear on sale lines; the smallest trimmed name wins.
 
-    The lines are first reduced to the few spellings of each vendor, by hash;
-    the minimum of a text needs a sort, which then covers only those.
+    The lines are first reduced to the few spellings of each vendor, by hash. A
+    plain minimum of texts would sort all lines instead: Spark drops a distinct
+    step below it, which it keeps below a list.
     """
     spellings = sales.where(F.col("VendorNo").isNotNull()).select("VendorNo", "VendorName").distinct()
-    return spellings.groupBy(F.col("VendorNo").alias("vendor_no")).agg(F.min(trim_ws("VendorName")).alias("vendor_name"))
+    names = F.collect_list(trim_ws("VendorName"))
+    return spellings.groupBy(F.col("VendorNo").alias("vendor_no")).agg(F.array_min(names).alias("vendor_name"))
 
 
 def dim_store(opening_stock: DataFrame, closing_stock: DataFrame) -> DataFrame:
