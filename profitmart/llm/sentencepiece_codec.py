@@ -9,16 +9,18 @@ token of the prefix before it when just these two are merged. Reading the
 table backwards from the end gives the ids.
 
 No vocabulary piece continues across the start of a word (a space after a
-character that is none), so a text's words are encoded one by one and each
-worker remembers the words it has seen.
+character that is none), nor from a letter to most signs, so words and the signs
+behind them are encoded one by one, and each worker remembers those it has seen.
 """
 
 from __future__ import annotations
 
 import math
 import re
+import string
 import struct
 from array import array
+from collections.abc import Iterable
 from functools import lru_cache
 from itertools import pairwise
 
@@ -33,6 +35,13 @@ WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 REMEMBERED = 600_000
 
 
+def cut_pattern(pieces: Iterable[str]) -> re.Pattern:
+    """Finds the places in a word where a letter meets a sign that no piece has after a letter."""
+    after = {b for piece in pieces for a, b in pairwise(piece) if a.isalpha()}
+    signs = "".join(map(re.escape, sorted({"\n", *string.punctuation} - after)))
+    return re.compile(rf"[^\W\d_](?=[{signs}])" if signs else r"(?!)")
+
+
 class Codec(dict):
     """Maps each word to its ids, packed as little-endian unsigned 32-bit integers.
 
@@ -47,12 +56,13 @@ class Codec(dict):
         sp = SentencePieceProcessor(model_proto=model)
         pieces = [sp.id_to_piece(i) for i in range(sp.vocab_size())]
         special = [sp.is_control(i) or sp.is_unknown(i) or sp.is_byte(i) for i in range(len(pieces))]
-        if any(SPACE in p.lstrip(SPACE) for p, s in zip(pieces, special) if not s) or sp.encode("   a") == sp.encode(" a"):
+        if any(SPACE in p.lstrip(SPACE) for p, s in zip(pieces, special) if not s) or sp.encode("   a") == sp.encode(" a"):
             raise ValueError("the model's pieces reach across words or its normalization changes texts")
         self.pieces = pieces
         self.begin, self.end = (struct.pack("<I", i) for i in (sp.bos_id(), sp.eos_id()))
         self.score = {p: sp.get_score(i) for i, (p, s) in enumerate(zip(pieces, special)) if not s}
         self.ids = {p: i for i, p in enumerate(pieces) if p in self.score}
+        self.cut = cut_pattern(self.ids)
         self.byte_ids = {int(p[3:5], 16): i for i, p in enumerate(pieces) if sp.is_byte(i)}
         # Only pieces that BPE itself arrives at can end a prefix.
         self.tokens = ahocorasick.Automaton()
@@ -88,6 +98,9 @@ class Codec(dict):
             self.pairs = 0
             for _, _, apart, _ in self.tokens.values():
                 apart.clear()
+        if cuts := [m.end() for m in self.cut.finditer(word)]:
+            packed = self[word] = b"".join([self[word[a:b]] for a, b in pairwise([0, *cuts, len(word)])])
+            return packed
         last: list = [None, *word]  # last[i]: last token of the first i characters; at first, its last character
         ids: list = [None] * len(last)
         for stop, (size, token, apart, packed) in self.tokens.iter(word):
@@ -168,8 +181,18 @@ def tokenize(documents: DataFrame, model: bytes, text: str = "text") -> DataFram
     Every row is kept, repeated ones too; columns of the same names are
     replaced. An empty table gives an empty table.
     """
-    ids = documents.withColumn("token_ids", encoded(F.col(text), model))
-    return ids.withColumns({
-        "n_tokens": (F.octet_length("token_ids") / 4).cast("long"),
-        "decoded_text": decoded(F.col("token_ids"), model),
-    })
+
+    @F.arrow_udf("token_ids binary, decoded_text string")
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        own = codec(model)
+        ids = [own.encode(x.as_py() or "") for x in texts]
+        decoded = pa.array(map(own.decode, ids), pa.string())
+        return pa.StructArray.from_arrays([pa.array(ids, pa.binary()), decoded], ["token_ids", "decoded_text"])
+
+    # One function for both: Spark would encode once more as the first step of decoding.
+    both = documents.withColumn("_codec", there_and_back(F.col(text)))
+    return both.withColumns({
+        "token_ids": F.col("_codec.token_ids"),
+        "n_tokens": (F.octet_length("_codec.token_ids") / 4).cast("long"),
+        "decoded_text": F.col("_codec.decoded_text"),
+    }).drop("_codec")
