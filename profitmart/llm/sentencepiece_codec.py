@@ -37,9 +37,12 @@ REMEMBERED = 600_000
 
 def cut_pattern(pieces: Iterable[str]) -> re.Pattern:
     """Finds the places in a word where a letter meets a sign that no piece has after a letter."""
+    pieces = list(pieces)
     after = {b for piece in pieces for a, b in pairwise(piece) if a.isalpha()}
     signs = "".join(map(re.escape, sorted({"\n", *string.punctuation} - after)))
-    return re.compile(rf"[^\W\d_](?=[{signs}])" if signs else r"(?!)")
+    # Word characters that are no letters, such as ², may stand before a sign in a piece.
+    numerals = "".join(sorted({a for piece in pieces for a in piece if a.isalnum() and not a.isalpha()}))
+    return re.compile(rf"[^\W\d_{numerals}](?=[{signs}])" if signs else r"(?!)")
 
 
 class Codec(dict):

@@ -30,6 +30,7 @@ def test_codec_equals_the_library():
     alphabets = [" a", "  ab\n", "the quick", "aeéß 1", "abcdefghijklmnopqrstuvwxyz ", "🙂中文 字 \t\x00▁", "   ", "<s></s>"]
     texts = ["", " ", "<s>", "a" * 5000, " " * 300]
     texts += ["".join(draw.choices(draw.choice(alphabets), k=draw.randrange(60))) for _ in range(3000)]
+    texts += ["5 km².", *(library.id_to_piece(i).replace("▁", " ") for i in range(library.vocab_size()))]
     for text in texts:
         ids = own.encode(text)
         want = library.encode(text, add_bos=True, add_eos=True)
