@@ -36,10 +36,12 @@ def branches(messages: DataFrame, best: int | None = None) -> DataFrame:
     ``score``. Paths are ranked by their mean score, then by leaf; null scores
     count as 0, and ``best`` keeps that many per tree. A message whose parent
     is null or missing starts a tree of its own; messages that answer each
-    other in a circle have no leaf and are left out.
+    other in a circle have no leaf and are left out. A null ``tree_id`` is an
+    id like others.
     """
     shared_dir(messages.sparkSession)  # names the folder for checkpoints
-    nodes = messages.select("tree_id", "message_id", "parent_id", F.coalesce("score", F.lit(0.0)).alias("score"))
+    # Null equals null inside a struct, so joins keep the messages without a tree id.
+    nodes = messages.select(F.struct("tree_id").alias("tree_id"), "message_id", "parent_id", F.coalesce("score", F.lit(0.0)).alias("score"))
     known = nodes.select("tree_id", F.col("message_id").alias("parent_id"), F.lit(True).alias("known"))
     up = (
         nodes.join(known, ["tree_id", "parent_id"], "left")
@@ -75,7 +77,7 @@ def branches(messages: DataFrame, best: int | None = None) -> DataFrame:
         )
         # Both sides read the paths so far; the checkpoint keeps the plan from doubling.
         paths = paths.union(higher).checkpoint()
-    return paths
+    return paths.withColumn("tree_id", F.col("tree_id.tree_id"))
 
 
 def format_conversations(messages: DataFrame, best: int | None = None, trained_role: str = "assistant") -> DataFrame:
@@ -91,19 +93,20 @@ def format_conversations(messages: DataFrame, best: int | None = None, trained_r
     head = F.concat(F.lit(ROLE_START), role, F.lit(ROLE_END))
     trained = F.col("role") == trained_role
     turns = messages.select(
-        "tree_id",
+        F.struct("tree_id").alias("tree_id"),
         "message_id",
         F.concat(head, text, F.lit(TURN_END)).alias("turn"),
         F.struct(F.length(head).alias("skip"), F.when(trained, F.length(text)).otherwise(0).alias("take")).alias("mask"),
     )
     grouped = (
         branches(messages, best)
+        .withColumn("tree_id", F.struct("tree_id"))
         .join(turns, ["tree_id", "message_id"])
         .groupBy("tree_id", "leaf_id", "branch")
         .agg(F.array_sort(F.collect_list(F.struct("depth", "turn", "mask"))).alias("turns"))
     )
     return grouped.select(
-        "tree_id", "leaf_id", "branch", F.array_join("turns.turn", "").alias("formatted"), F.col("turns.mask").alias("loss_mask")
+        "tree_id.tree_id", "leaf_id", "branch", F.array_join("turns.turn", "").alias("formatted"), F.col("turns.mask").alias("loss_mask")
     )
 
 
@@ -122,7 +125,8 @@ def role_and_text(turn: Column) -> tuple[Column, Column]:
 def chains(conversations: DataFrame) -> DataFrame:
     """Conversations without branches (``conv_id``, ``turn``, ``role``, ``text``) as reply trees: each turn answers the one before.
 
-    Rows of equal or null turn are all kept; role and text order them.
+    Rows of equal or null turn are all kept; role and text order them. Rows
+    without a ``conv_id`` are one conversation, whose id is null.
     """
     order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
     number = F.row_number().over(order)

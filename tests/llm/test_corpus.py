@@ -176,3 +176,11 @@ def test_long_and_odd_conversations_read_back(spark):
     assert got[1].n_turns == 300 and got[1].turns_sha256 == hashlib.sha256(turns.encode()).hexdigest()
     assert (got[1].loss_chars, got[1].loss_sha256) == (len(trained), hashlib.sha256(trained.encode()).hexdigest())
     assert (got[2].n_turns, got[2].loss_chars) == (3, 2)
+
+
+def test_turns_without_a_conversation_id_are_one_conversation(spark):
+    # Made-up turns.
+    rows = [(None, 0, "user", "q"), (None, 1, "assistant", "abc"), (None, 2, "user", "r"), (0, 0, "assistant", "a")]
+    frame = spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")
+    got = {r.conv_id: (r.n_turns, r.loss_chars) for r in chat_format.conversation_digests(frame).collect()}
+    assert got == {None: (3, 3), 0: (1, 1)}
