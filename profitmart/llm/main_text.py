@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import random
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -58,6 +59,9 @@ class Block:
 def leaf_blocks(html: str) -> Iterator[Block]:
     """The blocks of a page that have text, in page order. Unclosed and stray tags are put up with."""
     open_: list[tuple[str, frozenset[str]]] = [("", frozenset())]
+    # Where the open elements of each name stand in that list, and where those that are not inline do.
+    places: defaultdict[str, list[int]] = defaultdict(list)
+    outer = [0]
     parts: list[str] = []
     link_chars = links = at = 0
 
@@ -65,11 +69,18 @@ def leaf_blocks(html: str) -> Iterator[Block]:
         nonlocal link_chars
         text = " ".join("".join(parts).split())
         if text:
-            tag = next((tag for tag, _ in reversed(open_) if tag not in INLINE), "")
-            yield Block(text, link_chars, open_[-1][1], tag)
+            yield Block(text, link_chars, open_[-1][1], open_[outer[-1]][0])
         parts.clear()
         link_chars = 0
 
+    def end(k: int) -> None:
+        """Close the open element at a place and all inside it."""
+        for name, _ in open_[k:]:
+            places[name].pop()
+        del open_[k:]
+        while outer[-1] >= k:
+            outer.pop()
+
     for m in MARKUP.finditer(html):
         if m.start() > at:
             text = unescape(html[at : m.start()])
@@ -84,20 +95,17 @@ def leaf_blocks(html: str) -> Iterator[Block]:
         if tag not in INLINE:
             yield from block()
         if m["close"]:
-            k = next((k for k in range(len(open_) - 1, max(0, len(open_) - 200), -1) if open_[k][0] == tag), 0)
-            if k:
-                del open_[k:]
+            if places[tag]:
+                end(places[tag][-1])
         elif tag not in VOID:
-            if tag in ENDS_OPEN:
-                for k in range(len(open_) - 1, max(0, len(open_) - 20), -1):
-                    if open_[k][0] in ENDS_OPEN[tag]:
-                        del open_[k:]
-                        break
-                    if open_[k][0] not in INLINE:
-                        break
+            if open_[outer[-1]][0] in ENDS_OPEN.get(tag, ()):
+                end(outer[-1])
             names = {f"<{tag}>"}
             for found in NAMES.finditer(m["more"]):
                 names.update(part.lower() for part in NAME_PART.findall("".join(filter(None, found.groups()))))
+            places[tag].append(len(open_))
+            if tag not in INLINE:
+                outer.append(len(open_))
             above = open_[-1][1]
             open_.append((tag, above if names <= above else above | names))
         if tag == "a":

@@ -159,6 +159,13 @@ def test_main_text_of_odd_pages(spark):
     assert texts[2] == texts[3] == texts[4] == texts[5] == ""
 
 
+def test_tags_close_their_elements_at_any_depth():
+    menu = '<nav class="menu">Menu' + "<font>" * 300 + "<div>" * 300 + "</nav><article>Text"
+    assert [(b.text, b.tag, b.above) for b in main_text.leaf_blocks(menu)][1:] == [("Text", "article", {"<article>"})]
+    lines = '<p class="ad">One' + "<b>" * 30 + "<p>Two"
+    assert [b.above for b in main_text.leaf_blocks(lines)][1:] == [{"<p>"}]
+
+
 def test_licences_of_odd_rows(spark):
     ordinary = ["The town lies on a river and has a market.", "All who came had a good time in the public garden."]
     stated = {
