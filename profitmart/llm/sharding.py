@@ -44,7 +44,7 @@ def fill(cells: dict[int, tuple[int, int]], places: list[tuple[int, int]], shard
     parts = []
     for cell, (size, largest) in cells.items():
         step = int(max(room[0] / 64, largest)) + 1
-        parts.extend((min(step, size - start), cell, start) for start in range(0, size, step))
+        parts.extend((min(step, size - start), cell, start) for start in range(0, max(size, 1), step))
     placed = []
     for size, cell, start in sorted(parts, key=lambda part: (-part[0], part)):
         at = bisect_left(places, (cell, 0))
@@ -64,14 +64,14 @@ def assign_shards(
 
     A shard takes ``load`` times the mean size, and more only where no shard has
     room for a row. ``key`` should tell rows apart, as rows of equal key lie in one
-    cell; null is a key value like others, and an empty table gives an empty
-    table. Columns of the added names are replaced.
+    cell; null is a key value like others, a null size counts as 0, and an empty
+    table gives an empty table. Columns of the added names are replaced.
     """
     spark = rows.sparkSession
     shared_dir(spark)  # names the folder for checkpoints
     cells = 1 << CELL_BITS
     place = F.xxhash64(*key)
-    placed = rows.withColumn("size", size.cast("long")).withColumns(
+    placed = rows.withColumn("size", F.coalesce(size.cast("long"), F.lit(0))).withColumns(
         {"_place": place, "_cell": F.shiftrightunsigned(place, 64 - CELL_BITS).cast("int")}
     ).checkpoint()
     totals = placed.groupBy("_cell").agg(F.sum("size"), F.max("size"))  # one row for each cell at most

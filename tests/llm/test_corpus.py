@@ -149,6 +149,14 @@ def test_one_hot_key_is_spread_over_shards(spark):
     assert len(counts) == 4 and max(r["count"] for r in counts) <= 240
 
 
+@pytest.mark.parametrize("largest", [0, 5])
+def test_rows_of_size_zero_and_null_get_shards(spark, largest):
+    size = F.when(F.col("id") % 3 == 0, 0).when(F.col("id") % 3 == 1, largest)
+    out = sharding.assign_shards(spark.range(300), ["id"], size, shards=4).toPandas()
+    assert sorted(out.id) == list(range(300)) and out["size"].sum() == 100 * largest
+    assert all(sorted(slots) == list(range(len(slots))) for _, slots in out.groupby("shard").slot)
+
+
 def test_reply_trees_are_ranked_and_formatted(spark):
     # Invented chat turns; one holds the template's own marks, another a mark that is escaped already.
     rows = [
