@@ -1,10 +1,13 @@
 """Licence statements in documents.
 
 Each paragraph (line) is classified by sparse logistic regression over its
-words and word pairs: one class for every licence family, and one for text that
-is no licence. A family counts only above a probability that ordinary held-out
-paragraphs do not reach, and only if the paragraph then shares at least half of
-its word pairs with one of the family's templates, or the template with it.
+words and word pairs: one class for every licence family, one for all other
+licences, and one for text that is no licence. A paragraph counts only if it is
+a licence with a probability that ordinary held-out paragraphs do not reach. It
+belongs to the likeliest family if it has words that only this family's licences
+have, and shares at least half of its word pairs with one of the family's
+templates, or the template with it. What has the form of a licence statement
+but belongs to no family is reported as unknown.
 
 The model is fitted on variants of the templates and on a bounded sample of
 the documents' own paragraphs. Most texts are never classified: the weights
@@ -13,6 +16,7 @@ tell without which words no family can win, and texts without them are passed.
 
 from __future__ import annotations
 
+import math
 import random
 import re
 from dataclasses import dataclass
@@ -86,8 +90,39 @@ TEMPLATES = {
         "No part of this publication may be reproduced or transmitted in any form without the prior written permission of the publisher.",
         "Unauthorized copying of this file, via any medium, is strictly prohibited. Proprietary and confidential.",
     ),
+    # Licences of no family above.
+    "unknown": (
+        "Licensed under the Eclipse Public License, Version 2.0.",
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0",
+        "Released under the ISC License.",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
+        "Distributed under the Boost Software License, Version 1.0.",
+        "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and accompanying documentation covered by this license to use, reproduce, display, distribute, execute, and transmit the Software",
+        "This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held liable for any damages arising from the use of this software.",
+        "This software is released under the zlib license.",
+        "Licensed under the European Union Public Licence, version 1.2.",
+        "This library is distributed under the terms of the Artistic License 2.0.",
+        "This Font Software is licensed under the SIL Open Font License, Version 1.1.",
+        "This database is made available under the Open Database License.",
+        "This work is licensed under the license of its publisher.",
+        "SPDX-License-Identifier: EPL-2.0",
+        "SPDX-License-Identifier: ISC",
+    ),
 }
 FAMILIES = ("none", *TEMPLATES)
+#: What only a family's own licences say, as lower-case words; for unknown ones, what makes a line a statement.
+OWN_WORDS = {
+    "apache": "apache",
+    "mit": "mit|associated documentation|deal in the software",
+    "bsd": r"bsd|redistribution and use|source and binary forms",
+    "gpl": r"[al]?gpl(?:v?\d)?|general public",
+    "mpl": r"mpl|mozilla",
+    "cc-by": r"creative commons|cc by",
+    "cc-by-nc": r"nc|noncommercial|non commercial",
+    "public-domain": r"public domain|cc0|waived all",
+    "proprietary": r"rights reserved|no part of|prior written permission|unauthorized copying|proprietary",
+    "unknown": r"under|terms of|governed by|subject to|license identifier|hereby granted|permission to use|as is|implied warranty",
+}
 #: Ordinary sentences that use the words of licences.
 LOOKALIKES = (
     "He lost his driving license last year and had to walk to work.",
@@ -137,7 +172,7 @@ def variants(seed: int = 3) -> list[tuple[str, int]]:
 
 @dataclass
 class LicenceModel:
-    """Classifier for paragraphs, the probability above which a family counts, and words of which a licence needs one."""
+    """Classifier for paragraphs, the probability above which a licence counts, and words of which a licence needs one."""
 
     stages: PipelineModel
     common: list[str]
@@ -151,32 +186,48 @@ def paragraphs(documents: DataFrame, text: str) -> DataFrame:
     return documents.select("*", line)
 
 
-def template_share(paragraph: Column, family: str) -> Column:
+def template_share(paragraph: Column, family: Column) -> Column:
     """The largest share of words and word pairs that a paragraph and one of a family's templates have in common.
 
     The share is taken of the shorter one, so a notice may be cut short or stand in other text.
+    Unknown licences may be worded like those of any family.
     """
+    templates = []
+    for name, texts in TEMPLATES.items():
+        for text in texts:
+            known = re.findall("[a-z0-9]+", text.lower())
+            templates.append(F.struct(F.lit(name).alias("family"), F.lit(sorted({*known, *map(" ".join, pairwise(known))})).alias("terms")))
+
+    def largest(line: Column) -> Column:
+        def share(template: Column) -> Column:
+            shorter = F.least(F.size(line["own"]), F.size(template["terms"]))
+            return F.size(F.array_intersect(line["own"], template["terms"])) / F.greatest(shorter, F.lit(1))
+
+        fitting = F.filter(F.array(*templates), lambda template: line["family"].isin("unknown", template["family"]))
+        return F.array_max(F.transform(fitting, share))
+
     words = words_of(paragraph)
     own = F.array_distinct(F.when(F.size(words) > 1, F.concat(words, word_pairs(words))).otherwise(words))
+    # An array of one, so that the words are split once for all templates.
+    return F.transform(F.array(F.struct(own.alias("own"), family.alias("family"))), largest)[0]
 
-    def share(template: str) -> Column:
-        known = re.findall("[a-z0-9]+", template.lower())
-        known = sorted({*known, *map(" ".join, pairwise(known))})
-        return F.size(F.array_intersect(own, F.lit(known))) / F.greatest(F.least(F.size(own), F.lit(len(known))), F.lit(1))
 
-    return F.greatest(F.lit(0.0), *map(share, TEMPLATES[family]))
+def has_own_words(paragraph: Column, family: Column) -> Column:
+    patterns = F.create_map(*(F.lit(x) for name, words in OWN_WORDS.items() for x in (name, rf"\b(?:{words})\b")))
+    return F.rlike(F.array_join(words_of(paragraph), " "), patterns[family])
 
 
 def needed_words(vocabulary: list[str], fitted: LogisticRegressionModel) -> list[str]:
-    """Words of which a paragraph holds at least one if any family is likelier than none.
+    """Words of which a paragraph holds at least one if all families together are likelier than none.
 
-    Each term counts once, so all terms of small weight together cannot close
-    the gap between the intercepts; one of the others must occur.
+    One family then has at least its even share of that. Each term counts once,
+    so all terms of small weight together cannot close the gap between the
+    intercepts; one of the others must occur.
     """
     weights, starts = fitted.coefficientMatrix.toArray(), fitted.interceptVector.toArray()
     needed = set()
     for family in range(1, len(FAMILIES)):
-        gain, gap = weights[family] - weights[0], starts[0] - starts[family]
+        gain, gap = weights[family] - weights[0], starts[0] - starts[family] - math.log(len(TEMPLATES))
         for term in gain.argsort():
             gap -= max(gain[term], 0)
             if gap <= 0:
@@ -187,7 +238,7 @@ def needed_words(vocabulary: list[str], fitted: LogisticRegressionModel) -> list
 def train(spark: SparkSession, documents: DataFrame, text: str = "text") -> LicenceModel:
     """Fit the classifier on four fifths of the labelled paragraphs and set its least probability on the rest."""
     sample = documents.select(text).orderBy(F.xxhash64(text)).limit(BACKGROUND_DOCUMENTS)
-    matches = F.greatest(*(template_share(F.col("line"), family) for family in TEMPLATES))
+    matches = template_share(F.col("line"), F.lit("unknown"))
     ordinary = paragraphs(sample, text).select("line").filter((F.length("line") > 0) & (matches < 0.5)).coalesce(1).cache()
     holding = ordinary.select(F.explode(F.array_distinct(words_of(F.col("line")))).alias("word")).groupBy("word").count()
     least = max(5, COMMON_SHARE * ordinary.count())
@@ -199,9 +250,9 @@ def train(spark: SparkSession, documents: DataFrame, text: str = "text") -> Lice
     held_out = F.pmod(F.xxhash64("line"), F.lit(5)) == 0
     features = counted.transform(rows).cache()
     fitted = LogisticRegression(family="multinomial", regParam=0.001, elasticNetParam=1.0, maxIter=40).fit(features.filter(~held_out))
-    family = F.array_max(F.slice(vector_to_array("probability"), 2, len(TEMPLATES)))
+    licence = 1 - vector_to_array("probability")[0]
     others = fitted.transform(features.filter(held_out & (F.col("label") == 0)))
-    reached = others.agg(F.percentile_approx(family, 0.999, 10000)).first()[0]
+    reached = others.agg(F.percentile_approx(licence, 0.999, 10000)).first()[0]
     features.unpersist()
     rows.unpersist()
     ordinary.unpersist()
@@ -212,9 +263,11 @@ def train(spark: SparkSession, documents: DataFrame, text: str = "text") -> Lice
 def find_licences(documents: DataFrame, model: LicenceModel, text: str = "text") -> DataFrame:
     """Every paragraph that states a licence, with the documents' other columns.
 
-    Adds the line number ``paragraph``, its text ``line``, the ``family``, its
-    ``probability`` and the ``template_share`` that confirms it. Null and empty
-    texts have no such paragraph; repeated rows and lines are all reported.
+    Adds the line number ``paragraph``, its text ``line``, the ``family``
+    (``unknown`` for licences of no family in :data:`TEMPLATES`), the
+    ``probability`` that it is a licence and the ``template_share`` that
+    confirms it. Null and empty texts have no such paragraph; repeated rows and
+    lines are all reported.
     """
     own = [name for name in documents.columns if name not in (text, "paragraph", "line")]
 
@@ -224,9 +277,13 @@ def find_licences(documents: DataFrame, model: LicenceModel, text: str = "text")
     lines = paragraphs(documents.select(*own, text).filter(F.col(text).rlike(possible)), text).drop(text).filter(F.col("line").rlike(possible))
     rated = model.stages.transform(lines.withColumn("terms", terms_of(F.col("line"), model.common)))
     chances = vector_to_array("probability")
-    best = F.array_max(F.slice(chances, 2, len(TEMPLATES)))
-    families = F.array(*map(F.lit, FAMILIES))
-    found = rated.select(*own, "paragraph", "line", F.element_at(families, F.array_position(chances, best).cast("int")).alias("family"), best.alias("probability"))
-    share = F.coalesce(*(F.when(F.col("family") == family, template_share(F.col("line"), family)) for family in TEMPLATES))
-    confirmed = found.filter(F.col("probability") > model.least).withColumn("template_share", share)
-    return confirmed.filter("template_share >= 0.5")
+    licences = F.slice(chances, 2, len(TEMPLATES))
+    likeliest = F.element_at(F.array(*map(F.lit, TEMPLATES)), F.array_position(licences, F.array_max(licences)).cast("int"))
+    found = rated.select(*own, "paragraph", "line", likeliest.alias("family"), (1 - chances[0]).alias("probability"))
+    line, family = F.col("line"), F.col("family")
+
+    def fits(family: Column) -> Column:
+        return has_own_words(line, family) & (template_share(line, family) >= 0.5)
+
+    settled = found.filter(F.col("probability") > model.least).withColumn("family", F.when(fits(family), family).otherwise("unknown"))
+    return settled.filter(fits(family)).withColumn("template_share", template_share(line, family))

@@ -178,3 +178,17 @@ def test_licences_of_odd_rows(spark):
     found = licences.find_licences(frame, licences.train(spark, frame)).collect()
     assert {r.doc_id: (r.family, r.line) for r in found} == stated
     assert all(r.paragraph == 1 and r.probability > 0.5 and r.template_share >= 0.5 for r in found)
+
+
+def test_licences_of_no_family_are_unknown(spark):
+    stated = [
+        "Licensed under the Eclipse Public License, Version 2.0.",
+        "Released under the ISC License.",
+        "Distributed under the Boost Software License, Version 1.0. (See accompanying file LICENSE_1_0.txt)",
+        "This software is provided 'as-is', without any express or implied warranty.",
+        "Licensed under the Quiet Harbour License, version 3.",  # a made-up licence
+    ]
+    ordinary = ["The town lies on a river and has a market.", "License", "She was under the table when the license came."]
+    frame = documents(spark, *stated, *ordinary, "Released under the MIT License.")
+    found = licences.find_licences(frame, licences.train(spark, frame)).collect()
+    assert {r.doc_id: r.family for r in found} == {**dict.fromkeys(range(len(stated)), "unknown"), 8: "mit"}
