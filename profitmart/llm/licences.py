@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 FEATURES = 1 << 14
 #: A word that more than this share of ordinary paragraphs (and more than five) hold says nothing about licences.
 COMMON_SHARE = 0.005
-#: Documents whose paragraphs stand for ordinary text in training.
+#: Different texts whose paragraphs stand for ordinary text in training.
 BACKGROUND_DOCUMENTS = 300
 VARIANTS = 30
 
@@ -235,9 +235,20 @@ def needed_words(vocabulary: list[str], fitted: LogisticRegressionModel) -> list
     return sorted(needed)
 
 
-def train(spark: SparkSession, documents: DataFrame, text: str = "text") -> LicenceModel:
-    """Fit the classifier on four fifths of the labelled paragraphs and set its least probability on the rest."""
-    sample = documents.select(text).orderBy(F.xxhash64(text)).limit(BACKGROUND_DOCUMENTS)
+def different_texts(documents: DataFrame, text: str, most: int) -> DataFrame:
+    """The texts with the smallest hashes, each once and without null."""
+    texts, key = documents.select(text).filter(F.col(text).isNotNull()), F.xxhash64(text)
+    # Only hashes of all texts are shuffled, not the texts.
+    last = texts.select(key.alias("key")).distinct().orderBy("key").limit(most).agg(F.max("key")).first()[0]
+    return texts.filter(key <= F.lit(last)).distinct().orderBy(key).limit(most)
+
+
+def train(spark: SparkSession, documents: DataFrame, text: str = "text", background: int = BACKGROUND_DOCUMENTS) -> LicenceModel:
+    """Fit the classifier on four fifths of the labelled paragraphs and set its least probability on the rest.
+
+    Paragraphs of ``background`` different texts stand for ordinary text.
+    """
+    sample = different_texts(documents, text, background)
     matches = template_share(F.col("line"), F.lit("unknown"))
     ordinary = paragraphs(sample, text).select("line").filter((F.length("line") > 0) & (matches < 0.5)).coalesce(1).cache()
     holding = ordinary.select(F.explode(F.array_distinct(words_of(F.col("line")))).alias("word")).groupBy("word").count()

@@ -192,3 +192,10 @@ def test_licences_of_no_family_are_unknown(spark):
     frame = documents(spark, *stated, *ordinary, "Released under the MIT License.")
     found = licences.find_licences(frame, licences.train(spark, frame)).collect()
     assert {r.doc_id: r.family for r in found} == {**dict.fromkeys(range(len(stated)), "unknown"), 8: "mit"}
+
+
+def test_ordinary_text_is_sampled_without_copies(spark):
+    frame = documents(spark, *["copied"] * 50, None, "b", "c")
+    assert {r.text for r in licences.different_texts(frame, "text", 3).collect()} == {"copied", "b", "c"}
+    assert licences.different_texts(frame, "text", 2).count() == 2
+    assert licences.different_texts(frame.limit(0), "text", 2).count() == 0
