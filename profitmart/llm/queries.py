@@ -12,7 +12,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from profitmart.llm import decontamination, licences, line_dedup, main_text, personal_data, repetition, sentencepiece_codec, sharding, simhash
+from profitmart.llm import (
+    decontamination,
+    licences,
+    line_dedup,
+    main_text,
+    minhash,
+    personal_data,
+    repetition,
+    sentencepiece_codec,
+    sharding,
+    simhash,
+)
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -49,6 +60,11 @@ def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def shingle_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of shingles of every document, and the smallest id among the documents that share most of them."""
+    return minhash.near_duplicates(read(spark, folder, "documents"), words=5, percent=85)
+
+
 def common_line_removal(spark: SparkSession, folder: str) -> DataFrame:
     """Drop the lines that ten documents or more share: line counts and a digest of each document's remaining text."""
     documents = read(spark, folder, "documents").select("doc_id", "text")
