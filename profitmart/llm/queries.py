@@ -20,9 +20,11 @@ from profitmart.llm import (
     minhash,
     personal_data,
     repetition,
+    resampling,
     sentencepiece_codec,
     sharding,
     simhash,
+    whitening,
 )
 
 
@@ -65,6 +67,16 @@ def shingle_components(spark: SparkSession, folder: str) -> DataFrame:
     return minhash.near_duplicates(read(spark, folder, "documents"), words=5, percent=85)
 
 
+def target_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Draw a tenth of the documents, those most like the benchmark texts: each document's weight, score and rank."""
+    return resampling.resample(read(spark, folder, "documents"), read(spark, folder, "benchmark"), percent=10)
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on the 16 components of most variance, scaled to unit variance."""
+    return whitening.whiten(read(spark, folder, "embeddings"), components=16)
+
+
 def common_line_removal(spark: SparkSession, folder: str) -> DataFrame:
     """Drop the lines that ten documents or more share: line counts and a digest of each document's remaining text."""
     documents = read(spark, folder, "documents").select("doc_id", "text")
