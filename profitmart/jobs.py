@@ -15,18 +15,21 @@ from profitmart.functions.dates import Calendar
 from profitmart.operators import (
     analytics,
     approx,
+    cost_over_time,
     costing,
+    demand_levels,
     inventory,
     planning,
     pricing,
     purchasing,
     quality,
+    replenishment,
     scorecards,
     stock_flow,
     trends,
 )
 from profitmart.operators.star import Scope, Star
-from profitmart.plans import incremental, ingest, refresh
+from profitmart.plans import incremental, ingest, product_history as history, refresh
 from profitmart.plans.publish import publish_star as publish_star_tables
 from profitmart.session import output_root
 from profitmart.sources import csv_drops
@@ -171,6 +174,18 @@ def weekday_revenue_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     return trends.weekday_revenue_profile(star_of(spark, source_dir))
 
 
+def month_close_restatement(spark: SparkSession, source_dir: str) -> DataFrame:
+    return cost_over_time.month_close_restatement(SourceTables(spark, source_dir), Calendar())
+
+
+def profit_at_daily_cost(spark: SparkSession, source_dir: str) -> DataFrame:
+    return cost_over_time.profit_at_daily_cost(SourceTables(spark, source_dir))
+
+
+def product_demand_levels(spark: SparkSession, source_dir: str) -> DataFrame:
+    return demand_levels.product_demand_levels(SourceTables(spark, source_dir).store_sales, Calendar())
+
+
 # --- scorecards ----------------------------------------------------------------
 
 def store_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -270,6 +285,14 @@ def fifo_profit_by_item(spark: SparkSession, source_dir: str) -> DataFrame:
     return stock_flow.fifo_profit_by_item(SourceTables(spark, source_dir), Calendar())
 
 
+def stockouts_during_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    return stock_flow.stockouts_during_orders(SourceTables(spark, source_dir), Calendar())
+
+
+def stock_transfer_plan(spark: SparkSession, source_dir: str) -> DataFrame:
+    return replenishment.stock_transfer_plan(SourceTables(spark, source_dir), Calendar())
+
+
 # --- purchasing ------------------------------------------------------------------
 
 def purchase_cost_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -295,6 +318,10 @@ def vendor_fill_rate(spark: SparkSession, source_dir: str) -> DataFrame:
     return purchasing.vendor_fill_rate(src.table("order_lines"), src.purchase_lines)
 
 
+def purchase_plan(spark: SparkSession, source_dir: str) -> DataFrame:
+    return replenishment.purchase_plan(SourceTables(spark, source_dir), Calendar())
+
+
 # --- pricing ---------------------------------------------------------------------
 
 def sales_price_vs_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -413,6 +440,15 @@ def incremental_fact_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     return job.fact()
 
 
+def product_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merge the lines of each quarter, then all later ones, into the history of product attributes."""
+    root = output_root(spark, source_dir) + "/product_history"
+    job = history.ProductHistory(spark, SourceTables(spark, source_dir).store_sales, root)
+    job.run(incremental.QUARTERS)
+    job.run()
+    return job.history()
+
+
 # --- streams -------------------------------------------------------------------------
 
 def _stream_out(spark: SparkSession, source_dir: str, name: str) -> str:

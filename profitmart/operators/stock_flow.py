@@ -18,8 +18,12 @@ from profitmart.operators import costing
 from profitmart.sources.tables import SourceTables
 
 
-def stockout_days_by_item(src: SourceTables, calendar: Calendar) -> DataFrame:
-    """Days with stock at or below zero per item, from opening stock, receipts and sales."""
+def stock_runs(src: SourceTables, calendar: Calendar) -> DataFrame:
+    """Each item's days, cut after every unbroken run of days with stock at or below zero.
+
+    ``days`` counts all days of a part and ``out_days`` those without stock, which
+    end it; the first of them is ``first_out_date``. ``units`` is the change in stock.
+    """
     item = trim_ws("InventoryId").alias("InventoryId")
     first_day = F.lit(calendar.start)
     opening = src.opening_stock.select(item, first_day.alias("day"), F.coalesce("onHand", F.lit(0)).alias("units"))
@@ -43,13 +47,17 @@ def stockout_days_by_item(src: SourceTables, calendar: Calendar) -> DataFrame:
     )
     out = F.col("stock") <= 0
     # Spans without stock belong to the last span before them that had some.
-    runs = spans.withColumn("run", F.count_if(~out).over(by_day)).groupBy("InventoryId", "run").agg(
+    return spans.withColumn("run", F.count_if(~out).over(by_day)).groupBy("InventoryId", "run").agg(
         F.sum("days").alias("days"),
         F.coalesce(F.sum(F.when(out, F.col("days"))), F.lit(0)).alias("out_days"),
         F.min(F.when(out, F.col("day"))).alias("first_out_date"),
         F.sum("units").alias("units"),
     )
-    return runs.groupBy("InventoryId").agg(
+
+
+def stockout_days_by_item(src: SourceTables, calendar: Calendar) -> DataFrame:
+    """Days with stock at or below zero per item, from opening stock, receipts and sales."""
+    return stock_runs(src, calendar).groupBy("InventoryId").agg(
         F.sum("days").cast("int").alias("days_tracked"),
         F.sum("out_days").cast("int").alias("out_days"),
         F.max("out_days").cast("int").alias("longest_out_days"),
@@ -58,6 +66,46 @@ def stockout_days_by_item(src: SourceTables, calendar: Calendar) -> DataFrame:
     )
 
 
+def in_blocks(rows: DataFrame, start: str, end: str, calendar: Calendar) -> DataFrame:
+    """Repeat each interval of days for every four-week ``block`` that it touches; ``first_block`` is the earliest."""
+    first, last = (F.floor(F.datediff(F.col(day), F.lit(calendar.start)) / 28) for day in (start, end))
+    return rows.withColumn("first_block", first).withColumn("block", F.explode(F.sequence("first_block", last)))
+
+
+def stockouts_during_orders(src: SourceTables, calendar: Calendar) -> DataFrame:
+    """Each stock-out with each order of the item that was under way on some of its days.
+
+    An order is under way from its date to the day before its first receipt, or
+    without end. Both sides are cut into blocks of four weeks, so that only
+    intervals close to each other meet; a pair counts in the first block that
+    both touch.
+    """
+    item = trim_ws("InventoryId").alias("InventoryId")
+    outs = stock_runs(src, calendar).where("out_days > 0").select(
+        "InventoryId",
+        F.col("first_out_date").alias("out_from"),
+        F.date_add("first_out_date", (F.col("out_days") - 1).cast("int")).alias("out_to"),
+    )
+    keys = ["InventoryId", "PONumber"]
+    ordered = src.table("order_lines").where(F.col("OrderedQuantity") > 0).select(item, "PONumber", "PODate").dropna()
+    received = src.purchase_lines.where(F.col("Quantity") > 0).select(item, "PONumber", "ReceivingDate").dropna()
+    orders = ordered.groupBy(*keys).agg(F.min("PODate").alias("ordered_on")).join(
+        received.groupBy(*keys).agg(F.min("ReceivingDate").alias("received_on")), keys, "left"
+    )
+    first, last = F.lit(calendar.start), F.lit(calendar.end)
+    orders = orders.withColumns({
+        "since": F.greatest("ordered_on", first),
+        "until": F.least(F.coalesce(F.date_sub("received_on", 1), last), last),
+    }).where("since <= until")
+    met = in_blocks(outs, "out_from", "out_to", calendar).withColumnRenamed("first_block", "out_block").join(
+        in_blocks(orders, "since", "until", calendar), ["InventoryId", "block"]
+    )
+    days = F.datediff(F.least("out_to", "until"), F.greatest("out_from", "since")) + 1
+    return met.where(F.col("block") == F.greatest("out_block", "first_block")).withColumn("overlap_days", days).select(
+        "InventoryId", "out_from", "out_to", "PONumber", "ordered_on", "received_on", "overlap_days"
+    ).where("overlap_days > 0")
+
+
 def fifo_profit_by_item(src: SourceTables, calendar: Calendar) -> DataFrame:
     """Net profit per sold item when its units are costed from the oldest supply on.
 

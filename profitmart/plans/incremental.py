@@ -1,111 +1,51 @@
 """Incremental fact refresh: merge arrival batches instead of rebuilding.
 
-A batch holds the sale and purchase lines that arrived since the last recorded
-cut-off and before its own. Everything is stored by item bucket, a hash of the
-item, so a batch reads and rewrites only the buckets of the items it touches:
-
-1. its flagged sale lines and its purchase sums per item (exact, in whole
-   millionths) are stored under the batch's number;
+1. A batch's flagged sale lines and its purchase sums per item (exact, in whole
+   millionths) are stored under the batch's number, by item bucket;
 2. the buckets with new lines or purchases get their costs and fact rows
    rebuilt from the stored lines and sums of all batches, so an item that
    starts selling under a second product, or whose average cost moves, comes
-   out as in a full build;
-3. these buckets are written as the batch's version, and only then is the
-   batch recorded, with its cut-off and buckets.
+   out as in a full build.
 
-The fact is the latest recorded version of every bucket. After a stop, the next
-run redoes the unrecorded batch: its outputs are written afresh, and versions
-that are being read are never overwritten.
+Storage, cut-offs and restarts are those of :mod:`profitmart.plans.arrivals`.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-from dataclasses import dataclass
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
 
 from profitmart.functions.dates import Calendar
 from profitmart.functions.money import micros_sum
 from profitmart.functions.text import trim_ws
 from profitmart.operators import costing
 from profitmart.operators.star import fact_sales
-from profitmart.session import path_exists
+from profitmart.plans.arrivals import QUARTERS, ArrivalBatches, touched
 from profitmart.sources.tables import SourceTables
 
-PROGRESS_DDL = "batch int, cut_micros bigint, buckets array<int>"
-
-
-def _micros(ts: dt.datetime) -> int:
-    if ts.tzinfo is None:
-        ts = ts.replace(tzinfo=dt.timezone.utc)
-    return int(ts.timestamp() * 1_000_000)
-
-
-@dataclass
-class Progress:
-    """A recorded batch: the lines before ``cut_micros`` are in, and ``buckets`` were rewritten."""
-
-    batch: int
-    cut_micros: int
-    buckets: list[int]
-
 
-class IncrementalFact:
-    """Keeps a published fact current batch by batch under ``root``.
-
-    ``buckets`` is fixed when the first batch is stored; choose it so that one
-    bucket's lines make a few files.
-    """
+class IncrementalFact(ArrivalBatches):
+    """Keeps a published fact current batch by batch under ``root``."""
 
     def __init__(
         self, spark: SparkSession, sources: SourceTables, root: str, calendar: Calendar | None = None, buckets: int = 16
     ):
-        self.spark = spark
+        super().__init__(spark, root, buckets)
         self.sources = sources
-        self.root = root.rstrip("/")
         self.calendar = calendar or Calendar()
-        self.buckets = buckets
-
-    def _bucket(self, item: str) -> F.Column:
-        return F.pmod(F.xxhash64(item), F.lit(self.buckets)).cast("int")
-
-    def committed(self) -> list[Progress]:
-        """The recorded batches in order. A folder left by a stopped first write counts as none."""
-        path = f"{self.root}/progress"
-        if not path_exists(self.spark, path):
-            return []
-        rows = self.spark.read.schema(PROGRESS_DDL).option("recursiveFileLookup", True).parquet(path).collect()
-        return sorted((Progress(*row) for row in rows), key=lambda p: p.batch)
-
-    def _commit(self, done: Progress) -> None:
-        record = self.spark.createDataFrame([(done.batch, done.cut_micros, done.buckets)], PROGRESS_DDL)
-        record.coalesce(1).write.mode("overwrite").parquet(f"{self.root}/progress/record={done.batch}")
 
-    def _store(self, frame: DataFrame, name: str, batch: int) -> DataFrame:
-        """Store a batch's rows by bucket and return those of all batches so far, with ``batch`` and ``bucket``."""
-        bucketed = frame.withColumn("bucket", self._bucket("InventoryId"))
-        bucketed.write.mode("overwrite").partitionBy("bucket").parquet(f"{self.root}/{name}/batch={batch}")
-        # Read with the written schema: a batch without arrivals leaves an empty folder.
-        keys = [StructField("batch", IntegerType()), StructField("bucket", IntegerType())]
-        stored = self.spark.read.schema(StructType([*frame.schema.fields, *keys])).parquet(f"{self.root}/{name}")
-        return stored.where(F.col("batch") <= batch)
+    def arriving(self) -> list[DataFrame]:
+        return [self.sources.store_sales, self.sources.purchase_lines]
 
-    def _apply(self, batch: int, since: int | None, cut: int) -> None:
-        arrived = F.unix_micros("ArrivedAt")
-        new = arrived < cut if since is None else (arrived >= since) & (arrived < cut)
-        lines = self._store(costing.flag_sales(self.sources.store_sales.where(new)), "lines", batch)
+    def apply(self, batch: int, new: Column) -> list[int]:
+        lines = self.store(costing.flag_sales(self.sources.store_sales.where(new)), "lines", batch, "InventoryId")
         bought = (
             self.sources.purchase_lines.where(new & (F.col("Quantity") > 0))
             .groupBy(trim_ws("InventoryId").alias("InventoryId"))
             .agg(micros_sum(F.col("PurchasePrice") * F.col("Quantity")).alias("spent"), F.sum("Quantity").alias("units"))
         )
-        sums = self._store(bought, "purchase_sums", batch)
-        touched = lines.select("batch", "bucket").union(sums.select("batch", "bucket")).where(F.col("batch") == batch)
-        buckets = sorted(row["bucket"] for row in touched.select("bucket").distinct().collect())
-
+        sums = self.store(bought, "purchase_sums", batch, "InventoryId")
+        buckets = touched(lines, sums, batch=batch)
         own = F.col("bucket").isin(buckets)
         lines, sums = lines.where(own).drop("batch", "bucket"), sums.where(own)
         average = sums.groupBy("InventoryId").agg(
@@ -113,54 +53,17 @@ class IncrementalFact:
         )
         items = lines.select("InventoryId", "Brand").distinct()
         cost = costing.with_unit_cost(items, average, costing.catalog_cost(self.sources.price_catalog))
-        fact = fact_sales(costing.enrich_sales(lines, cost), self.calendar)
-        for name, table, item in (("fact", fact, "inventory_fk"), ("cost", cost, "InventoryId")):
-            bucketed = table.withColumn("bucket", self._bucket(item))
-            bucketed.write.mode("overwrite").partitionBy("bucket").parquet(f"{self.root}/{name}/version={batch}")
-        self._commit(Progress(batch, cut, buckets))
-
-    def run(self, cuts: list[dt.datetime] | None = None) -> None:
-        """Apply the batches up to each cut-off that lies after the last recorded one.
-
-        Without cut-offs, one batch takes everything that has arrived since.
-        """
-        done = self.committed()
-        since = done[-1].cut_micros if done else None
-        if cuts is None:
-            latest = [
-                frame.agg(F.max(F.unix_micros("ArrivedAt"))).first()[0]
-                for frame in (self.sources.store_sales, self.sources.purchase_lines)
-            ]
-            micros = [max((x for x in latest if x is not None), default=0) + 1]
-        else:
-            micros = [_micros(cut) for cut in cuts]
-        if any(b <= a for a, b in zip(micros, micros[1:])):
-            raise ValueError("cut-offs must increase")
-        batch = len(done)
-        for cut in micros:
-            if since is None or cut > since:
-                batch += 1
-                self._apply(batch, since, cut)
-                since = cut
-
-    def _current(self, name: str) -> DataFrame:
-        latest = {bucket: p.batch for p in self.committed() for bucket in p.buckets}
-        if not latest:
-            raise FileNotFoundError(f"no batch with lines has been applied under {self.root}")
-        current = F.lit(False)
-        for version in set(latest.values()):
-            own = [bucket for bucket, batch in latest.items() if batch == version]
-            current = current | ((F.col("version") == version) & F.col("bucket").isin(own))
-        return self.spark.read.parquet(f"{self.root}/{name}").where(current).drop("version", "bucket")
+        self.replace(fact_sales(costing.enrich_sales(lines, cost), self.calendar), "fact", batch, "inventory_fk")
+        self.replace(cost, "cost", batch, "InventoryId")
+        return buckets
 
     def fact(self) -> DataFrame:
         """The fact after the last recorded batch."""
-        return self._current("fact")
+        return self.current("fact")
 
     def cost_table(self) -> DataFrame:
         """Unit costs after the last recorded batch."""
-        return self._current("cost")
+        return self.current("cost")
 
 
-#: Quarterly cut-offs of the default calendar.
-QUARTERS = [dt.datetime(2016, month, 1, tzinfo=dt.timezone.utc) for month in (4, 7, 10)]
+__all__ = ["QUARTERS", "IncrementalFact"]

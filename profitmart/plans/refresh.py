@@ -10,6 +10,8 @@ stage writes a table that it reads.
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -47,6 +49,9 @@ def bronze_copy(frame: DataFrame) -> DataFrame:
         ]
     )
 
+#: Tables with a row per sale or purchase line.
+LARGE_TABLES = ("store_sales", "purchase_lines")
+
 
 @dataclass
 class RefreshResult:
@@ -63,6 +68,19 @@ def _write_counted(frame: DataFrame, path: str, name: str) -> Observation:
     return seen
 
 
+def _side_by_side(writes: dict[str, Callable[[], Observation]]) -> dict[str, Observation]:
+    """Run writes that don't depend on each other at the same time, so that small ones fill the cores a large one leaves."""
+    with ThreadPoolExecutor(len(writes)) as pool:
+        started = {name: pool.submit(write) for name, write in writes.items()}
+        return {name: write.result() for name, write in started.items()}
+
+
+def _spread(frame: DataFrame) -> DataFrame:
+    """Deal out rows that come from fewer files than there are cores; larger inputs stay as they are read."""
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    return frame.repartition(cores) if frame.rdd.getNumPartitions() < cores else frame
+
+
 def full_refresh(
     spark: SparkSession, sources: SourceTables, root: str, calendar: Calendar | None = None
 ) -> RefreshResult:
@@ -74,14 +92,15 @@ def full_refresh(
     """
     calendar = calendar or Calendar()
     root = root.rstrip("/")
-    counts: dict[str, Observation] = {}
-    bronze_paths = {}
-    for bronze_name, source_name in BRONZE_TABLES.items():
-        path = f"{root}/bronze/{bronze_name}"
-        counts[bronze_name] = _write_counted(bronze_copy(sources.table(source_name)), path, bronze_name)
-        bronze_paths[source_name] = path
+
+    def bronze_write(name: str, source: str) -> Callable[[], Observation]:
+        rows = sources.table(source)
+        rows = _spread(rows) if source in LARGE_TABLES else rows
+        return lambda: _write_counted(bronze_copy(rows), f"{root}/bronze/{name}", name)
+
+    counts = _side_by_side({name: bronze_write(name, source) for name, source in BRONZE_TABLES.items()})
     bronze = SourceTables(
-        spark, "", {name: spark.read.parquet(path) for name, path in bronze_paths.items()}
+        spark, "", {source: spark.read.parquet(f"{root}/bronze/{name}") for name, source in BRONZE_TABLES.items()}
     )
     published, star_counts, by_source = build_star(bronze, root, calendar)
     counts |= star_counts
@@ -93,28 +112,36 @@ def full_refresh(
 def build_star(
     bronze: SourceTables, root: str, calendar: Calendar
 ) -> tuple[PublishedStar, dict[str, Observation], dict[str, int]]:
-    """Write the silver sales table and the five star tables; also gives row counts and items per cost source."""
-    counts: dict[str, Observation] = {}
+    """Write the silver sales table and the five star tables; also gives row counts and items per cost source.
+
+    The text of the bronze tables is trimmed. The dimensions are written beside the silver table.
+    """
     star = Star(bronze, calendar)
     by_source_seen = Observation("cost_sources")
     per_source = [
         F.sum(F.when(F.col("cost_source") == F.lit(src), 1).otherwise(0)).alias(src)
         for src in (costing.COST_PURCHASES, costing.COST_CATALOG, costing.COST_MISSING)
     ]
-    cost = star.cost_basis.observe(by_source_seen, *per_source)
-    silver_path = f"{root}/silver/silver_sales"
-    counts["silver_sales"] = _write_counted(costing.enrich_sales(star.flagged, cost), silver_path, "silver_sales")
+    flagged = costing.add_flags(bronze.store_sales)
+    cost = costing.cost_basis(flagged, bronze.purchase_lines, bronze.price_catalog).observe(by_source_seen, *per_source)
+    silver_path, star_root = f"{root}/silver/silver_sales", f"{root}/star"
+
+    def star_write(name: str, frame: DataFrame) -> Callable[[], Observation]:
+        return lambda: _write_counted(frame, f"{star_root}/{name}", name)
+
+    enriched = costing.enrich_sales(flagged, cost)
+    dimensions = {name: star_write(name, frame) for name, frame in star.tables().items() if name != "fact_sales"}
+    counts = _side_by_side(
+        {"silver_sales": lambda: _write_counted(enriched, silver_path, "silver_sales")} | dimensions
+    )
     silver = bronze.spark.read.parquet(silver_path)
 
     by_source = {k: int(v or 0) for k, v in by_source_seen.get.items() if v}
     for source, items in sorted(by_source.items()):
         log.info("items costed from %s: %d", source, items)
 
-    tables = star.tables()
-    tables["fact_sales"] = fact_sales(silver, calendar).sortWithinPartitions("date_fk", "store_fk")
-    star_root = f"{root}/star"
-    for name in STAR_TABLES:
-        counts[name] = _write_counted(tables[name], f"{star_root}/{name}", name)
+    fact = fact_sales(silver, calendar).sortWithinPartitions("date_fk", "store_fk")
+    counts["fact_sales"] = star_write("fact_sales", fact)()
     return PublishedStar(bronze.spark, star_root, calendar), counts, by_source
 
 

@@ -47,6 +47,11 @@ def unquote(field: Column) -> Column:
     return F.when(field.rlike(QUOTED_PATTERN), inner).otherwise(field)
 
 
+def as_written(field: Column) -> Column:
+    """The field as it stands in the line, but for surrounding quotes; doubled quotes inside stay doubled."""
+    return F.when(field.rlike(QUOTED_PATTERN), F.substring(field, 2, F.length(field) - 2)).otherwise(field)
+
+
 def clean_value(raw: Column) -> Column:
     """NULL for a missing-value token, else the value trimmed at both ends."""
     return F.when(raw.isin(list(NULL_TOKENS)), F.lit(None).cast("string")).otherwise(trim_ws(raw))
@@ -96,7 +101,7 @@ def checked_lines(drops: DataFrame, headers: DataFrame) -> DataFrame:
     """Every data line with its header, fields and verdict.
 
     ``headers`` has one row per file. Columns: file_name, source, line_no, line,
-    header, fields (unquoted, untrimmed), ragged, bad_column, bad_raw, bad (true
+    header, fields (unquoted, untrimmed), ragged, bad_column, bad_raw (as written), bad (true
     when ragged or a value fails).
     """
     data = drops.where(F.col("line_no") >= 2).select(
@@ -110,6 +115,7 @@ def checked_lines(drops: DataFrame, headers: DataFrame) -> DataFrame:
         lambda i: F.struct(
             F.try_element_at(F.col("header"), i).alias("name"),
             F.try_element_at(F.col("fields"), i).alias("raw"),
+            i.alias("at"),
         ),
     )
     failing = F.filter(
@@ -131,7 +137,7 @@ def checked_lines(drops: DataFrame, headers: DataFrame) -> DataFrame:
         "fields",
         ragged.alias("ragged"),
         F.when(~ragged, first_bad["name"]).alias("bad_column"),
-        F.when(~ragged, first_bad["raw"]).alias("bad_raw"),
+        F.when(~ragged, as_written(F.try_element_at(split_fields(F.col("line")), first_bad["at"]))).alias("bad_raw"),
         (ragged | first_bad.isNotNull()).alias("bad"),
     )
 

@@ -76,6 +76,16 @@ def test_tricky_lines(spark):
     assert str(row.PayDate) == "2016-01-09" and row.PONumber == 7
 
 
+def test_bad_value_keeps_its_doubled_quotes(spark):
+    from profitmart.sources import csv_drops
+
+    # made-up drop with a quote inside a number
+    lines = [("f.csv", 1, "invoices", "PONumber,Quantity"), ("f.csv", 2, "invoices", '7,"1""2"')]
+    drops = spark.createDataFrame(lines, "file_name string, line_no int, source string, line string")
+    bad = csv_drops.bad_lines(csv_drops.checked_lines(drops, csv_drops.headers(drops))).collect()
+    assert [(b.column, b.raw_value) for b in bad] == [("Quantity", '1""2')]
+
+
 def test_long_quoted_fields_and_text_after_a_quote(spark):
     from profitmart.sources.csv_drops import split_fields, unquote
 

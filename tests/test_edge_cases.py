@@ -7,8 +7,9 @@ import datetime as dt
 import pytest
 
 from profitmart.functions.dates import Calendar
-from profitmart.operators import analytics, quality
+from profitmart.operators import analytics, purchasing, quality
 from profitmart.operators.star import Scope, Star
+from profitmart.sources.schemas import TABLE_DDL
 from profitmart.sources.tables import SourceTables
 from test_fixtures import CATALOG_DDL, PURCHASE_DDL, SALES_DDL, STOCK_DDL, purchase, sale
 
@@ -136,19 +137,12 @@ def test_date_scope_is_inclusive(spark):
     assert analytics.scoped_summary(star, scope).collect()[0].total_revenue_net == pytest.approx(20.0)
 
 
-@pytest.mark.parametrize("table", ["store_sales", "purchase_lines", "vendor_invoices", "closing_stock"])
-def test_distinct_rows_equals_distinct(spark, odd_dir, table):
-    from profitmart.operators.dedup import distinct_rows
-
-    frame = SourceTables(spark, odd_dir).table(table)
-    got = distinct_rows(frame)
-    assert got.count() == frame.distinct().count()
-    assert got.exceptAll(frame.distinct()).count() == 0
-
-
-def test_distinct_rows_keeps_null_rows_apart(spark):
-    rows = [(1, None), (1, None), (None, 1), (None, None), (None, None), (2, "x")]
-    frame = spark.createDataFrame(rows, "a int, b string")
-    from profitmart.operators.dedup import distinct_rows
-
-    assert sorted(distinct_rows(frame).collect(), key=str) == sorted(frame.distinct().collect(), key=str)
+def test_repeated_rows_count_once_where_they_are_re_sent(spark):
+    """Re-sent lines and invoices are one line and one invoice to the order reports, also where values are NULL."""
+    line = (*purchase("1_TOWNA_100", 6.0, 10)[:-1], dt.datetime(2016, 2, 1))
+    other = (*line[:-1], None)
+    lines = spark.createDataFrame([line, line, other, other], PURCHASE_DDL)
+    invoice = (10, "V", None, line[7], None, None, 20, 120.0, None, None)
+    invoices = spark.createDataFrame([invoice, invoice], TABLE_DDL["vendor_invoices"])
+    row = purchasing.po_invoice_reconciliation(lines, invoices).first()
+    assert (row.line_quantity, row.invoice_quantity, row.invoice_dollars, row.status) == (20, 20, 120.0, "match")
