@@ -31,7 +31,8 @@ TRAINING_PAGES = 1000
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(?P<raw>script|style|noscript|template|svg|textarea)\b[^>]*+>.*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<(?P<close>/?)(?P<tag>[a-z][^\s/>]*+)(?P<more>(?:[^\"'>]++|\"[^\"]*+\"|'[^']*+')*+)>"
+    # Quote marks count only after an equals sign; a value that runs into the next tag was never closed.
+    r"|<(?P<close>/?)(?P<tag>[a-z][^\s/>]*+)(?P<more>(?:[^=>]++|=\s*+(?:\"[^\"<]*+\"|'[^'<]*+')?+)*+)>"
     r"|<[!?][^>]*+>",
     re.IGNORECASE | re.DOTALL,
 )
@@ -63,7 +64,7 @@ def leaf_blocks(html: str) -> Iterator[Block]:
     places: defaultdict[str, list[int]] = defaultdict(list)
     outer = [0]
     parts: list[str] = []
-    link_chars = links = at = 0
+    link_chars = at = 0
 
     def block() -> Iterator[Block]:
         nonlocal link_chars
@@ -85,7 +86,7 @@ def leaf_blocks(html: str) -> Iterator[Block]:
         if m.start() > at:
             text = unescape(html[at : m.start()])
             parts.append(text)
-            link_chars += len(text) if links else 0
+            link_chars += len(text) if places["a"] else 0
         at = m.end()
         tag = (m["tag"] or "").lower()
         if not tag:
@@ -100,6 +101,8 @@ def leaf_blocks(html: str) -> Iterator[Block]:
         elif tag not in VOID:
             if open_[outer[-1]][0] in ENDS_OPEN.get(tag, ()):
                 end(outer[-1])
+            if tag == "a" and places["a"]:  # links don't nest, so the open one was never closed
+                end(places["a"][-1])
             names = {f"<{tag}>"}
             for found in NAMES.finditer(m["more"]):
                 names.update(part.lower() for part in NAME_PART.findall("".join(filter(None, found.groups()))))
@@ -108,8 +111,6 @@ def leaf_blocks(html: str) -> Iterator[Block]:
                 outer.append(len(open_))
             above = open_[-1][1]
             open_.append((tag, above if names <= above else above | names))
-        if tag == "a":
-            links = any(name == "a" for name, _ in open_[-8:])
     parts.append(unescape(html[at:]))
     yield from block()
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import os
 import random
 import re
@@ -159,6 +160,47 @@ def test_main_text_of_odd_pages(spark):
     assert texts[2] == texts[3] == texts[4] == texts[5] == ""
 
 
+def test_unclosed_links_and_quotes_lose_no_text():
+    pages = {
+        '<nav><a href="/x">Home</nav><article><p>First.<p>Second.': [("Home", 4), ("First.", 0), ("Second.", 0)],
+        "<p title=it's>One.</p><p title='b'>Two.": [("One.", 0), ("Two.", 0)],
+        '<p title="one>One.</p><p class="b" title="a > b">Two.': [("One.", 0), ("Two.", 0)],
+        '<a href="/1">One <a href="/2">two</a> and text': [("One two and text", 7)],
+    }
+    for page, blocks in pages.items():
+        assert [(block.text, block.link_chars) for block in main_text.leaf_blocks(page)] == blocks
+
+
+def test_marks_equal_trying_all_sequences():
+    model, draw = main_text.train(), random.Random(6)
+    for _ in range(40):
+        blocks = list(main_text.leaf_blocks(main_text.labelled_page(draw)[0]))[:9]
+        scores = [[sum(model.weights.get(name, (0, 0))[mark] for name in main_text.features(b)) for mark in (0, 1)] for b in blocks]
+
+        def total(marks):
+            return sum(s[m] for s, m in zip(scores, marks)) + sum(model.steps[a][b] for a, b in zip(marks, marks[1:]))
+
+        best = max(itertools.product((0, 1), repeat=len(blocks)), key=total)
+        assert total(model.marks(blocks)) == pytest.approx(total(best))
+
+
+def test_long_addresses_are_found_whole():
+    """Addresses made up for the test, longer than any window of characters."""
+    model = personal_data.train()
+    for address in (f"{'a' * 70} at example dot com", f"jo at {'b' * 62} dot com"):
+        assert ("email", 6, 6 + len(address)) in personal_data.model_spans(f"write {address} today", model)
+
+
+def test_areas_hold_every_candidate_with_a_trigger():
+    draw, reach = random.Random(4), personal_data.MAX_TOKENS
+    for _ in range(300):
+        text = " ".join(draw.choices(["word", "a7", "dot", "x@y"], [20, 1, 1, 1], k=draw.randrange(80)))
+        tokens = [m.span() for m in personal_data.TOKEN.finditer(text)]
+        hot = [bool(personal_data.TRIGGER.search(text[a:b])) for a, b in tokens]
+        near = [token for i, token in enumerate(tokens) if any(hot[max(i - reach + 1, 0) : i + reach])]
+        assert [token for area in personal_data.areas(text) for token in area] == near
+
+
 def test_tags_close_their_elements_at_any_depth():
     menu = '<nav class="menu">Menu' + "<font>" * 300 + "<div>" * 300 + "</nav><article>Text"
     assert [(b.text, b.tag, b.above) for b in main_text.leaf_blocks(menu)][1:] == [("Text", "article", {"<article>"})]
