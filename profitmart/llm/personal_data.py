@@ -15,6 +15,7 @@ from __future__ import annotations
 import random
 import re
 from bisect import bisect_right
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -37,8 +38,8 @@ CARD = re.compile(r"(?<![0-9])[0-9]([ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 TRIGGER = re.compile(r"[0-9@]+|\b(?:dot|DOT|Dot)\b")
 TOKEN = re.compile(r"[(\[](?:at|dot)[)\]]|[^\s,;:()\[\]<>\"'|=.]+(?:\.+[^\s,;:()\[\]<>\"'|=.]+)*|\S")
-#: Characters around a trigger that the model sees.
-CONTEXT = 60
+#: Most digits of a number that has one of the forms below.
+MOST_DIGITS = 15
 
 
 def digits_of(text: str) -> str:
@@ -99,13 +100,12 @@ FORMS = (
 
 def form_of(span: str, digits: str) -> str:
     """The form that a complete span has, check digits included."""
-    if len(span) > 100:
-        return "none"
     if len(digits) > 10 and is_iban(span):
         return "iban"
     if len(digits) >= 16 and not span.strip("0123456789 -"):
         return "card" if is_card(span) else "none"
-    return next((name for name, form in FORMS if form.fullmatch(span)), "none")
+    forms = FORMS if len(digits) <= MOST_DIGITS else FORMS[:2]  # addresses may hold any digits
+    return next((name for name, form in forms if form.fullmatch(span)), "none")
 
 
 def span_features(text: str, tokens: list[tuple[int, int]], i: int, j: int) -> list[str]:
@@ -310,19 +310,36 @@ def train(sentences: int = TRAINING_SENTENCES, rounds: int = 3, seed: int = 7) -
     return model
 
 
+def areas(text: str) -> Iterator[list[tuple[int, int]]]:
+    """Runs of whole tokens that hold every candidate span with a digit, an at sign or a spelled-out dot.
+
+    Around each such token they take in as many others as a span can have.
+    """
+    triggers = (m.start() for m in TRIGGER.finditer(text))
+    trigger = next(triggers, None)
+    reach = MAX_TOKENS - 1
+    area: list[tuple[int, int]] = []
+    last = None  # where the last token with a trigger stands in the area
+    for m in TOKEN.finditer(text):
+        if trigger is None and last is None:
+            return
+        area.append(m.span())
+        if trigger is not None and trigger < m.end():
+            last = len(area) - 1
+            while trigger is not None and trigger < m.end():
+                trigger = next(triggers, None)
+        elif last is None:
+            del area[:-reach]
+        elif len(area) - 1 - last > 2 * reach:
+            yield area[: last + 1 + reach]
+            area, last = area[-reach:], None
+    if last is not None:
+        yield area[: last + 1 + reach]
+
+
 def model_spans(text: str, model: SpanModel) -> list[tuple[str, int, int]]:
     """What the model finds around digits, at signs and spelled-out dots; elsewhere nothing can be a span."""
-    found, areas = [], []
-    for m in TRIGGER.finditer(text):
-        start, end = max(m.start() - CONTEXT, 0), m.end() + CONTEXT
-        if areas and start <= areas[-1][1]:
-            areas[-1][1] = end
-        else:
-            areas.append([start, end])
-    for start, end in areas:
-        tokens = [m.span() for m in TOKEN.finditer(text, start, min(end, len(text)))]
-        found.extend(model.best(text, tokens))
-    return found
+    return [span for tokens in areas(text) for span in model.best(text, tokens)]
 
 
 def all_spans(text: str, model: SpanModel) -> tuple[list[tuple[str, int, int]], list[tuple[str, int, int]]]:
