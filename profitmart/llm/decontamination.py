@@ -30,6 +30,8 @@ LETTERS = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256)).lo
 SEGMENT_BYTES = 2_000_000
 #: Test items' text that is sent to the workers at once; larger sets are searched in blocks.
 ITEM_BYTES = 32 << 20
+#: Free positions between documents, so that no match reaches from one into the next. The slack is at most this.
+GAP = 16
 #: Places that are followed at once in a segment.
 PLACES = 2_000_000
 
@@ -51,7 +53,7 @@ def build_index(documents: DataFrame, id_column: str = "doc_id", text: str = "te
             texts = utf8(batch.column(1))
             for block in blocks(texts, SEGMENT_BYTES):
                 numbers, sizes, known = number_words([words_of(text) for text in texts[block]], end=True)
-                postings = numbers << 32 | np.arange(len(numbers))
+                postings = numbers << 32 | np.arange(len(numbers)) + np.repeat(np.arange(len(sizes)) * GAP, sizes)
                 postings.sort()
                 places = postings[len(sizes) :] & 0xFFFFFFFF
                 lists = (
@@ -141,7 +143,7 @@ def search(index: DataFrame, items: list[tuple], item_type, window: int, slack:
                 places = np.cumsum(steps.values.to_numpy(), dtype=np.int64)
                 postings = np.repeat(np.arange(len(counts), dtype=np.int64), counts) << 32 | places
                 numbers = pc.fill_null(pc.index_in(known, value_set=words.values), -1).to_numpy().astype(np.int64)
-                starts = np.cumsum(sizes) - sizes
+                starts = np.cumsum(sizes + GAP) - sizes - GAP
                 for owners, sought in by_length:
                     sought = numbers[sought]
                     here = np.flatnonzero((sought >= 0).all(axis=1))
@@ -159,14 +161,15 @@ def search(index: DataFrame, items: list[tuple], item_type, window: int, slack:
                         new = np.flatnonzero(np.diff(key, prepend=-size - 2) > size)
                         first, last = key[new], key[np.r_[new[1:], len(key)] - 1] if len(new) else key
                         item, first, last = first >> 32, first & 0xFFFFFFFF, last & 0xFFFFFFFF
-                        doc = np.searchsorted(starts, first, side="right") - 1
+                        # The first word of a near match may stand after the place that the others point to.
+                        doc = np.searchsorted(starts, first + near, side="right") - 1
                         yield pa.RecordBatch.from_arrays(
                             [
                                 pa.array([segment.as_py()] * len(new), pa.string()),
                                 pa.array(doc, pa.int32()),
                                 ids.values.take(pa.array(doc)),
                                 item_ids.take(pa.array(item)),
-                                pa.array(first - starts[doc], pa.int32()),
+                                pa.array(np.maximum(first - starts[doc], 0), pa.int32()),
                                 pa.array(np.minimum(last - starts[doc] + size, sizes[doc] - 1), pa.int32()),
                                 pa.array(np.full(len(new), not near)),
                             ],
@@ -205,6 +208,8 @@ def find_passages(
     their place, are left out with ``slack=None``. Items without words match
     nothing. Items are sent to the workers in blocks of bounded size.
     """
+    if slack is not None and slack > GAP:
+        raise ValueError(f"the slack is at most {GAP}")
     chosen = items.select(F.col(id_column).alias("item_id"), F.col(text).alias("text"))
     total = chosen.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = total // ITEM_BYTES + 1
@@ -271,7 +276,8 @@ def drop_contaminated(
 ) -> DataFrame:
     """The documents that are not contaminated, with their own columns."""
     row = F.struct(F.col(id_column).alias("id"), F.xxhash64(text).alias("digest"))
-    marked = documents.select(row.alias("_row"), F.col(text).alias("text"))
-    found = contamination(marked, items, window, None, one_word_in, "_row")
-    dirty = found.filter("contaminated").select("_row").distinct()
-    return documents.join(dirty, row.eqNullSafe(F.col("_row")), "left_anti")
+    marked = documents.select(row.alias("row"), F.col(text).alias("text"))
+    found = contamination(marked, items, window, None, one_word_in, "row")
+    name = max(documents.columns, key=len) + "_"  # a name that no column has
+    dirty = found.filter("contaminated").select(F.col("row").alias(name)).distinct()
+    return documents.join(dirty, row.eqNullSafe(F.col(name)), "left_anti")

@@ -130,6 +130,16 @@ def test_near_passages_allow_a_word_more(spark):
     assert not any(r.n_hit for r in decontamination.contamination(frame, items.limit(0)).collect())
 
 
+def test_near_passages_stay_inside_a_document(spark):
+    quote = "one two three four five six seven eight nine ten eleven twelve thirteen"
+    halves = [quote[: quote.index("seven")], quote[quote.index("seven") :], "", quote.replace("one", "one and"), quote]
+    frame = spark.createDataFrame([(i, text, 1) for i, text in enumerate(halves)], "doc_id long, text string, _row int").coalesce(1)
+    items = spark.createDataFrame([("a", quote)], "item_id string, text string")
+    rows = {r.doc_id: (r.item_ids, r.near_item_ids) for r in decontamination.contamination(frame, items).collect()}
+    assert rows == {0: ([], []), 1: ([], []), 2: ([], []), 3: ([], ["a"]), 4: (["a"], [])}
+    assert {r.doc_id for r in decontamination.drop_contaminated(frame, items).collect()} == {0, 1, 2, 3}
+
+
 def test_shards_are_even_and_slots_gapless(spark):
     rows = spark.range(4000).select("id", (F.pmod(F.xxhash64("id"), F.lit(1000)) + 1).alias("bytes"), F.lit("x").alias("shard"))
     out = sharding.assign_shards(rows, ["id"], F.col("bytes"), shards=7).toPandas()
