@@ -16,6 +16,8 @@ bands brought together is missed.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -29,10 +31,10 @@ SEED = 11
 BINS = 252
 #: Chance that the bands miss a pair that is just similar enough.
 MISS = 1e-6
-#: Buckets up to this size are compared whole; each round of dealing anew allows eight times more.
+#: Buckets up to this size are compared whole; each round of dealing anew allows 64 times more.
 SMALL = 8
-#: Up to so many ids are sent to all workers to pick sets by; more are joined by a shuffle.
-BROADCAST_IDS = 1_000_000
+#: Up to so many keys are sent to all workers to pick rows by; more are joined by a shuffle.
+BROADCAST_KEYS = 1_000_000
 
 
 def rows_per_band(percent: int, bins: int = BINS) -> int:
@@ -78,31 +80,44 @@ def shingles(text: bytes, words: int) -> np.ndarray:
     return np.unique(np.array([xxh64_intdigest(joined[a : b - 1], SEED) for a, b in runs], np.uint64))
 
 
+def lists(arrays: list[np.ndarray]) -> pa.Array:
+    """Arrays of hashes as a column, which holds them as signed integers in the same order."""
+    ends = np.cumsum([0, *map(len, arrays)])
+    flat = np.concatenate([np.empty(0, np.uint64), *arrays]).view(np.int64)
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat))
+
+
 def sketched(text: Column, words: int, percent: int) -> Column:
-    """``node`` (a digest of the set), its ``shingles`` and their bucket ``keys``. No words: a null node and no keys."""
+    """``node`` (a digest of a text's shingles), their number ``size`` and the bucket ``keys``.
+
+    Without words the node is null and there are no keys.
+    """
     from xxhash import xxh64_intdigest
 
-    @F.arrow_udf("node long, shingles array<long>, keys array<long>")
+    @F.arrow_udf("node long, size int, keys array<long>")
     def of_batch(texts: pa.Array) -> pa.Array:
         bands = Bands(percent)
-        sets = [shingles(x, words) for x in utf8(texts)]
-        keys = [bands.keys(x) if len(x) else x for x in sets]
-        nodes = [xxh64_intdigest(x.tobytes(), SEED) - (1 << 63) if len(x) else None for x in sets]
+        nodes, sizes, keys = [], [], []
+        for text in utf8(texts):
+            found = shingles(text, words)
+            nodes.append(xxh64_intdigest(found.tobytes(), SEED) - (1 << 63) if len(found) else None)
+            sizes.append(len(found))
+            keys.append(bands.keys(found) if len(found) else found)
+        columns = [pa.array(nodes, pa.int64()), pa.array(sizes, pa.int32()), lists(keys)]
+        return pa.StructArray.from_arrays(columns, ["node", "size", "keys"])
 
-        def lists(arrays: list[np.ndarray]) -> pa.Array:
-            ends = np.cumsum([0, *map(len, arrays)])
-            flat = np.concatenate([np.empty(0, np.uint64), *arrays]).view(np.int64)
-            return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat))
+    return of_batch(text)
 
-        return pa.StructArray.from_arrays([pa.array(nodes, pa.int64()), lists(sets), lists(keys)], ["node", "shingles", "keys"])
 
-    return of_batch(text)
+def picked(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Join rows with stored keys, which are distinct. A short list of keys goes to all workers, so no row moves."""
+    return rows.join(F.broadcast(keys) if keys.count() <= BROADCAST_KEYS else keys, keys.columns[0])
 
 
 def crowded(rows: DataFrame) -> DataFrame:
     """The rows of buckets that hold two nodes not known to be connected, each once."""
     keys = rows.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high"), F.min("tied").alias("done"))
-    return rows.join(keys.filter("low < high and not done").select("key"), "key", "left_semi").distinct().checkpoint()
+    return picked(rows, keys.filter("low < high and not done").select("key").checkpoint()).distinct().checkpoint()
 
 
 def candidates(rows: DataFrame, small: int, percent: int) -> DataFrame:
@@ -127,16 +142,29 @@ def candidates(rows: DataFrame, small: int, percent: int) -> DataFrame:
     return pairs.union(stars.select("a", F.col("node").alias("b"), F.lit(True))).distinct().checkpoint()
 
 
-def compare(pairs: DataFrame, own: DataFrame, percent: int) -> DataFrame:
+def sets_of(pairs: DataFrame, own: DataFrame, documents: DataFrame, words: int) -> DataFrame:
+    """``node`` and ``shingles`` of all nodes in the pairs, read from one document of each.
+
+    Only these sets are stored, as most documents have no partner.
+    """
+    nodes = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct().checkpoint()
+    digests = picked(own, nodes).groupBy("node").agg(F.min("digest").alias("digest")).select("digest", "node").checkpoint()
+    texts = picked(documents.select("digest", "text"), digests).dropDuplicates(["node"])
+
+    @F.arrow_udf("array<long>")
+    def of_batch(batch: pa.Array) -> pa.Array:
+        return lists([shingles(text, words) for text in utf8(batch)])
+
+    return texts.select("node", of_batch("text").alias("shingles")).checkpoint()
+
+
+def compare(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Add the sizes of both sets, the size they have in common and whether that links them.
 
     Members of stars keep the ``rest`` of their shingles that the centre lacks,
     as far as needed: a partner must share so many of them that one is among
     the first.
     """
-    ids = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct().checkpoint()
-    chosen = F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
-    sets = own.select("node", "shingles").join(chosen, "node", "left_semi").dropDuplicates(["node"])
     a, b = (sets.select(F.col("node").alias(x), F.col("shingles").alias(f"{x}_set")) for x in "ab")
     both = pairs.join(b, "b").join(a, "a").select(
         "a",
@@ -182,25 +210,26 @@ def dealt_anew(compared: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def links(own: DataFrame, percent: int) -> DataFrame:
+def links(own: DataFrame, documents: DataFrame, words: int, percent: int) -> DataFrame:
     """Linked pairs ``a``, ``b`` of nodes that connect all nodes within the similarity."""
-    size = F.size("shingles")
     banded = own.select(
         F.explode("keys").alias("key"),
         "node",
-        size.alias("size"),
+        "size",
         F.lit(False).alias("tied"),
         F.lit(0).alias("within"),
-        size.alias("beyond"),
+        F.col("size").alias("beyond"),
     )
-    rows, small, found = crowded(banded), SMALL, None
-    while True:
-        compared = compare(candidates(rows, small, percent), own, percent)
-        linked = compared.filter("linked").select("a", "b")
-        found = linked if found is None else found.union(linked)
-        rows, small = crowded(dealt_anew(compared, percent)), 8 * small
-        if rows.isEmpty():
-            return found
+    small = SMALL
+    pairs = candidates(crowded(banded), small, percent)
+    sets = sets_of(pairs, own, documents, words)
+    found = []
+    while not pairs.isEmpty():
+        compared = compare(pairs, sets, percent)
+        found.append(compared.filter("linked").select("a", "b"))
+        small *= 64
+        pairs = candidates(crowded(dealt_anew(compared, percent)), small, percent)
+    return reduce(DataFrame.union, found, pairs.select("a", "b"))
 
 
 def near_duplicates(
@@ -217,20 +246,21 @@ def near_duplicates(
     Every row gives one, repeated ones too.
     """
     shared_dir(documents.sparkSession)  # names the folder for checkpoints
-    own = documents.select(F.col(id_column).alias("id"), sketched(F.col(text), words, percent).alias("s"))
-    own = own.select("id", "s.*").checkpoint()
+    texts = documents.select(F.col(id_column).alias("id"), F.col(text).alias("text"), F.xxhash64(text).alias("digest"))
+    own = texts.select("id", "digest", sketched(F.col("text"), words, percent).alias("s"))
+    own = own.select("id", "digest", "s.*").checkpoint()
     first = own.filter("node is not null").groupBy("node").agg(F.min("id").alias("first_id"))
-    roots = connected_components(links(own, percent)).withColumnRenamed("node", "a")
+    roots = connected_components(links(own, texts, words, percent)).withColumnRenamed("node", "a")
     rooted = first.join(roots, first.node == roots.a, "left").select(
         "node", "first_id", F.coalesce("root", "node").alias("root")
     ).checkpoint()
     smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
     components = rooted.join(smallest, "root").select("node", "component_id")
-    out = own.select("id", "node", F.size("shingles").cast("long").alias("n_shingles")).join(components, "node", "left")
+    out = own.select("id", "node", "size").join(components, "node", "left")
     component = F.when(F.col("node").isNull(), F.col("id")).otherwise(F.col("component_id"))
     return out.select(
         F.col("id").alias(id_column),
-        "n_shingles",
+        F.col("size").cast("long").alias("n_shingles"),
         component.alias("component_id"),
         F.col("id").eqNullSafe(component).alias("kept"),
     )
