@@ -27,6 +27,8 @@ OFFSET = 1_000_000
 INNER_STEPS = 6
 #: A residual of so many roundings of the largest eigenvalue counts as zero.
 ROUNDINGS = 64
+#: Rows that make a task of a pass worth its own partial sums.
+ROWS_PER_TASK = 20_000
 #: Components with a smaller share of the variance than this are rounding, not data.
 LEAST_SHARE = 1e-12
 
@@ -190,7 +192,9 @@ def whiten(
         return empty
     own = good.filter(F.size("v") == usual.length).select("id", whole_numbers(F.col("v")).alias("x"))
     fitted = own.select("x").distinct().checkpoint()
-    centre = Centre(fitted.count(), summed(fitted, lambda x: x.sum(axis=0), usual.length, "long"))
+    n = fitted.count()
+    fitted = fitted.coalesce(n // ROWS_PER_TASK + 1)
+    centre = Centre(n, summed(fitted, lambda x: x.sum(axis=0), usual.length, "long"))
     times = covariance_product(fitted, centre)
     variances = summed(fitted, lambda x: ((centre.deviations(x) / centre.n) ** 2).sum(axis=0), usual.length, "double")
     trace = float(variances.sum()) / centre.n
