@@ -34,7 +34,7 @@ from profitmart.plans.publish import publish_star as publish_star_tables
 from profitmart.session import output_root
 from profitmart.sources import csv_drops
 from profitmart.sources.tables import SourceTables
-from profitmart.streaming import runs
+from profitmart.streaming import return_bursts, runs
 
 
 def star_of(spark: SparkSession, source_dir: str) -> Star:
@@ -485,6 +485,12 @@ def stream_daily_store_revenue(spark: SparkSession, source_dir: str) -> DataFram
     )
 
 
+def stream_return_bursts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return return_bursts.run_return_bursts(
+        spark, f"{source_dir}/store_sales.parquet", _stream_out(spark, source_dir, "return_bursts")
+    )
+
+
 def stream_purchase_cost_updates(spark: SparkSession, source_dir: str) -> DataFrame:
     return runs.run_purchase_cost_updates(
         spark, f"{source_dir}/purchase_lines.parquet", _stream_out(spark, source_dir, "purchase_cost_updates")

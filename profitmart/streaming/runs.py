@@ -65,7 +65,13 @@ def run_purchase_cost_updates(
 def run_daily_store_revenue(
     spark: SparkSession, sales_path: str, out: str, max_files: int | None = None
 ) -> DataFrame:
-    """Every store and day with a line in time. ``sales_stream.closed_days`` tells which are final."""
+    """Every store and day with a line in time. Days that can no longer change are also written to ``final``, once."""
     days = ss.daily_store_revenue(_stream(spark, sales_path, max_files))
     current = _upsert_and_read(spark, days, out, ["Store", "SalesDate"])
-    return current.where(F.col("lines") > 0).select("Store", "SalesDate", "lines", "units", "revenue_net")
+    columns = ["Store", "SalesDate", "lines", "units", "revenue_net"]
+    latest = current.agg(F.max(F.unix_micros("last_arrival"))).first()[0]
+    if latest is not None:
+        final = ss.closed_days(current).where(F.col("lines") > 0).select(*columns)
+        same = (F.col("Store") == F.col("known_Store")) & (F.col("SalesDate") == F.col("known_SalesDate"))
+        ss.write_final(final, f"{out}/final", latest, same)
+    return current.where(F.col("lines") > 0).select(*columns)

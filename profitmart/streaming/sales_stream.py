@@ -109,8 +109,10 @@ def append_new_lines(stream: DataFrame, out_path: str, checkpoint: str, availabl
         new = batch.distinct().withColumn("arrival_date", utc_date(F.col("ArrivedAt")))
         if path_exists(batch.sparkSession, table):
             dates = [row[0] for row in new.select("arrival_date").distinct().collect()]
-            known = stored_lines(batch.sparkSession, table, batch.schema)
-            known = known.where((F.col("batch_id") < batch_id) & F.col("arrival_date").isin(dates))
+            arrived = F.col("arrival_date").isin([date for date in dates if date])
+            if None in dates:
+                arrived = F.col("arrival_date").isNull() | arrived
+            known = stored_lines(batch.sparkSession, table, batch.schema).where((F.col("batch_id") < batch_id) & arrived)
             same = reduce(and_, (new[name].eqNullSafe(known[name]) for name in batch.columns))
             new = new.join(known, same, "left_anti")
         new.write.mode("overwrite").partitionBy("arrival_date").parquet(f"{table}/batch_id={batch_id}")
@@ -123,6 +125,20 @@ def append_new_lines(stream: DataFrame, out_path: str, checkpoint: str, availabl
     return writer.start()
 
 
+def write_final(rows: DataFrame, path: str, upto: int, same: Column) -> None:
+    """Write final rows that were not written before, to ``upto=<arrival time>``.
+
+    ``same`` compares a row with a written one, whose columns are named
+    ``known_...``. A run that is repeated after a stop replaces its own folder.
+    """
+    spark = rows.sparkSession
+    if path_exists(spark, path):
+        schema = StructType([*rows.schema.fields, StructField("upto", LongType())])
+        known = spark.read.schema(schema).parquet(path).where(F.col("upto") < upto)
+        rows = rows.join(known.select(*(F.col(name).alias(f"known_{name}") for name in rows.columns)), same, "left_anti")
+    rows.write.mode("overwrite").parquet(f"{path}/upto={upto}")
+
+
 def stored_lines(spark: SparkSession, table: str, schema) -> DataFrame:
     """The lines of :func:`append_new_lines` with their ``batch_id`` and ``arrival_date``."""
     keys = StructType([StructField("batch_id", LongType()), StructField("arrival_date", DateType())])

@@ -5,12 +5,14 @@ from __future__ import annotations
 import datetime as dt
 import os
 import tempfile
+from collections import defaultdict
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from oracle import assert_same_rows
-from profitmart.streaming import runs
+from profitmart.streaming import return_bursts, runs
 from profitmart.streaming import sales_stream as ss
 
 
@@ -106,3 +108,73 @@ def test_empty_inbox_gives_empty_tables(spark, run):
     inbox = os.path.join(work, "inbox")
     os.makedirs(inbox)
     assert run(spark, inbox, os.path.join(work, "out")).count() == 0
+
+
+def test_lines_without_an_arrival_time_are_kept_once(spark, small_dir, arrivals):
+    """Made-up case: the same lines, without an arrival time, come in two batches."""
+    work = tempfile.mkdtemp(prefix="stream-null-")
+    lines = spark.read.parquet(arrivals[0][0]).limit(5).distinct().withColumn("ArrivedAt", F.lit(None).cast("timestamp"))
+    for _ in range(2):
+        lines.coalesce(1).write.mode("append").parquet(f"{work}/inbox")
+        result = runs.run_distinct_sale_lines(spark, f"{work}/inbox", f"{work}/out", max_files=1)
+    assert result.count() == lines.count() > 0
+
+
+def test_days_are_final_once(spark, small_dir, arrivals):
+    work = tempfile.mkdtemp(prefix="stream-final-")
+    inbox, out = f"{work}/inbox", f"{work}/out"
+    for count in (1, 2, 4):
+        _feed(arrivals[0], count, inbox)
+        result = runs.run_daily_store_revenue(spark, inbox, out)
+        runs.run_daily_store_revenue(spark, inbox, out)  # nothing new
+    final = [tuple(r)[:5] for r in spark.read.parquet(f"{out}/final").collect()]
+    assert len(final) == len(set(final)) > 0 and len({r[:2] for r in final}) == len(final)
+    assert set(final) <= {tuple(r) for r in result.collect()}
+
+
+def expected_bursts(rows):
+    """Runs of different returns in time, day by day."""
+    kept = defaultdict(list)
+    for row in {tuple(row) for row in rows}:
+        row = dict(zip(rows[0].__fields__, row))
+        if (row["SalesQuantity"] or 0) < 0 and None not in (row["Store"], row["SalesDate"]):
+            if row["ArrivedAt"] < dt.datetime.combine(row["SalesDate"], dt.time()) + dt.timedelta(days=8):
+                kept[row["Store"]].append((row["SalesDate"], -row["SalesQuantity"], row["SalesDollars"]))
+    out = set()
+    for store, found in kept.items():
+        runs_ = []
+        for day, units, dollars in sorted(found, key=lambda r: r[0]):
+            if runs_ and (day - runs_[-1][-1][0]).days <= 1:
+                runs_[-1].append((day, units, dollars))
+            else:
+                runs_.append([(day, units, dollars)])
+        for run in runs_:
+            if len(run) >= 3:
+                values = [-dollars for _, _, dollars in run if dollars is not None]
+                out.add((store, run[0][0], run[-1][0], len(run), sum(u for _, u, _ in run), round(sum(values), 2) if values else None))
+    return out
+
+
+@pytest.mark.parametrize("batches", [(4,), (1, 3, 4)])
+def test_return_bursts(spark, small_dir, arrivals, batches):
+    """Half of the lines are made returns, so that there are bursts; some come twice."""
+    work = tempfile.mkdtemp(prefix="stream-bursts-")
+    rows = []
+    for count in range(1, 5):
+        lines = spark.read.parquet(arrivals[0][count - 1])
+        units = F.when(F.pmod(F.xxhash64(*lines.columns), F.lit(2)) == 0, -F.abs("SalesQuantity")).otherwise(F.col("SalesQuantity"))
+        lines = lines.withColumn("SalesQuantity", units.cast("int"))
+        lines.union(lines.limit(20)).coalesce(1).write.parquet(f"{work}/lines/{count}")
+        rows += lines.collect()
+    taken = 0
+    for count in batches:
+        for k in range(taken + 1, count + 1):
+            spark.read.parquet(f"{work}/lines/{k}").coalesce(1).write.mode("append").parquet(f"{work}/inbox")
+        taken = count
+        got = return_bursts.run_return_bursts(spark, f"{work}/inbox", f"{work}/out", max_files=1)
+    have = {(*tuple(r)[:5], None if r.value_returned is None else round(r.value_returned, 2)) for r in got.collect()}
+    assert have == expected_bursts(rows) and have
+    final = spark.read.parquet(f"{work}/out/final").collect()
+    assert len({(r.Store, r.burst_start) for r in final}) == len(final) > 0
+    late = return_bursts.late_returns(return_bursts.stored_returns(spark, f"{work}/out", lines.schema))
+    assert late.agg(F.sum("late_returns")).first()[0] > 0
