@@ -115,7 +115,7 @@ def span_features(text: str, tokens: list[tuple[int, int]], i: int, j: int) -> l
     digits = digits_of(span)
     before = text[tokens[i - 1][0] : tokens[i - 1][1]].lower() if i else ""
     form = form_of(span, digits)
-    shape = re.sub(r"([aA])\1+", r"\1", span[:24].translate(SHAPE))
+    shape = re.sub(r"([aA])\1+", r"\1", span.translate(SHAPE))[:24]
     return [
         f"form {form}",
         f"form {form} digits {min(len(digits), 20)}",
