@@ -277,20 +277,21 @@ def find_licences(documents: DataFrame, model: LicenceModel, text: str = "text")
     Adds the line number ``paragraph``, its text ``line``, the ``family``
     (``unknown`` for licences of no family in :data:`TEMPLATES`), the
     ``probability`` that it is a licence and the ``template_share`` that
-    confirms it. Null and empty texts have no such paragraph; repeated rows and
-    lines are all reported.
+    confirms it; columns of these names are replaced. Null and empty texts have
+    no such paragraph; repeated rows and lines are all reported.
     """
-    own = [name for name in documents.columns if name not in (text, "paragraph", "line")]
-
-
+    added = ("paragraph", "line", "family", "probability", "template_share")
+    own = [name for name in documents.columns if name not in (text, *added)]
+    # In one column, so that no name clashes with those that the classifier adds.
+    kept = documents.select(F.struct(*(F.col(f"`{name}`") for name in own)).alias("own"), F.col(text).alias("text"))
     # The needed words as whole words; one pass over most texts is all they take.
     possible = rf"(?i)(?<![a-z0-9])(?:{'|'.join(model.needed)})(?![a-z0-9])"
-    lines = paragraphs(documents.select(*own, text).filter(F.col(text).rlike(possible)), text).drop(text).filter(F.col("line").rlike(possible))
+    lines = paragraphs(kept.filter(F.col("text").rlike(possible)), "text").drop("text").filter(F.col("line").rlike(possible))
     rated = model.stages.transform(lines.withColumn("terms", terms_of(F.col("line"), model.common)))
     chances = vector_to_array("probability")
     licences = F.slice(chances, 2, len(TEMPLATES))
     likeliest = F.element_at(F.array(*map(F.lit, TEMPLATES)), F.array_position(licences, F.array_max(licences)).cast("int"))
-    found = rated.select(*own, "paragraph", "line", likeliest.alias("family"), (1 - chances[0]).alias("probability"))
+    found = rated.select(*(F.col(f"own.`{name}`") for name in own), "paragraph", "line", likeliest.alias("family"), (1 - chances[0]).alias("probability"))
     line, family = F.col("line"), F.col("family")
 
     def fits(family: Column) -> Column:
