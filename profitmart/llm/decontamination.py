@@ -29,7 +29,8 @@ LETTERS = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256)).lo
 #: Text in one segment. A longer document is a segment of its own.
 SEGMENT_BYTES = 2_000_000
 #: Test items' text that is sent to the workers at once; larger sets are searched in blocks.
-ITEM_BYTES = 32 << 20
+#: A worker cuts it into windows, which take about 17 times as much memory.
+ITEM_BYTES = 4 << 20
 #: Free positions between documents, so that no match reaches from one into the next. The slack is at most this.
 GAP = 16
 #: Places that are followed at once in a segment.
@@ -130,12 +131,11 @@ def follow(postings: np.ndarray, sought: np.ndarray, slack: int) -> tuple[np.nda
 
 def search(index: DataFrame, items: list[tuple], item_type, window: int, slack: int | None) -> DataFrame:
     """Matches of the given items (id and text), as :func:`find_passages` returns them."""
-    known, by_length = windows_of([(text or "").encode() for _, text in items], window)
-    sent = index.sparkSession.sparkContext.broadcast((pa.array(known, pa.string()), by_length, [x for x, _ in items]))
+    sent = index.sparkSession.sparkContext.broadcast(items)
 
     def matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, by_length, item_ids = sent.value
-        item_ids = pa.array(item_ids, schema_item)
+        known, by_length = windows_of([(text or "").encode() for _, text in sent.value], window)
+        known, item_ids = pa.array(known, pa.string()), pa.array([x for x, _ in sent.value], schema_item)
         for batch in batches:
             for i in range(batch.num_rows):
                 segment, ids, sizes, words, counts, steps = (column[i] for column in batch.columns)
