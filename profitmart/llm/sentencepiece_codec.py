@@ -23,6 +23,7 @@ from array import array
 from collections.abc import Iterable
 from functools import lru_cache
 from itertools import pairwise
+from sys import getsizeof
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -31,8 +32,10 @@ from pyspark.sql import functions as F
 SPACE = "▁"
 #: Spaces and the characters up to the next space: the units encoded on their own.
 WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
-#: Words and token pairs that a worker remembers before it starts afresh.
+#: Token pairs that a worker remembers before it starts afresh.
 REMEMBERED = 600_000
+#: Memory that a worker gives to the ids of known words, and the longest word worth it.
+WORD_BYTES, LONGEST_WORD = 120 << 20, 100
 
 
 def cut_pattern(pieces: Iterable[str]) -> re.Pattern:
@@ -74,7 +77,7 @@ class Codec(dict):
                 # Its length, itself, whether it stays apart from tokens before it, and its packed id.
                 self.tokens.add_word(piece, (len(piece), piece, {}, struct.pack("<I", self.ids[piece])))
         self.tokens.make_automaton()
-        self.pairs = 0
+        self.pairs = self.held = 0
         self.bytes_of = [b"" if s else p.replace(SPACE, " ").encode() for p, s in zip(pieces, special)]
         for value, i in self.byte_ids.items():
             self.bytes_of[i] = bytes([value])
@@ -95,15 +98,12 @@ class Codec(dict):
 
     def __missing__(self, word: str) -> bytes:
         """Fill the prefix table of a word and read its ids backwards."""
-        if len(self) > REMEMBERED:
-            self.clear()
         if self.pairs > REMEMBERED:
             self.pairs = 0
             for _, _, apart, _ in self.tokens.values():
                 apart.clear()
         if cuts := [m.end() for m in self.cut.finditer(word)]:
-            packed = self[word] = b"".join([self[word[a:b]] for a, b in pairwise([0, *cuts, len(word)])])
-            return packed
+            return self.remember(word, b"".join([self[word[a:b]] for a, b in pairwise([0, *cuts, len(word)])]))
         last: list = [None, *word]  # last[i]: last token of the first i characters; at first, its last character
         ids: list = [None] * len(last)
         for stop, (size, token, apart, packed) in self.tokens.iter(word):
@@ -125,7 +125,16 @@ class Codec(dict):
             found.append(ids[at] or b"".join(struct.pack("<I", self.byte_ids[b]) for b in last[at].encode()))
             at -= len(last[at])
         found.reverse()
-        packed = self[word] = b"".join(found)
+        return self.remember(word, b"".join(found))
+
+    def remember(self, word: str, packed: bytes) -> bytes:
+        """Keep the ids of a word unless it is long. All words are forgotten when they take too much memory."""
+        if len(word) <= LONGEST_WORD:
+            self.held += getsizeof(word) + getsizeof(packed) + 100  # and its share of the table
+            if self.held > WORD_BYTES:
+                self.clear()
+                self.held = 0
+            self[word] = packed
         return packed
 
     def encode(self, text: str) -> bytes:

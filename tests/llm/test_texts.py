@@ -9,6 +9,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from profitmart.llm import licences, main_text, personal_data, repetition, sentencepiece_codec
 
@@ -208,6 +209,14 @@ def test_tags_close_their_elements_at_any_depth():
     assert [b.above for b in main_text.leaf_blocks(lines)][1:] == [{"<p>"}]
 
 
+def test_licences_beside_columns_of_the_same_names(spark):
+    names = ("family", "probability", "features", "prediction", "rawPrediction", "terms")
+    frame = documents(spark, "Some text.\nSPDX-License-Identifier: MIT", None).withColumns({name: F.lit(7) for name in names})
+    rows = licences.find_licences(frame, licences.train(spark, frame)).collect()
+    assert [(r.doc_id, r.paragraph, r.family, r.features, r.terms) for r in rows] == [(0, 1, "mit", 7, 7)]
+    assert rows[0].probability < 1.01
+
+
 def test_licences_of_odd_rows(spark):
     ordinary = ["The town lies on a river and has a market.", "All who came had a good time in the public garden."]
     stated = {
