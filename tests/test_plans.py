@@ -13,7 +13,10 @@ WRITING = {
     "enrich_sales", "publish_star", "full_refresh", "incremental_fact_refresh", "ingest_all_counts",
     "csv_file_validation", "ingest_sales_csv", "ingest_purchases_csv", "ingest_price_catalog_csv",
     "csv_to_star", "ranking_report", "audit_orphans", "ingest_opening_stock_csv", "ingest_closing_stock_csv", "ingest_invoices_csv", "store_assortment_clusters",
+    "product_history",
 }
+# Arrow-batched Python is allowed only over one row per product.
+PYTHON_PER_PRODUCT = {"product_demand_levels"}
 # Single-partition steps allowed only over small bounded inputs: top-n rows,
 # the store list, the product catalog, the twelve months of a calendar.
 BOUNDED_SINGLE_PARTITION = {
@@ -40,7 +43,11 @@ def test_plan_shape(spark, small_dir, name):
     plan = _plan(getattr(jobs, name)(spark, small_dir))
     assert "CartesianProduct" not in plan
     assert "BroadcastNestedLoopJoin" not in plan
-    assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+    assert "BatchEvalPython" not in plan
+    if name in PYTHON_PER_PRODUCT:
+        assert plan.index("ArrowEvalPython") < plan.index("collect_list")  # above the aggregate
+    else:
+        assert "ArrowEvalPython" not in plan
     if name not in BOUNDED_SINGLE_PARTITION:
         assert "SinglePartition" not in plan, plan
 
