@@ -1,9 +1,9 @@
 """Licence statements in documents.
 
-Each paragraph (line) is classified by sparse logistic regression over its
-words and word pairs: one class for every licence family, one for all other
-licences, and one for text that is no licence. A paragraph counts only if it is
-a licence with a probability that ordinary held-out paragraphs do not reach. It
+Each paragraph is classified by sparse logistic regression over its words and
+word pairs. A paragraph is a line, or several if a notice is wrapped over them.
+There is one class for every licence family, one for all other licences, and one
+for text that is no licence. A paragraph counts only if it is a licence with a probability that ordinary held-out paragraphs do not reach. It
 belongs to the likeliest family if it has words that only this family's licences
 have, and shares at least half of its word pairs with one of the family's
 templates, or the template with it. What has the form of a licence statement
@@ -36,6 +36,8 @@ COMMON_SHARE = 0.005
 #: Different texts whose paragraphs stand for ordinary text in training.
 BACKGROUND_DOCUMENTS = 300
 VARIANTS = 30
+#: Characters from which on a line may have been wrapped before a capital letter.
+WRAPPED_LENGTH = 50
 
 #: Statements and notices by which texts name their licence.
 TEMPLATES = {
@@ -49,6 +51,7 @@ TEMPLATES = {
         "Released under the MIT License.",
         "Licensed under the MIT License. See LICENSE in the project root for license information.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files, to deal in the Software without restriction",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files, to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so",
         "SPDX-License-Identifier: MIT",
     ),
     "bsd": (
@@ -180,10 +183,39 @@ class LicenceModel:
     needed: list[str]
 
 
-def paragraphs(documents: DataFrame, text: str) -> DataFrame:
-    """All lines of all documents with their numbers; the other columns are repeated."""
-    line = F.posexplode(F.split(text, "\n")).alias("paragraph", "line")
-    return documents.select("*", line)
+def paragraphs(documents: DataFrame, text: str, possible: str) -> DataFrame:
+    """The paragraphs that match ``possible``, each with the number of its first line; the other columns are repeated.
+
+    A line goes on in the next one if both match, it does not end a sentence, and it is long enough to have been
+    wrapped or the next one begins in lower case. So a wrapped notice is one paragraph, without the text around it,
+    and short statements on lines of their own stay apart.
+    """
+    matching = F.filter(
+        F.transform(F.split(text, "\n"), lambda line, number: F.struct(number.alias("number"), line.alias("line"))),
+        lambda line: line["line"].rlike(possible),
+    )
+
+    def starts(line: Column, before: Column) -> Column:
+        follows = (before["number"] == line["number"] - 1) & ~before["line"].rlike(r"[.!?][^\p{L}\p{N}]*$")
+        wrapped = (F.length(before["line"]) >= WRAPPED_LENGTH) | line["line"].rlike(r"^[^\p{L}\p{N}]*\p{Ll}")
+        return F.when(~F.coalesce(follows & wrapped, F.lit(False)), line["number"])
+
+    def pieces(lines: Column) -> Column:
+        none = F.array(F.lit(None).cast("struct<number: int, line: string>"))
+        before = F.slice(F.concat(none, lines), 1, F.size(lines))
+        firsts = F.zip_with(lines, before, starts)
+        places = F.filter(F.transform(firsts, lambda first, place: F.when(first.isNotNull(), place + 1)), lambda place: place.isNotNull())
+        ends = F.concat(F.slice(places, 2, F.size(lines)), F.array(F.size(lines) + 1))
+
+        def piece(start: Column, end: Column) -> Column:
+            own = F.slice(lines, start, end - start)
+            return F.struct(own[0]["number"].alias("paragraph"), F.array_join(own["line"], "\n").alias("line"))
+
+        return F.zip_with(places, ends, piece)
+
+    # An array of one, so that the lines are searched once and not for every paragraph.
+    joined = F.flatten(F.transform(F.array(matching), pieces))
+    return documents.select("*", F.inline(joined))
 
 
 def template_share(paragraph: Column, family: Column) -> Column:
@@ -250,7 +282,7 @@ def train(spark: SparkSession, documents: DataFrame, text: str = "text", backgro
     """
     sample = different_texts(documents, text, background)
     matches = template_share(F.col("line"), F.lit("unknown"))
-    ordinary = paragraphs(sample, text).select("line").filter((F.length("line") > 0) & (matches < 0.5)).coalesce(1).cache()
+    ordinary = sample.select(F.explode(F.split(text, "\n")).alias("line")).filter((F.length("line") > 0) & (matches < 0.5)).coalesce(1).cache()
     holding = ordinary.select(F.explode(F.array_distinct(words_of(F.col("line")))).alias("word")).groupBy("word").count()
     least = max(5, COMMON_SHARE * ordinary.count())
     common = [row["word"] for row in holding.filter(F.col("count") > least).collect()]
@@ -274,7 +306,7 @@ def train(spark: SparkSession, documents: DataFrame, text: str = "text", backgro
 def find_licences(documents: DataFrame, model: LicenceModel, text: str = "text") -> DataFrame:
     """Every paragraph that states a licence, with the documents' other columns.
 
-    Adds the line number ``paragraph``, its text ``line``, the ``family``
+    Adds the number of its first line as ``paragraph``, its text ``line``, the ``family``
     (``unknown`` for licences of no family in :data:`TEMPLATES`), the
     ``probability`` that it is a licence and the ``template_share`` that
     confirms it; columns of these names are replaced. Null and empty texts have
@@ -286,7 +318,7 @@ def find_licences(documents: DataFrame, model: LicenceModel, text: str = "text")
     kept = documents.select(F.struct(*(F.col(f"`{name}`") for name in own)).alias("own"), F.col(text).alias("text"))
     # The needed words as whole words; one pass over most texts is all they take.
     possible = rf"(?i)(?<![a-z0-9])(?:{'|'.join(model.needed)})(?![a-z0-9])"
-    lines = paragraphs(kept.filter(F.col("text").rlike(possible)), "text").drop("text").filter(F.col("line").rlike(possible))
+    lines = paragraphs(kept.filter(F.col("text").rlike(possible)), "text", possible).drop("text")
     rated = model.stages.transform(lines.withColumn("terms", terms_of(F.col("line"), model.common)))
     chances = vector_to_array("probability")
     licences = F.slice(chances, 2, len(TEMPLATES))

@@ -231,6 +231,30 @@ def test_licences_of_odd_rows(spark):
     assert all(r.paragraph == 1 and r.probability > 0.5 and r.template_share >= 0.5 for r in found)
 
 
+def test_wrapped_licence_notices_are_whole(spark):
+    notices = {
+        "mit": """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is""",
+        "gpl": """ * This program is free software: you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License as published by
+ * the Free Software Foundation, either version 3 of the License, or
+ * (at your option) any later version.""",
+    }
+    texts = [f"The town lies on a river.\n\n{notice}\n\nIt has a market." for notice in notices.values()]
+    apart = "SPDX-License-Identifier: MIT\nSPDX-License-Identifier: Apache-2.0"
+    frame = documents(spark, *texts, apart, *texts[:1])
+    found = licences.find_licences(frame, licences.train(spark, frame)).collect()
+    assert sorted((r.doc_id, r.paragraph, r.family, r.line) for r in found) == [
+        (0, 2, "mit", notices["mit"]),
+        (1, 2, "gpl", notices["gpl"]),
+        *((2, i, family, line) for i, (family, line) in enumerate(zip(("mit", "apache"), apart.split("\n")))),
+        (3, 2, "mit", notices["mit"]),
+    ]
+
+
 def test_licences_of_no_family_are_unknown(spark):
     stated = [
         "Licensed under the Eclipse Public License, Version 2.0.",
