@@ -294,13 +294,15 @@ def train(spark: SparkSession, documents: DataFrame, text: str = "text", backgro
     features = counted.transform(rows).cache()
     fitted = LogisticRegression(family="multinomial", regParam=0.001, elasticNetParam=1.0, maxIter=40).fit(features.filter(~held_out))
     licence = 1 - vector_to_array("probability")[0]
-    others = fitted.transform(features.filter(held_out & (F.col("label") == 0)))
-    reached = others.agg(F.percentile_approx(licence, 0.999, 10000)).first()[0]
+    # Ordinary paragraphs hardly ever reach the least probability, and nearly all licences do.
+    ordinary_reach = F.percentile_approx(F.when(F.col("label") == 0, licence), 0.999, 10000)
+    licences_reach = F.percentile_approx(F.when(F.col("label") > 0, licence), 0.01, 10000)
+    least_chance = fitted.transform(features.filter(held_out)).agg(F.least(ordinary_reach, licences_reach)).first()[0]
     features.unpersist()
     rows.unpersist()
     ordinary.unpersist()
     needed = needed_words(counted.vocabulary, fitted)
-    return LicenceModel(PipelineModel([counted, fitted]), common, max(0.5, reached or 0.0), needed)
+    return LicenceModel(PipelineModel([counted, fitted]), common, max(0.5, least_chance or 0.0), needed)
 
 
 def find_licences(documents: DataFrame, model: LicenceModel, text: str = "text") -> DataFrame:
