@@ -29,7 +29,7 @@ from profitmart.operators import (
     trends,
 )
 from profitmart.operators.star import Scope, Star
-from profitmart.plans import incremental, ingest, product_history as history, refresh
+from profitmart.plans import assortment, incremental, ingest, product_history as history, refresh
 from profitmart.plans.publish import publish_star as publish_star_tables
 from profitmart.session import output_root
 from profitmart.sources import csv_drops
@@ -449,6 +449,15 @@ def product_history(spark: SparkSession, source_dir: str) -> DataFrame:
     return job.history()
 
 
+def distinct_items_by_scope(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store daily sketches of the items sold and merge them per store and month, per store, per month and in all."""
+    root = output_root(spark, source_dir) + "/assortment"
+    job = assortment.DailyAssortment(spark, SourceTables(spark, source_dir).store_sales, root)
+    job.run(incremental.QUARTERS)
+    job.run()
+    return job.by_store_and_month()
+
+
 # --- streams -------------------------------------------------------------------------
 
 def _stream_out(spark: SparkSession, source_dir: str, name: str) -> str:
