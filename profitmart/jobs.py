@@ -433,7 +433,7 @@ def full_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def incremental_fact_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     """Merge the lines of each quarter, then all later ones, into the fact; a later run takes what has arrived since."""
-    root = output_root(spark, source_dir) + "/incremental"
+    root = output_root(spark, source_dir) + "/incremental_fact"
     job = incremental.IncrementalFact(spark, SourceTables(spark, source_dir), root)
     job.run(incremental.QUARTERS)
     job.run()

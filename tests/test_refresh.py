@@ -152,3 +152,24 @@ def test_inputs_with_similar_paths_get_different_folders(spark):
 
     assert output_root(spark, "/data/sf0.1") != output_root(spark, "/data/sf0_1")
     assert output_root(spark, "/data/sf0.1/") == output_root(spark, "/data/sf0.1")
+
+
+def test_incremental_rewrites_only_items_whose_cost_moved(spark, small_dir):
+    whole = SourceTables(spark, small_dir)
+    cut = dt.datetime(2016, 7, 1, tzinfo=dt.timezone.utc)
+    few = F.pmod(F.xxhash64(F.trim("InventoryId")), F.lit(8)) == 0
+    arriving = (F.col("ArrivedAt") < F.lit(cut)) | few
+    part = SourceTables(
+        spark,
+        small_dir,
+        {"store_sales": whole.store_sales.where(arriving), "purchase_lines": whole.purchase_lines.where(arriving)},
+    )
+    root = tempfile.mkdtemp(prefix="incremental-")
+    job = incremental.IncrementalFact(spark, part, root)
+    job.run([cut, dt.datetime(2100, 1, 1, tzinfo=dt.timezone.utc)])
+    star = Star(part)
+    assert sorted(map(repr, job.fact().select(star.fact_sales.columns).collect())) == sorted(map(repr, star.fact_sales.collect()))
+    assert sorted(map(repr, job.cost_table().collect())) == sorted(map(repr, star.cost_basis.collect()))
+    written = spark.read.parquet(f"{root}/fact_rows/batch=2")
+    named = F.pmod(F.xxhash64("inventory_fk"), F.lit(8)) == 0
+    assert 0 < written.count() == written.where(named).count() < 0.5 * job.fact().count()
