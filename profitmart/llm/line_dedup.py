@@ -66,14 +66,18 @@ def seen_again(texts: DataFrame, size: int) -> np.ndarray:
                 names=["slice", "seen", "again"],
             )
 
-    def merge(rows: pa.Table) -> pa.Table:
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Rows come one batch at a time, so a slice takes the same memory however many lines there are.
         once, twice = np.zeros(SLICE_BITS, bool), np.zeros(SLICE_BITS, bool)
-        for seen, again in zip(rows["seen"], rows["again"]):
-            seen = np.frombuffer(seen.as_py(), "<u4")
-            twice[seen[once[seen]]] = True
-            twice[np.frombuffer(again.as_py(), "<u4")] = True
-            once[seen] = True
-        return pa.table({"slice": rows["slice"][:1], "bits": pa.array([np.packbits(twice).tobytes()], pa.binary())})
+        for batch in batches:
+            own = batch["slice"][:1]
+            for seen, again in zip(batch["seen"], batch["again"]):
+                seen = np.frombuffer(seen.as_py(), "<u4")
+                twice[seen[once[seen]]] = True
+                twice[np.frombuffer(again.as_py(), "<u4")] = True
+                once[seen] = True
+        bits = pa.array([np.packbits(twice).tobytes()], pa.binary())
+        yield pa.RecordBatch.from_arrays([own, bits], names=["slice", "bits"])
 
     filled = texts.mapInArrow(fill, "slice int, seen binary, again binary")
     merged = filled.groupBy("slice").applyInArrow(merge, "slice int, bits binary")
