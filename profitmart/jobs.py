@@ -31,6 +31,7 @@ from profitmart.operators import (
 from profitmart.operators.star import Scope, Star
 from profitmart.plans import assortment, incremental, ingest, product_history as history, refresh
 from profitmart.plans.publish import publish_star as publish_star_tables
+from profitmart.plans.scope_layout import files_per_value, lay_out
 from profitmart.session import output_root
 from profitmart.sources import csv_drops
 from profitmart.sources.tables import SourceTables
@@ -419,6 +420,13 @@ def publish_star(spark: SparkSession, source_dir: str) -> DataFrame:
     return publish_star_tables(star_of(spark, source_dir).tables(), root, spark).row_counts()
 
 
+def star_scope_layout(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish the star, lay its fact out for store and product filters, and count the files each store and product needs."""
+    root = output_root(spark, source_dir) + "/scope_layout"
+    published = publish_star_tables(star_of(spark, source_dir).tables(), root, spark)
+    return files_per_value(lay_out(published.fact_sales, f"{root}/fact_by_scope"))
+
+
 def csv_to_star(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load all raw CSV files, build and publish the star from them, and return its fact."""
     root = output_root(spark, source_dir) + "/from_csv"

@@ -13,7 +13,7 @@ WRITING = {
     "enrich_sales", "publish_star", "full_refresh", "incremental_fact_refresh", "ingest_all_counts",
     "csv_file_validation", "ingest_sales_csv", "ingest_purchases_csv", "ingest_price_catalog_csv",
     "csv_to_star", "ranking_report", "audit_orphans", "ingest_opening_stock_csv", "ingest_closing_stock_csv", "ingest_invoices_csv", "store_assortment_clusters",
-    "product_history",
+    "product_history", "star_scope_layout",
 }
 # Arrow-batched Python is allowed only over one row per product.
 PYTHON_PER_PRODUCT = {"product_demand_levels"}
