@@ -28,6 +28,8 @@ from profitmart.session import shared_dir
 LETTERS = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256)).lower()
 #: Text in one segment. A longer document is a segment of its own.
 SEGMENT_BYTES = 2_000_000
+#: Segments in one Parquet row group, which is held in memory as a whole when it is written or read.
+SEGMENTS_PER_GROUP = 4
 #: Test items' text that is sent to the workers at once; larger sets are searched in blocks.
 #: A worker cuts it into windows, which take about 17 times as much memory.
 ITEM_BYTES = 4 << 20
@@ -80,7 +82,8 @@ def build_index(documents: DataFrame, id_column: str = "doc_id", text: str = "te
         StructField("steps", whole),
     ])
     folder = f"{shared_dir(spark)}/profitmart/indexes/{uuid.uuid4().hex}"
-    documents.select(id_column, text).mapInArrow(segments, schema).write.option("compression", "zstd").parquet(folder)
+    rows = documents.select(id_column, text).mapInArrow(segments, schema)
+    rows.write.option("compression", "zstd").option("parquet.block.row.count.limit", SEGMENTS_PER_GROUP).parquet(folder)
     return spark.read.schema(schema).parquet(folder)
 
 

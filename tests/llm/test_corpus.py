@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import random
 from collections import Counter, defaultdict
+from urllib.parse import urlparse
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -82,6 +84,15 @@ def test_common_lines_equal_counting_all(spark, keep_first):
     assert line_dedup.drop_common_lines(frame.limit(0)).count() == 0
 
 
+def test_index_is_written_in_small_row_groups(spark):
+    words = F.transform(F.sequence(F.lit(1), F.lit(300_000)), lambda i: F.hex(i * 7 + F.col("doc_id")))
+    documents = spark.range(12, numPartitions=1).withColumnRenamed("id", "doc_id").withColumn("text", F.array_join(words, " "))
+    files = [pq.ParquetFile(urlparse(path).path).metadata for path in decontamination.build_index(documents).inputFiles()]
+    groups = [own.row_group(i) for own in files for i in range(own.num_row_groups)]
+    assert sum(group.num_rows for group in groups) == 12
+    assert max(group.num_rows for group in groups) <= decontamination.SEGMENTS_PER_GROUP
+
+
 def test_passages_equal_comparing_all_windows(spark):
     draw = random.Random(3)
     words = [f"w{i}" for i in range(40)] + ["the", "of"] * 10
