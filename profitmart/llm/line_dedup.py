@@ -3,18 +3,20 @@
 Two Bloom filters keep most lines from moving. The first holds what was seen
 once, the second what was seen again; they are filled by all tasks, merged
 slice by slice, and the second is sent to all workers. Only lines that it
-suspects are shuffled, with their text, so that the exact count decides.
+suspects are shuffled, each as a cryptographic digest of its key, and their
+count decides. So even lines that all documents share move 16 bytes each.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType, StructField, StructType
 
 from profitmart.llm.blocks import utf8
 from profitmart.session import shared_dir
@@ -80,7 +82,8 @@ def seen_again(texts: DataFrame, size: int) -> np.ndarray:
         yield pa.RecordBatch.from_arrays([own, bits], names=["slice", "bits"])
 
     filled = texts.mapInArrow(fill, "slice int, seen binary, again binary")
-    merged = filled.groupBy("slice").applyInArrow(merge, "slice int, bits binary")
+    # Stored first, as a local iterator alone would have the slices merged one partition after another.
+    merged = filled.groupBy("slice").applyInArrow(merge, "slice int, bits binary").checkpoint()
     out = np.zeros((size // SLICE_BITS, SLICE_BITS // 8), np.uint8)
     for row in merged.toLocalIterator():  # at most the filter's size in all
         out[row["slice"]] = np.frombuffer(row["bits"], np.uint8)
@@ -88,7 +91,7 @@ def seen_again(texts: DataFrame, size: int) -> np.ndarray:
 
 
 def suspects(texts: DataFrame, size: int, again: np.ndarray) -> DataFrame:
-    """One row for each document and key that the filter suspects, with the key's line numbers."""
+    """One row for each document and key that the filter suspects: the key's digest and its line numbers."""
     sent = texts.sparkSession.sparkContext.broadcast(again)
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -105,15 +108,16 @@ def suspects(texts: DataFrame, size: int, again: np.ndarray) -> DataFrame:
             bits = bits_of(keys, size)
             hit = np.flatnonzero(((twice[bits >> 3] >> (7 - (bits & 7)).astype(np.uint8)) & 1).all(axis=1))
             own = batch.select(["id", "digest"]).take(pa.array(np.array(owners, np.int64)[hit]))
+            digests = [blake2b(keys[i], digest_size=16).digest() for i in hit]
             yield pa.RecordBatch.from_arrays(
-                [*own.columns, pa.array([keys[i] for i in hit], pa.binary()).cast(pa.string()), pa.array([lines[i] for i in hit], pa.list_(pa.int32()))],
+                [*own.columns, pa.array(digests, pa.binary()), pa.array([lines[i] for i in hit], pa.list_(pa.int32()))],
                 names=["id", "digest", "key", "lines"],
             )
 
     schema = StructType([
         StructField("id", texts.schema["id"].dataType),
         StructField("digest", LongType()),
-        StructField("key", StringType()),
+        StructField("key", BinaryType()),
         StructField("lines", ArrayType(IntegerType())),
     ])
     return texts.mapInArrow(look_up, schema)

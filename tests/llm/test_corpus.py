@@ -84,6 +84,15 @@ def test_common_lines_equal_counting_all(spark, keep_first):
     assert line_dedup.drop_common_lines(frame.limit(0)).count() == 0
 
 
+def test_shared_lines_move_as_short_keys_however_long_they_are(spark):
+    rows = [(i, i, f"{'Long notice ' * 500}\nown line {i}") for i in range(3)]
+    texts = spark.createDataFrame(rows, "id long, digest long, text string")
+    every_bit = np.full(line_dedup.SLICE_BITS // 8, 255, np.uint8)
+    found = line_dedup.suspects(texts, line_dedup.SLICE_BITS, every_bit).collect()
+    assert {len(r.key) for r in found} == {16}
+    assert sorted(Counter(bytes(r.key) for r in found).values()) == [1, 1, 1, 3]
+
+
 def test_index_is_written_in_small_row_groups(spark):
     words = F.transform(F.sequence(F.lit(1), F.lit(300_000)), lambda i: F.hex(i * 7 + F.col("doc_id")))
     documents = spark.range(12, numPartitions=1).withColumnRenamed("id", "doc_id").withColumn("text", F.array_join(words, " "))
