@@ -9,9 +9,11 @@ each file rule out most files for either filter, and more for both.
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from functools import reduce
 from operator import add
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,6 +31,24 @@ def curve(positions: list[Column]) -> Column:
     ))
 
 
+def with_range(frame: DataFrame, name: str, cuts: list[float], position: str) -> DataFrame:
+    """Add the ``position`` of a column's range: how many cuts are not above the value, 0 for null.
+
+    A binary search finds it. A sum over comparisons with each cut is code that
+    is too long for the JVM to compile, and takes minutes for a few million lines.
+    """
+    ends = sorted(set(cuts))
+    if not ends:
+        return frame.withColumn(position, F.lit(0))
+    search = Bucketizer(
+        splits=[float("-inf"), *map(float, ends), float("inf")], inputCol=name, outputCol=position, handleInvalid="keep"
+    )
+    # A value with many lines has several equal cuts.
+    below = F.array(*(F.lit(count) for count in [0, *(bisect_right(cuts, end) for end in ends)]))
+    found = F.get(below, F.col(position).cast("int"))
+    return search.transform(frame).withColumn(position, F.when(F.col(name).isNull(), 0).otherwise(found))
+
+
 def lay_out(
     fact: DataFrame,
     path: str,
@@ -44,11 +64,10 @@ def lay_out(
     """
     cuts = [i / (1 << BITS) for i in range(1, 1 << BITS)]
     lines, *bounds = fact.agg(F.count("*"), *(F.percentile_approx(name, cuts, 10_000) for name in columns)).first()
-    positions = {
-        f"_{name}": reduce(add, (F.coalesce(F.col(name) >= cut, F.lit(False)).cast("int") for cut in own or []), F.lit(0))
-        for name, own in zip(columns, bounds)
-    }
-    placed = fact.withColumns(positions).withColumn("_place", curve([F.col(name) for name in positions]))
+    placed = fact
+    for name, own in zip(columns, bounds):
+        placed = with_range(placed, name, own or [], f"_{name}")
+    placed = placed.withColumn("_place", curve([F.col(f"_{name}") for name in columns]))
     files = max(FEWEST_FILES, lines // lines_per_file)
     ordered = placed.repartitionByRange(files, "_place", then).sortWithinPartitions("_place", then)
     ordered.select(fact.columns).write.mode("overwrite").parquet(path)

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import glob
+import re
 from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from profitmart.plans.scope_layout import files_per_value, lay_out
+from profitmart.plans.scope_layout import files_per_value, lay_out, with_range
 
 COLUMNS = ("store_fk", "product_fk")
 
@@ -55,3 +56,15 @@ def test_same_rows_and_few_files_for_each_filter(fact, tmp_path):
 def test_no_lines(fact, tmp_path):
     empty = lay_out(fact.limit(0), f"{tmp_path}/empty")
     assert empty.count() == 0 and files_per_value(empty).count() == 0
+
+
+def test_ranges_count_the_cuts_in_code_that_the_jvm_compiles(spark, capsys):
+    cuts = sorted([*range(0, 180, 3), 60, 60, 60])
+    values = [None, -5, 0, 1, 59, 60, 61, 177, 500]
+    frame = with_range(spark.createDataFrame([(value,) for value in values], "value int"), "value", cuts, "position")
+    assert {row.value: row.position for row in frame.collect()} == {
+        value: 0 if value is None else sum(value >= cut for cut in cuts) for value in values
+    }
+    frame.explain("codegen")
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000
