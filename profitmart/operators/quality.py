@@ -21,6 +21,9 @@ from profitmart.session import shared_dir
 from profitmart.sources.schemas import SALES_COLUMNS
 from profitmart.sources.tables import SourceTables
 
+#: Up to so many hashes of repeated lines are sent to all workers; more are joined by a shuffle.
+BROADCAST_LINES = 1_000_000
+
 FOREIGN_KEYS = (
     ("product_fk", "dim_product", "brand"),
     ("vendor_fk", "dim_vendor", "vendor_no"),
@@ -126,8 +129,16 @@ def vendor_name_variants(sources: SourceTables) -> DataFrame:
 
 
 def duplicate_sale_lines(sales: DataFrame) -> DataFrame:
-    """Groups of sale lines equal in all 15 columns (NULL equals NULL), with copies."""
-    return sales.groupBy(*SALES_COLUMNS).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") >= 2)
+    """Groups of sale lines equal in all 15 columns (NULL equals NULL), with copies.
+
+    Whole lines are grouped only if their hash occurs twice, so the tasks that
+    read all lines hold a number for each instead of its texts.
+    """
+    shared_dir(sales.sparkSession)  # names the folder for checkpoints
+    hashed = sales.select(*SALES_COLUMNS, F.xxhash64(*SALES_COLUMNS).alias("_line"))
+    repeated = hashed.groupBy("_line").count().where("count >= 2").select("_line").checkpoint()
+    suspects = hashed.join(F.broadcast(repeated) if repeated.count() <= BROADCAST_LINES else repeated, "_line")
+    return suspects.groupBy(*SALES_COLUMNS).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") >= 2)
 
 
 def out_of_calendar_sales(sales: DataFrame, calendar: Calendar) -> DataFrame:

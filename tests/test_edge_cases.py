@@ -9,7 +9,7 @@ import pytest
 from profitmart.functions.dates import Calendar
 from profitmart.operators import analytics, purchasing, quality
 from profitmart.operators.star import Scope, Star
-from profitmart.sources.schemas import TABLE_DDL
+from profitmart.sources.schemas import SALES_COLUMNS, TABLE_DDL
 from profitmart.sources.tables import SourceTables
 from test_fixtures import CATALOG_DDL, PURCHASE_DDL, SALES_DDL, STOCK_DDL, purchase, sale
 
@@ -146,3 +146,16 @@ def test_repeated_rows_count_once_where_they_are_re_sent(spark):
     invoices = spark.createDataFrame([invoice, invoice], TABLE_DDL["vendor_invoices"])
     row = purchasing.po_invoice_reconciliation(lines, invoices).first()
     assert (row.line_quantity, row.invoice_quantity, row.invoice_dollars, row.status) == (20, 20, 120.0, "match")
+
+
+def test_only_repeated_lines_are_grouped_whole(spark):
+    """The first two lines differ only in the column that holds their text, so their hashes are equal."""
+    def line(**values):
+        return tuple(values.get(name) for name in SALES_COLUMNS)
+
+    lines = [line(Description="a"), line(Size="a"), *[line(Store=1, SalesDollars=2.5)] * 3, line(Store=2)]
+    sales = spark.createDataFrame(lines, TABLE_DDL["store_sales"])
+    found = quality.duplicate_sale_lines(sales)
+    assert [(row.Store, row.SalesDollars, row.copies) for row in found.collect()] == [(1, 2.5, 3)]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Aggregate") < plan.index("Join")  # lines that occur once are left out before
