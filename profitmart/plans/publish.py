@@ -18,20 +18,34 @@ from profitmart.functions.dates import Calendar
 from profitmart.operators.star import Scope
 
 STAR_TABLES = ("fact_sales", "dim_product", "dim_vendor", "dim_store", "dim_date")
+#: Fact rows that one task sorts and writes.
+ROWS_PER_FILE = 1_000_000
 
 
-def publish_tables(tables: dict[str, DataFrame], root: str) -> dict[str, str]:
+def in_files(fact: DataFrame, lines: int) -> DataFrame:
+    """Deal out a large fact so that no task has many more rows than a file should hold.
+
+    A fact whose rows fit into a file per core stays where its joins left it.
+    Rows are dealt by all their columns, so no item, day or store gathers in one task.
+    """
+    files = -(-lines // ROWS_PER_FILE)
+    cores = fact.sparkSession.sparkContext.defaultParallelism
+    return fact.repartition(files, *fact.columns) if files > cores else fact
+
+
+def publish_tables(tables: dict[str, DataFrame], root: str, lines: int = 0) -> dict[str, str]:
     """Write each frame to ``<root>/<name>``, replacing earlier contents.
 
     The fact is sorted by date and store within each written file, so the
     Parquet row-group statistics let date- and store-scoped dashboard
-    queries skip most of it (no shuffle: the sort is per task).
+    queries skip most of it. ``lines`` is the number of sale lines, if known:
+    the memory of a sort then doesn't grow with it.
     """
     paths = {}
     for name, frame in tables.items():
         path = f"{root.rstrip('/')}/{name}"
         if name == "fact_sales":
-            frame = frame.sortWithinPartitions("date_fk", "store_fk")
+            frame = in_files(frame, lines).sortWithinPartitions("date_fk", "store_fk")
         frame.write.mode("overwrite").parquet(path)
         paths[name] = path
     return paths
@@ -106,9 +120,9 @@ class PublishedStar:
         return reduce(DataFrame.unionByName, parts)
 
 
-def publish_star(tables: dict[str, DataFrame], root: str, spark: SparkSession) -> PublishedStar:
+def publish_star(tables: dict[str, DataFrame], root: str, spark: SparkSession, lines: int = 0) -> PublishedStar:
     missing = set(STAR_TABLES) - set(tables)
     if missing:
         raise ValueError(f"star is missing {sorted(missing)}")
-    publish_tables({name: tables[name] for name in STAR_TABLES}, root)
+    publish_tables({name: tables[name] for name in STAR_TABLES}, root, lines)
     return PublishedStar(spark, root)

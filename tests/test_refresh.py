@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from oracle import assert_same_rows
 from profitmart.operators.star import FACT_SALES_SQL, Star
-from profitmart.plans import incremental, refresh
+from profitmart.plans import incremental, publish, refresh
 from profitmart.plans.publish import STAR_TABLES, publish_star
 from profitmart.sources.tables import SourceTables
 
@@ -75,6 +75,16 @@ def test_publish_replaces_and_keeps_types(spark, small_dir):
     assert {r.table_name: r.row_count for r in again.row_counts().collect()} == {name: 1 for name in STAR_TABLES}
 
 
+def test_no_task_sorts_more_of_the_fact_than_a_file_holds(spark, monkeypatch):
+    monkeypatch.setattr(publish, "ROWS_PER_FILE", 100)
+    root = tempfile.mkdtemp(prefix="publish-")
+    fact = spark.range(2000).selectExpr("id % 7 AS date_fk", "1 AS store_fk", "IF(id < 1500, 'much sold', 'other') AS inventory_fk", "id AS sales_quantity")
+    publish.publish_tables({"fact_sales": fact}, root, lines=2000)
+    written = spark.read.parquet(f"{root}/fact_sales")
+    assert sorted(written.collect()) == sorted(fact.collect())
+    assert max(r["count"] for r in written.groupBy(F.input_file_name()).count().collect()) < 200
+
+
 def test_reports_on_published_star_equal_reports_from_sources(spark, odd_dir):
     from profitmart.operators import analytics, scorecards, trends
 
