@@ -7,11 +7,11 @@ agrees as often as their sets do. Runs of bins are hashed to bucket keys.
 
 A bucket gives star-shaped candidate pairs, from its most central member to all
 others, and their full sets decide. Two members that are not both linked to the
-centre can still be linked to each other, but then they share a shingle that
-the centre lacks, or the smaller one lies nearly inside the centre. Members are
-therefore dealt into new buckets by just these, until every bucket is small
-enough to compare all of it. So large groups need few pairs, and none that the
-bands brought together is missed.
+centre can still be linked to each other, but then they differ from the centre
+in the same way: both have a shingle that it lacks, or both lack one that it has.
+Members are therefore dealt into new buckets by just these, until every bucket is
+small enough to compare all of it. So large groups need few pairs, and none that
+the bands brought together is missed.
 """
 
 from __future__ import annotations
@@ -31,8 +31,11 @@ SEED = 11
 BINS = 252
 #: Chance that the bands miss a pair that is just similar enough.
 MISS = 1e-6
-#: Buckets up to this size are compared whole; each round of dealing anew allows 64 times more.
+#: Buckets up to this size are compared whole. Those dealt anew may be 64 times as large, as their rows tell most
+#: pairs apart, and each later round allows twice as many.
 SMALL = 8
+#: Longs that hold the parities of a set, see :func:`parities`.
+PARITY_LONGS = 8
 #: Up to so many keys are sent to all workers to pick rows by; more are joined by a shuffle.
 BROADCAST_KEYS = 1_000_000
 
@@ -80,6 +83,15 @@ def shingles(text: bytes, words: int) -> np.ndarray:
     return np.unique(np.array([xxh64_intdigest(joined[a : b - 1], SEED) for a, b in runs], np.uint64))
 
 
+def parities(hashes: np.ndarray) -> np.ndarray:
+    """For each of a few hundred classes of hashes, a bit that tells whether the set has an odd number of them.
+
+    Two sets differ in at least as many hashes as they differ in bits.
+    """
+    odd = np.bincount((hashes & np.uint64(64 * PARITY_LONGS - 1)).astype(np.int64), minlength=64 * PARITY_LONGS) & 1
+    return np.packbits(odd.astype(bool)).view(np.uint64)
+
+
 def lists(arrays: list[np.ndarray]) -> pa.Array:
     """Arrays of hashes as a column, which holds them as signed integers in the same order."""
     ends = np.cumsum([0, *map(len, arrays)])
@@ -125,25 +137,33 @@ def candidates(rows: DataFrame, small: int, percent: int) -> DataFrame:
     larger one.
 
     Two members have at most the lesser of their ``within`` and of their
-    ``beyond`` in common. The centre of a star is the member that meets most
-    others over all its buckets: of a text and its many altered copies, the
-    text itself.
+    ``beyond`` in common, and differ at least in their ``parities``, if known.
+    The centre of a star is the member ``near`` to the centre before, and else
+    the one that meets most others over all its buckets: of a text and its many
+    altered copies, the text itself.
     """
     sized = rows.join(rows.groupBy("key").agg(F.count("*").alias("members")), "key")
     few, many = sized.filter(F.col("members") <= small), sized.filter(F.col("members") > small)
-    other = few.select("key", *(F.col(name).alias(f"b_{name}") for name in ("node", "size", "tied", "within", "beyond")))
+    other = few.select("key", *(F.col(name).alias(f"b_{name}") for name in ("node", "size", "tied", "within", "beyond", "parities")))
     common = F.least("within", "b_within") + F.least("beyond", "b_beyond")
-    alike = (100 + percent) * common >= percent * (F.col("size") + F.col("b_size"))
+    both = F.col("size") + F.col("b_size")
+    apart = reduce(
+        Column.__add__,
+        (F.bit_count(F.col("parities")[i].bitwiseXOR(F.col("b_parities")[i])) for i in range(PARITY_LONGS)),
+    )
+    alike = ((100 + percent) * common >= percent * both) & (
+        (100 + percent) * F.coalesce(apart, F.lit(0)) <= (100 - percent) * both
+    )
     every = few.join(other, "key").filter((F.col("node") < F.col("b_node")) & alike & ~(F.col("tied") & F.col("b_tied")))
     met = many.groupBy("node").agg(F.sum("members").alias("met"))
-    centres = many.join(met, "node").groupBy("key").agg(F.max(F.struct("met", "node"))["node"].alias("a"))
+    centres = many.join(met, "node").groupBy("key").agg(F.max(F.struct("near", "met", "node"))["node"].alias("a"))
     stars = many.join(centres, "key").filter("node != a")
     pairs = every.select(F.col("node").alias("a"), F.col("b_node").alias("b"), F.lit(False).alias("star"))
     return pairs.union(stars.select("a", F.col("node").alias("b"), F.lit(True))).distinct().checkpoint()
 
 
 def sets_of(pairs: DataFrame, own: DataFrame, documents: DataFrame, words: int) -> DataFrame:
-    """``node`` and ``shingles`` of all nodes in the pairs, read from one document of each.
+    """``node``, ``shingles`` and ``parities`` of all nodes in the pairs, read from one document of each.
 
     Only these sets are stored, as most documents have no partner.
     """
@@ -151,11 +171,12 @@ def sets_of(pairs: DataFrame, own: DataFrame, documents: DataFrame, words: int)
     digests = picked(own, nodes).groupBy("node").agg(F.min("digest").alias("digest")).select("digest", "node").checkpoint()
     texts = picked(documents.select("digest", "text"), digests).dropDuplicates(["node"])
 
-    @F.arrow_udf("array<long>")
+    @F.arrow_udf("shingles array<long>, parities array<long>")
     def of_batch(batch: pa.Array) -> pa.Array:
-        return lists([shingles(text, words) for text in utf8(batch)])
+        found = [shingles(text, words) for text in utf8(batch)]
+        return pa.StructArray.from_arrays([lists(found), lists([parities(x) for x in found])], ["shingles", "parities"])
 
-    return texts.select("node", of_batch("text").alias("shingles")).checkpoint()
+    return texts.select("node", of_batch("text").alias("s")).select("node", "s.*").checkpoint()
 
 
 def compare(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -163,43 +184,47 @@ def compare(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
     Members of stars keep the ``rest`` of their shingles that the centre lacks,
     as far as needed: a partner must share so many of them that one is among
-    the first.
+    the first. A partner that shares none of them lacks nearly the same shingles
+    of the centre, so one of the first ``missing`` ones too.
     """
-    a, b = (sets.select(F.col("node").alias(x), F.col("shingles").alias(f"{x}_set")) for x in "ab")
-    both = pairs.join(b, "b").join(a, "a").select(
+    a, b = (sets.select(F.col("node").alias(x), *(F.col(name).alias(f"{x}_{name}") for name in sets.columns[1:])) for x in "ab")
+    both = pairs.join(b, "b").join(a.drop("a_parities"), "a").select(
         "a",
         "b",
         "star",
-        F.size("a_set").alias("a_size"),
-        F.size("b_set").alias("b_size"),
-        F.array_except("b_set", "a_set").alias("rest"),
+        F.size("a_shingles").alias("a_size"),
+        F.size("b_shingles").alias("b_size"),
+        F.array_except("b_shingles", "a_shingles").alias("rest"),
+        F.when(F.col("star"), F.array_except("a_shingles", "b_shingles")).alias("missing"),
+        F.when(F.col("star"), F.col("b_parities")).alias("parities"),
     )
     common = F.col("b_size") - F.size("rest")
     needed = F.greatest(F.lit(1), F.ceil(F.col("b_size") * percent / 100) - F.col("common"))
-    first = F.slice("rest", F.lit(1), F.greatest(F.lit(0), F.size("rest") - needed + 1).cast("int"))
     linked = 100 * F.col("common") >= percent * (F.col("a_size") + F.col("b_size") - F.col("common"))
+    # Linked sets differ in at most this share of either.
+    spare = F.floor(F.col("b_size") * (100 - percent) / percent) - F.size("rest")
+
+    def first(name: str, number: Column) -> Column:
+        return F.when(F.col("star"), F.slice(name, F.lit(1), F.greatest(F.lit(0), number).cast("int")))
+
     compared = both.withColumn("common", common).withColumn("linked", linked)
-    return compared.withColumn("rest", F.when(F.col("star"), first)).checkpoint()
+    return compared.withColumns({
+        "lacking": F.size("rest"),
+        "rest": first("rest", F.size("rest") - needed + 1),
+        "missing": first("missing", spare + 1),
+    }).checkpoint()
 
 
-def dealt_anew(compared: DataFrame, percent: int) -> DataFrame:
+def dealt_anew(compared: DataFrame) -> DataFrame:
     """New buckets for the members of stars that have one without a link."""
-    stars = compared.filter("star").withColumn("reach", F.col("common") * (100 + percent) / percent - F.col("b_size"))
-    # A partner within the centre has at most ``reach`` shingles.
-    open_ = stars.groupBy("a").agg(
-        F.min("linked").alias("done"),
-        F.min("b_size").alias("least"),
-        F.max(F.when(~F.col("linked"), F.col("reach"))).alias("most"),
-    ).filter("not done")
-    inside = (F.col("b_size") <= F.col("most")) | (~F.col("linked") & (F.col("reach") >= F.col("least")))
-    lacking = F.col("b_size") - F.col("common")
+    stars = compared.filter("star")
+    open_ = stars.groupBy("a").agg(F.min("linked").alias("done")).filter("not done")
     keys = F.transform(
-        "rest", lambda shingle, at: F.struct(F.xxhash64("a", shingle).alias("key"), (lacking - at).alias("beyond"))
-    )
-    nested = F.struct(F.xxhash64("a").alias("key"), F.lit(0).alias("beyond"))
-    dealt = stars.join(open_, "a").select(
-        F.explode(F.when(inside, F.array_append(keys, nested)).otherwise(keys)).alias("dealt"), "b", "b_size", "linked", "common"
+        "rest", lambda shingle, at: F.struct(F.xxhash64("a", shingle).alias("key"), (F.col("lacking") - at).alias("beyond"))
     )
+    # Those who meet here first have no shingle in common that the centre lacks.
+    nested = F.transform("missing", lambda shingle: F.struct(F.xxhash64("a", shingle).alias("key"), F.lit(0).alias("beyond")))
+    dealt = stars.join(open_, "a").withColumn("dealt", F.explode(F.concat(keys, nested)))
     return dealt.select(
         "dealt.key",
         F.col("b").alias("node"),
@@ -207,6 +232,8 @@ def dealt_anew(compared: DataFrame, percent: int) -> DataFrame:
         F.col("linked").alias("tied"),
         F.col("common").alias("within"),
         "dealt.beyond",
+        (2 * F.col("common") - F.col("b_size")).alias("near"),
+        "parities",
     )
 
 
@@ -219,6 +246,8 @@ def links(own: DataFrame, documents: DataFrame, words: int, percent: int) -> Dat
         F.lit(False).alias("tied"),
         F.lit(0).alias("within"),
         F.col("size").alias("beyond"),
+        F.lit(0).alias("near"),
+        F.lit(None).cast("array<long>").alias("parities"),
     )
     small = SMALL
     pairs = candidates(crowded(banded), small, percent)
@@ -227,8 +256,8 @@ def links(own: DataFrame, documents: DataFrame, words: int, percent: int) -> Dat
     while not pairs.isEmpty():
         compared = compare(pairs, sets, percent)
         found.append(compared.filter("linked").select("a", "b"))
-        small *= 64
-        pairs = candidates(crowded(dealt_anew(compared, percent)), small, percent)
+        small *= 64 if len(found) == 1 else 2
+        pairs = candidates(crowded(dealt_anew(compared)), small, percent)
     return reduce(DataFrame.union, found, pairs.select("a", "b"))
 
 

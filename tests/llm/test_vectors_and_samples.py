@@ -46,6 +46,27 @@ def test_shingle_components_equal_comparing_all_pairs(spark, monkeypatch, small)
     assert got == {i: (len(found[i]), root[i], root[i] == i) for i in range(len(texts))}
 
 
+def test_a_large_group_of_altered_copies_needs_few_pairs(spark, monkeypatch):
+    """Most copies differ too much from the text itself to be linked to it, and are not compared with all others."""
+    draw, pairs = random.Random(5), []
+    base = [f"w{draw.randrange(800)}" for _ in range(145)]
+    texts = [" ".join(base)] * 40
+    for _ in range(2500):
+        copy = list(base)
+        for _ in range(draw.randrange(1, 13)):
+            at, kind = draw.randrange(len(copy)), draw.random()
+            if kind < 0.33:
+                del copy[at]
+            else:
+                copy[at] = draw.choice(["the", "of", "and"]) if kind < 0.66 else copy[at] + draw.choice("ab.,")
+        texts.append(" ".join(copy))
+    compare = minhash.compare
+    monkeypatch.setattr(minhash, "compare", lambda found, *rest: pairs.append(found.count()) or compare(found, *rest))
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert minhash.near_duplicates(frame).count() == len(texts)
+    assert sum(pairs) < 40 * len(texts)
+
+
 def test_shingle_duplicates_without_rows_and_ids(spark):
     schema = "doc_id long, text string"
     assert minhash.near_duplicates(spark.createDataFrame([], schema)).count() == 0
